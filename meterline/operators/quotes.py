@@ -282,10 +282,10 @@ def request_features(routed: DataFrame, keep: list[str] = ()) -> DataFrame:
     )
 
 
-def quotable_requests(requests: DataFrame, routes: DataFrame) -> DataFrame:
-    """Distinct requests with their field errors and stored route; route_not_found added for valid ones."""
-    reqs = dedup_requests(requests).withColumn("errors", field_errors())
-    routed = attach_routes(reqs, routes)
+def quotable_requests(requests: DataFrame, routes: DataFrame, dedup: bool = True) -> DataFrame:
+    """Requests with their field errors and stored route; route_not_found added for valid ones."""
+    reqs = dedup_requests(requests) if dedup else requests
+    routed = attach_routes(reqs.withColumn("errors", field_errors()), routes)
     return routed.withColumn(
         "errors",
         F.when(
@@ -294,34 +294,34 @@ def quotable_requests(requests: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def format_quotes(scored: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Quote rows: fare and miles to 2 decimals, currency, geometry; rejected rows keep their reasons."""
-    ok = scored.select(
+def quote_with_model(requests: DataFrame, routes: DataFrame, model, dedup: bool = True) -> DataFrame:
+    """Quote every distinct request: validate, attach the route, build features, predict, format.
+
+    One pass over the requests (it also runs on a stream): rejected requests
+    carry neutral model inputs through the model, and their outputs are nulled,
+    so a bad request yields a row with its reasons rather than a failure.
+    Fares and miles are rounded to 2 decimals; there is no minimum fare.
+    """
+    q = quotable_requests(requests, routes, dedup)
+    ok = F.size("errors") == 0
+    feats = request_features(q, keep=["errors", "geometry"])
+    numeric = [c for c in S.NUMERIC_FEATURES]
+    filled = feats.select(
         "request_id",
         "errors",
-        F.round("predicted_fare", 2).alias("predicted_fare"),
-        F.round("trip_distance_miles", 2).alias("trip_distance_miles"),
-        F.lit(S.QUOTE_CURRENCY).alias("currency"),
-        F.col("geometry").alias("route_geometry"),
+        "geometry",
+        *[F.when(ok, F.col(c)).otherwise(F.lit(0.0)).alias(c) for c in numeric],
+        *[F.col(c) for c in S.CATEGORICAL_FEATURES],
     )
-    bad = rejected.select(
+    scored = model.transform(filled)
+    return scored.select(
         "request_id",
         "errors",
-        F.lit(None).cast("double").alias("predicted_fare"),
-        F.lit(None).cast("double").alias("trip_distance_miles"),
+        F.when(ok, F.round("prediction", 2)).alias("predicted_fare"),
+        F.when(ok, F.round("trip_distance_miles", 2)).alias("trip_distance_miles"),
         F.lit(S.QUOTE_CURRENCY).alias("currency"),
-        F.lit(None).cast("array<array<double>>").alias("route_geometry"),
+        F.when(ok, F.col("geometry")).alias("route_geometry"),
     )
-    return ok.unionByName(bad)
-
-
-def quote_with_model(requests: DataFrame, routes: DataFrame, model) -> DataFrame:
-    """Quote every distinct request: validate, attach the route, build features, predict, format."""
-    q = quotable_requests(requests, routes)
-    good = q.where(F.size("errors") == 0)
-    feats = request_features(good, keep=["errors", "geometry"])
-    scored = model.transform(feats).withColumnRenamed("prediction", "predicted_fare")
-    return format_quotes(scored, q.where(F.size("errors") > 0))
 
 
 def rejection_counts(quotes: DataFrame) -> DataFrame:

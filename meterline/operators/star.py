@@ -72,8 +72,11 @@ def dimensions(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def fact_trips(silver: DataFrame) -> DataFrame:
-    """The 27-column trip fact, one row per silver row; store_and_fwd_flag is dropped."""
+def fact_trips(silver: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """The 27-column trip fact, one row per silver row; store_and_fwd_flag is dropped.
+
+    `keep` columns (such as a load id) are carried after the fact columns.
+    """
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
     hour = F.hour(pickup)
     derived = {
@@ -88,7 +91,7 @@ def fact_trips(silver: DataFrame) -> DataFrame:
         "month": F.month(pickup),
     }
     return silver.select(
-        *[derived[c].alias(c) if c in derived else F.col(c) for c in S.FACT_COLUMNS]
+        *[derived[c].alias(c) if c in derived else F.col(c) for c in S.FACT_COLUMNS], *keep
     )
 
 

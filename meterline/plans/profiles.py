@@ -102,6 +102,14 @@ def scan_by_extension(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def feature_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table written as headered text under the shared work folder and read back."""
+    from meterline.plans.jobs import feature_csv_roundtrip as roundtrip
+    from meterline.session import scratch_path
+
+    return roundtrip(spark, trips.trip_features(spark, base_dir), scratch_path(spark, "features-csv"))
+
+
 def per_file_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver cleaned file by file (repeats removed within a file, redeliveries replacing)."""
     use_wall_clock(spark)
