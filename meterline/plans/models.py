@@ -76,17 +76,18 @@ def fit_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fit_and_compare(spark, base_dir, fare.BOOSTING, fare.boosting_pipeline())
 
 
-# Stand-in predictors with closed forms, for checking the metrics themselves.
-FIXED_PREDICTORS = {
-    "meter": F.lit(2.5) + F.lit(2.5) * F.col("trip_distance_miles"),
-    "crow": F.lit(2.5) + F.lit(3.0) * F.col("haversine_dist"),
-    "flat": F.lit(12.0),
-}
+def fixed_predictors() -> dict:
+    """Stand-in predictors with closed forms, for checking the metrics themselves."""
+    return {
+        "meter": F.lit(2.5) + F.lit(2.5) * F.col("trip_distance_miles"),
+        "crow": F.lit(2.5) + F.lit(3.0) * F.col("haversine_dist"),
+        "flat": F.lit(12.0),
+    }
 
 
 def fixed_predictions(rows: DataFrame) -> DataFrame:
     out = None
-    for name, p in FIXED_PREDICTORS.items():
+    for name, p in fixed_predictors().items():
         part = rows.select(F.lit(name).alias("model"), F.col(S.LABEL).alias("y"), p.cast("double").alias("p"))
         out = part if out is None else out.unionByName(part)
     return out

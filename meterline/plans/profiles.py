@@ -110,6 +110,35 @@ def feature_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return roundtrip(spark, trips.trip_features(spark, base_dir), scratch_path(spark, "features-csv"))
 
 
+STORED_TABLES = ["trip_raw", "trip_typed", "quote_requests", "route_replies", "service_areas", "fact_trips"]
+
+
+def stored_tables(spark: SparkSession, base_dir: str, names: list[str] = STORED_TABLES) -> DataFrame:
+    """Whether each named table is stored under `base_dir`, and its rows when it is.
+
+    A missing folder is reported as absent; any other storage error fails the query.
+    """
+    from pyspark.sql import functions as F
+
+    from meterline.sources.readers import scan_optional
+
+    parts = []
+    for name in names:
+        df = scan_optional(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
+        if df is None:
+            parts.append(spark.createDataFrame([(name, False, None)], "table_name string, present boolean, rows bigint"))
+        else:
+            parts.append(
+                df.agg(F.count(F.lit(1)).alias("rows")).select(
+                    F.lit(name).alias("table_name"), F.lit(True).alias("present"), "rows"
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def per_file_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver cleaned file by file (repeats removed within a file, redeliveries replacing)."""
     use_wall_clock(spark)
@@ -298,6 +327,8 @@ SELECT b.source_file, b.deliveries, b.bronze_rows, b.last_landed_at,
 FROM b LEFT JOIN s USING (source_file)
 """
 
+FEATURE_CSV_ROUNDTRIP_SQL = trips.TRIP_FEATURES_SQL
+
 SCAN_BY_EXTENSION_SQL = """
 SELECT source_file, 'csv' AS format, count(*) AS rows, 19 AS columns FROM trip_raw GROUP BY source_file
 UNION ALL

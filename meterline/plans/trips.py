@@ -202,9 +202,10 @@ def _sql_double_text(c: str) -> str:
         ELSE NULL END"""
 
 
-# The 27-column fact over silver.
-FACT_TRIPS_SQL = f"""
-WITH silver AS ({SILVER_SQL})
+def facts_over_sql(silver_sql: str, keep: str = "") -> str:
+    """The 27-column fact over the rows of `silver_sql`."""
+    return f"""
+WITH silver AS ({silver_sql})
 SELECT
     sha256(concat_ws('|', CAST(vendor_id AS VARCHAR),
         strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'),
@@ -223,11 +224,15 @@ SELECT
     (hour(pickup_datetime) BETWEEN 7 AND 9) OR (hour(pickup_datetime) BETWEEN 16 AND 19) AS is_rush_hour,
     pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
     CAST(year(pickup_datetime) AS INTEGER) AS year,
-    CAST(month(pickup_datetime) AS INTEGER) AS month
+    CAST(month(pickup_datetime) AS INTEGER) AS month{keep}
 FROM silver
 """
 
 
+# The 27-column fact over silver.
+FACT_TRIPS_SQL = facts_over_sql(SILVER_SQL)
+
+
 def _sql_case(names: dict[int, str], default: str, key: str) -> str:
     whens = " ".join(f"WHEN {key} = {k} THEN '{v}'" for k, v in sorted(names.items()))
     return f"CASE {whens} ELSE '{default}' END"
