@@ -154,58 +154,113 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every pair (col_a, col_b) with col_b at or before col_a.
 
     Pairwise complete rows; null for zero variance or fewer than two rows.
-    All pairs come from one aggregation pass.
+    Two aggregation passes: per-column counts, means and extremes, then sums
+    of mean-shifted values and products (shifting first keeps the sums free of
+    cancellation). Pairs of columns without nulls share their per-column sums;
+    only pairs involving a column with nulls need masked sums. The handful of
+    sums then give r on the driver.
     """
-    cols = [F.col(c).cast("double") for c in columns]
+    k = len(columns)
+    x = [F.col(c).cast("double") for c in columns]
+    first = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(x[i]).alias(f"n{i}") for i in range(k)],
+        *[F.avg(x[i]).alias(f"a{i}") for i in range(k)],
+        *[F.min(x[i]).alias(f"lo{i}") for i in range(k)],
+        *[F.max(x[i]).alias(f"hi{i}") for i in range(k)],
+    ).first()
+    n = first["n"]
+    nullable = [first[f"n{i}"] < n for i in range(k)]
+    d = [x[i] - F.lit(float(first[f"a{i}"] or 0.0)) for i in range(k)]
     aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for j in range(i + 1):
-            b = columns[j]
-            pairs.append((a, b, i, j))
+    for i in range(k):
+        aggs += [F.sum(d[i]).alias(f"s{i}"), F.sum(d[i] * d[i]).alias(f"q{i}")]
+    for i in range(k):
+        for j in range(i):
+            if not (nullable[i] or nullable[j]):
+                aggs.append(F.sum(d[i] * d[j]).alias(f"p{i}_{j}"))
+                continue
+            m = x[i].isNotNull() & x[j].isNotNull()
             aggs += [
-                F.regr_sxy(cols[i], cols[j]).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(cols[i], cols[j]).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(cols[i], cols[j]).alias(f"syy_{i}_{j}"),
+                F.count_if(m).alias(f"mn{i}_{j}"),
+                F.sum(F.when(m, d[i])).alias(f"ms{i}_{j}"),
+                F.sum(F.when(m, d[j])).alias(f"mt{i}_{j}"),
+                F.sum(F.when(m, d[i] * d[i])).alias(f"mq{i}_{j}"),
+                F.sum(F.when(m, d[j] * d[j])).alias(f"mr{i}_{j}"),
+                F.sum(d[i] * d[j]).alias(f"p{i}_{j}"),
+                F.min(F.when(m, x[i])).alias(f"ilo{i}_{j}"),
+                F.max(F.when(m, x[i])).alias(f"ihi{i}_{j}"),
+                F.min(F.when(m, x[j])).alias(f"jlo{i}_{j}"),
+                F.max(F.when(m, x[j])).alias(f"jhi{i}_{j}"),
             ]
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, i, j in pairs:
-        sxy, sxx, syy = F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-        r = F.try_divide(sxy, F.sqrt(sxx * syy))
-        r = F.when((sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        if i == j:
-            r = F.when(sxx > 0, F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    second = df.agg(*aggs).first() if n else None
+    rows = []
+    for i, a in enumerate(columns):
+        for j in range(i + 1):
+            rows.append((a, columns[j], _pearson(first, second, i, j, nullable)))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
+
+
+def _pearson(first, second, i, j, nullable):
+    if second is None:
+        return None
+    if i == j:
+        varies = first[f"n{i}"] >= 2 and first[f"lo{i}"] != first[f"hi{i}"]
+        return 1.0 if varies else None
+    if not (nullable[i] or nullable[j]):
+        n = first["n"]
+        si, sj, qi, qj = second[f"s{i}"], second[f"s{j}"], second[f"q{i}"], second[f"q{j}"]
+        varies = first[f"lo{i}"] != first[f"hi{i}"] and first[f"lo{j}"] != first[f"hi{j}"]
+    else:
+        key = f"{i}_{j}"
+        n = second[f"mn{key}"]
+        si, sj, qi, qj = second[f"ms{key}"], second[f"mt{key}"], second[f"mq{key}"], second[f"mr{key}"]
+        varies = second[f"ilo{key}"] != second[f"ihi{key}"] and second[f"jlo{key}"] != second[f"jhi{key}"]
+    if n is None or n < 2 or not varies:
+        return None
+    sxx = qi - si * si / n
+    syy = qj - sj * sj / n
+    sxy = second[f"p{i}_{j}"] - si * sj / n
+    if sxx <= 0 or syy <= 0:
+        return None
+    return max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
 
 
 def box_summary(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame:
-    """Interpolated quartiles and median, whiskers at the last values inside the fences, outlier counts."""
+    """Interpolated quartiles and median, whiskers at the last values inside the fences, outlier counts.
+
+    Quantiles come from exact order statistics per column; whiskers and
+    outlier counts of all columns then come from one aggregation pass.
+    """
     base = df.select(*columns).checkpoint(eager=True)
-    rows = []
+    quart = {}
     for c in columns:
         q = Q.interpolated_quantiles(base, c, [0.25, 0.5, 0.75])
-        if q is None:
-            continue
-        q1, med, q3 = (float(x) for x in q)
+        if q is not None:
+            quart[c] = [float(x) for x in q]
+    if not quart:
+        return df.sparkSession.createDataFrame([], BOX_SCHEMA)
+    aggs = []
+    for i, (c, (q1, _, q3)) in enumerate(quart.items()):
         lower, upper = Q.iqr_fences(q1, q3, k)
         v = F.col(c)
-        r = (
-            base.where(v.isNotNull())
-            .agg(
-                F.min(F.when(v >= lower, v)).alias("lw"),
-                F.max(F.when(v <= upper, v)).alias("uw"),
-                F.count_if((v < lower) | (v > upper)).alias("out"),
-            )
-            .first()
-        )
-        rows.append((c, q1, med, q3, r["lw"], r["uw"], int(r["out"])))
-    schema = (
-        "column_name string, q1 double, median double, q3 double, "
-        "lower_whisker double, upper_whisker double, outliers bigint"
-    )
-    return df.sparkSession.createDataFrame(rows, schema)
+        aggs += [
+            F.min(F.when(v >= lower, v)).alias(f"lw{i}"),
+            F.max(F.when(v <= upper, v)).alias(f"uw{i}"),
+            F.count_if(v.isNotNull() & ((v < lower) | (v > upper))).alias(f"out{i}"),
+        ]
+    r = base.agg(*aggs).first()
+    rows = [
+        (c, q1, med, q3, r[f"lw{i}"], r[f"uw{i}"], int(r[f"out{i}"]))
+        for i, (c, (q1, med, q3)) in enumerate(quart.items())
+    ]
+    return df.sparkSession.createDataFrame(rows, BOX_SCHEMA)
+
+
+BOX_SCHEMA = (
+    "column_name string, q1 double, median double, q3 double, "
+    "lower_whisker double, upper_whisker double, outliers bigint"
+)
 
 
 def quartiles(df: DataFrame, columns: list[str], accuracy: int = Q.APPROX_ACCURACY) -> DataFrame:

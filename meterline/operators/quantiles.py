@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-COLLECT_LIMIT = 100_000
+COLLECT_LIMIT = 20_000
 APPROX_ACCURACY = 100  # relative rank error 1/100
 
 
@@ -30,6 +30,17 @@ def _window_filter(v, lo, hi):
     return cond
 
 
+class _Window:
+    """Value range [lo, hi] (None: open) known to hold a rank, with the counts around it."""
+
+    def __init__(self, total: int):
+        self.lo = None
+        self.hi = None
+        self.below = 0
+        self.inside = total
+        self.settled = False
+
+
 def order_statistics(
     df: DataFrame,
     column: str,
@@ -40,75 +51,80 @@ def order_statistics(
 ) -> dict[int, float]:
     """Exact values at 1-based ascending `ranks` among the non-null values of `column`.
 
-    `df` should be persisted or checkpointed by the caller: it is scanned a few times.
+    All ranks narrow together: each round is one sketch job and one counting
+    job, whatever the number of ranks. A window stops narrowing once it holds
+    at most `collect_limit` rows, or when it cannot shrink (a heavily repeated
+    value); windows are then settled from their distinct values and counts,
+    which stay few even when one value fills most of a window. `df` should be
+    persisted or checkpointed by the caller: it is scanned a few times.
     """
-    v = F.col(column)
-    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
+    v = F.col("v")
+    values = df.select(F.col(column).alias("v")).where(v.isNotNull())
     if total is None:
         total = values.count()
     wanted = sorted({r for r in ranks if 1 <= r <= total})
-    out: dict[int, float] = {}
     if not wanted:
-        return out
-    if total <= collect_limit:
-        out.update(_ranks_from_counts(values, None, None, 0, wanted))
-        return out
-    for rank in wanted:
-        out[rank] = _narrow_to_rank(values, rank, total, accuracy, collect_limit)
-    return out
-
-
-def _ranks_from_counts(values: DataFrame, lo, hi, below: int, ranks: list[int]) -> dict[int, float]:
-    """Settle ranks from the (value, count) pairs of a small window."""
-    col = F.col("v")
-    pairs = (
-        values.where(_window_filter(col, lo, hi))
-        .groupBy("v")
-        .count()
-        .orderBy("v")
-        .collect()
-    )
-    out = {}
-    seen = below
-    todo = sorted(ranks)
-    i = 0
-    for row in pairs:
-        seen += row["count"]
-        while i < len(todo) and todo[i] <= seen:
-            out[todo[i]] = row["v"]
-            i += 1
-    return out
-
-
-def _narrow_to_rank(values: DataFrame, rank: int, total: int, accuracy: int, collect_limit: int) -> float:
-    col = F.col("v")
-    lo = hi = None
-    below, inside = 0, total
+        return {}
+    windows = {r: _Window(total) for r in wanted}
     margin = 2.0 / accuracy
-    while inside > collect_limit:
-        q = (rank - below) / inside
-        fractions = [max(0.0, q - margin), min(1.0, q + margin)]
-        est = (
-            values.where(_window_filter(col, lo, hi))
-            .agg(F.percentile_approx("v", fractions, accuracy).alias("q"))
-            .first()["q"]
-        )
-        new_lo = est[0] if fractions[0] > 0.0 else lo
-        new_hi = est[1] if fractions[1] < 1.0 else hi
-        counts = (
-            values.where(_window_filter(col, lo, hi))
-            .agg(
-                F.count_if(col < F.lit(new_lo)).alias("below") if new_lo is not None else F.lit(0).alias("below"),
-                F.count_if(_window_filter(col, new_lo, new_hi)).alias("inside"),
-            )
-            .first()
-        )
-        nb, ni = below + counts["below"], counts["inside"]
-        if not (nb < rank <= nb + ni) or ni >= inside:
-            # The sketch missed its bound (or cannot narrow ties): settle on the current window.
+    while True:
+        active = [r for r in wanted if not windows[r].settled and windows[r].inside > collect_limit]
+        if not active:
             break
-        lo, hi, below, inside = new_lo, new_hi, nb, ni
-    return _ranks_from_counts(values, lo, hi, below, [rank])[rank]
+        plans = {}
+        sketches = []
+        for i, r in enumerate(active):
+            w = windows[r]
+            q = (r - w.below) / w.inside
+            fr = [max(0.0, q - margin), min(1.0, q + margin)]
+            plans[r] = fr
+            sketches.append(
+                F.percentile_approx(F.when(_window_filter(v, w.lo, w.hi), v), fr, accuracy).alias(f"q{i}")
+            )
+        est = values.agg(*sketches).first()
+        counts = []
+        proposals = {}
+        for i, r in enumerate(active):
+            w = windows[r]
+            fr, got = plans[r], est[f"q{i}"]
+            new_lo = got[0] if fr[0] > 0.0 else w.lo
+            new_hi = got[1] if fr[1] < 1.0 else w.hi
+            proposals[r] = (new_lo, new_hi)
+            inside_old = _window_filter(v, w.lo, w.hi)
+            below = F.count_if(inside_old & (v < F.lit(new_lo))) if new_lo is not None else F.lit(0)
+            counts += [below.alias(f"b{i}"), F.count_if(_window_filter(v, new_lo, new_hi)).alias(f"n{i}")]
+        got = values.agg(*counts).first()
+        for i, r in enumerate(active):
+            w = windows[r]
+            nb, ni = w.below + got[f"b{i}"], got[f"n{i}"]
+            if not (nb < r <= nb + ni) or ni >= w.inside:
+                w.settled = True  # cannot narrow further (ties, or a sketch outside its bound)
+                continue
+            w.lo, w.hi = proposals[r]
+            w.below, w.inside = nb, ni
+    return _settle(values, windows)
+
+
+def _settle(values: DataFrame, windows: dict[int, _Window]) -> dict[int, float]:
+    """Read each window's distinct values with their counts (one small job) and pick the ranks."""
+    v = F.col("v")
+    cond = None
+    for w in windows.values():
+        c = _window_filter(v, w.lo, w.hi)
+        cond = c if cond is None else (cond | c)
+    pairs = [(row["v"], row["count"]) for row in values.where(cond).groupBy("v").count().collect()]
+    pairs.sort(key=lambda p: p[0])
+    out = {}
+    for r, w in windows.items():
+        seen = w.below
+        for value, count in pairs:
+            if (w.lo is not None and value < w.lo) or (w.hi is not None and value > w.hi):
+                continue
+            seen += count
+            if r <= seen:
+                out[r] = value
+                break
+    return out
 
 
 def discrete_rank(p: float, n: int) -> int:

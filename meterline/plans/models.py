@@ -172,7 +172,7 @@ def quote_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     return quotes.rejection_counts(q)
 
 
-# Reference SQL -------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 SCALE_NUMERIC_SQL = f"""
 WITH m AS ({trips.MODEL_COLUMNS_SQL})

@@ -145,7 +145,7 @@ def per_file_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_per_file(read_table(spark, base_dir, "trip_raw"))
 
 
-# Reference SQL -------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _PROFILE_LONG = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM features WHERE {c} IS NOT NULL"

@@ -73,7 +73,7 @@ def route_duration_speed(spark: SparkSession, base_dir: str, avg_speed_mph: floa
     return quotes.route_duration_speed(extract_routes(spark, base_dir), avg_speed_mph)
 
 
-# Reference SQL -------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _FIELD_ERRORS_SQL = "list_filter([" + ", ".join(
     (

@@ -150,7 +150,7 @@ def preview_requests(spark: SparkSession, base_dir: str, n: int = 20) -> DataFra
     return read_table(spark, base_dir, "quote_requests").orderBy("received_at", "request_id").limit(n)
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _T = S.BRONZE_TRIP_COLUMNS
 

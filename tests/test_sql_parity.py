@@ -1,4 +1,4 @@
-"""Library queries against their reference SQL on the stored tables (smallest scale and the odd copy)."""
+"""Library queries against their SQL statements on the stored tables (smallest scale and the copy with odd rows)."""
 
 import pytest
 
@@ -38,6 +38,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, scale, query, sql):
+def test_query_matches_its_sql(spark, scale, query, sql):
     base = data_dir(scale)
     assert_same_bag(query(spark, base), duck(base), sql)
