@@ -21,6 +21,10 @@ LINEAR = "Linear Regression"
 FOREST = "Random Forest"
 BOOSTING = "Gradient Boosting"
 
+# Memory per task for split statistics while growing trees. Smaller only means
+# more passes per tree level; the trees are the same.
+SPLIT_STATS_MB = 64
+
 # Saved model folders, in the order scoring tries them.
 SAVED_MODEL_ORDER = [("gradient_boosting", BOOSTING), ("random_forest", FOREST)]
 
@@ -131,7 +135,7 @@ def forest_pipeline(numeric=S.NUMERIC_FEATURES, categorical=S.CATEGORICAL_FEATUR
             RandomForestRegressor(
                 featuresCol="features", labelCol=label, numTrees=100, maxDepth=10,
                 minInstancesPerNode=2, featureSubsetStrategy="all", bootstrap=True,
-                maxBins=64, seed=seed,
+                maxBins=64, seed=seed, maxMemoryInMB=SPLIT_STATS_MB,
             )
         ]
     )
@@ -144,7 +148,7 @@ def boosting_pipeline(numeric=S.NUMERIC_FEATURES, categorical=S.CATEGORICAL_FEAT
         + [
             GBTRegressor(
                 featuresCol="features", labelCol=label, maxIter=100, maxDepth=3,
-                stepSize=0.1, lossType="squared", maxBins=64, seed=seed,
+                stepSize=0.1, lossType="squared", maxBins=64, seed=seed, maxMemoryInMB=SPLIT_STATS_MB,
             )
         ]
     )
