@@ -192,6 +192,27 @@ def bool_to_int(c: ColumnLike) -> Column:
     return _c(c).cast("int")
 
 
+def row_fingerprint(df, columns: list[str] | None = None) -> Column:
+    """SHA-256 of a canonical text of whole rows: equal rows, and only equal rows, share it.
+
+    Values are canonicalised the way Spark compares rows: -0.0 equals 0.0,
+    and times keep their microseconds.
+    """
+    from pyspark.sql import types as T
+
+    parts = []
+    for f in df.schema.fields:
+        if columns is not None and f.name not in columns:
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0.0, F.lit(0.0)).otherwise(c)
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = F.unix_micros(c.cast("timestamp"))
+        parts.append(c.alias(f.name))
+    return F.sha2(F.to_json(F.struct(*parts)), 256)
+
+
 def hash_uniform(seed: int, cols: list[ColumnLike], salt: str = "") -> Column:
     """A repeatable value in [0, 1) from a seed and row values.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
+from meterline.functions import columns as C
 from meterline.operators import cleaning
 from meterline.sources.readers import format_of
 
@@ -79,15 +80,29 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 def duplicate_trip_ids(facts: DataFrame) -> DataFrame:
     """Trip ids carried by two or more fact rows, with the number of distinct whole rows among them.
 
-    Two partially aggregated stages (whole row, then id), so a heavily
-    repeated id never gathers its rows in one task.
+    One narrow shuffle of (trip id, row fingerprint) with partial counts and
+    fingerprint bounds settles every id whose rows are all copies; only the
+    rare ids whose rows differ get an exact distinct count, on their rows alone.
     """
-    by_row = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        by_row.groupBy("trip_id")
-        .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    pairs = facts.select("trip_id", C.row_fingerprint(facts).alias("fp"))
+    by_id = (
+        pairs.groupBy("trip_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
         .where(F.col("rows") >= 2)
     )
+    copies = by_id.where(F.col("lo") == F.col("hi")).select(
+        "trip_id", F.col("rows").cast("bigint").alias("rows"), F.lit(1).cast("bigint").alias("distinct_rows")
+    )
+    mixed = by_id.where(F.col("lo") != F.col("hi")).select("trip_id", "rows")
+    counted = (
+        pairs.join(mixed.select("trip_id"), "trip_id", "left_semi")
+        .groupBy("trip_id")
+        .agg(F.count_distinct("fp").cast("bigint").alias("distinct_rows"))
+    )
+    differing = mixed.join(counted, "trip_id").select(
+        "trip_id", F.col("rows").cast("bigint").alias("rows"), "distinct_rows"
+    )
+    return copies.unionByName(differing)
 
 
 def load_lineage(raw: DataFrame) -> DataFrame:

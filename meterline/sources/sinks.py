@@ -1,7 +1,11 @@
 """Writers for the silver and gold layers.
 
-No writer funnels a table through one task: file sizes are bounded with
-maxRecordsPerFile, and partitioned writes let every task write its own files.
+No writer funnels a table through one task. Every write first asks for a
+rebalance (by the partition columns for partitioned tables): adaptive
+execution then splits oversized partitions and merges small ones, so each
+output folder gets a few evenly sized files instead of one file per task, and
+a month holding a large share of the rows is still written by many tasks.
+maxRecordsPerFile bounds any single file.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
 def write_silver(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
     """Replace the silver folder with the rows of `df` as Parquet."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance").write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .parquet(path)
     )
@@ -33,7 +37,7 @@ def write_partitions_replacing(
     Other partitions stored under `path` stay untouched (dynamic overwrite).
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_cols)
@@ -44,7 +48,7 @@ def write_partitions_replacing(
 def append_facts(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
     """Append trip facts partitioned by pickup year and month; nothing is deduplicated."""
     (
-        df.write.mode("append")
+        df.hint("rebalance", *S.FACT_PARTITIONS).write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*S.FACT_PARTITIONS)
         .parquet(path)
@@ -53,7 +57,7 @@ def append_facts(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_M
 
 def overwrite_table(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
     """Replace a whole unpartitioned table."""
-    df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(path)
+    df.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:

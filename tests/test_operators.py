@@ -252,3 +252,26 @@ def test_extract_and_attach_routes(spark):
     speed = {r["pickup_lat_e6"]: r for r in quotes.route_duration_speed(routes, 12.0).collect()}
     assert math.isclose(speed[40700000]["speed_mph"], 12.0, rel_tol=1e-6)
     assert math.isclose(speed[5]["duration_minutes"], 100 * S.MILES_PER_METRE / 12.0 * 60)
+
+
+def test_duplicate_trip_ids_match_brute_force(spark):
+    from meterline.operators import reports
+
+    rows = [
+        raw_row(),
+        raw_row(fare_amount="12.00"),  # hashes like the first, same values: a copy in silver terms
+        raw_row(tip_amount="3.0"),  # same id, different row
+        raw_row(VendorID="2"),
+        raw_row(VendorID="2", tolls_amount="-0"),  # -0.0 and 0.0 compare equal
+    ]
+    facts = star.fact_trips(cleaning.clean_trips(spark.createDataFrame(rows, RAW_SCHEMA)))
+    got = sorted(tuple(r) for r in reports.duplicate_trip_ids(facts).collect())
+    by_row = facts.groupBy(*facts.columns).count()
+    want = sorted(
+        tuple(r)
+        for r in by_row.groupBy("trip_id")
+        .agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where("rows >= 2")
+        .collect()
+    )
+    assert got == want and len(got) == 2
