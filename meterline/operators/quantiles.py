@@ -181,24 +181,29 @@ def trim_iqr(
     columns: list[str],
     k: float = 1.5,
     exact: bool = False,
+    with_counts: bool = False,
 ) -> tuple[DataFrame, list[dict]]:
     """Keep rows inside [q1 - k IQR, q3 + k IQR], column after column.
 
     Each column's quartiles use the rows surviving the columns before it. The
     input is checkpointed once (it is read once per column); each step only
-    adds a filter with literal fences. Returns the trimmed rows and the fences.
+    adds a filter with literal fences. Returns the trimmed rows and, per step,
+    the quartiles and fences (with the rows entering the step when exact or
+    `with_counts`). Empty input stays empty; a constant column keeps every row.
     """
     base = df.checkpoint(eager=True)
     current = base
     fences = []
     for column in columns:
-        quartiles = exact_quartiles(current, column) if exact else approx_quartiles(current, column)
-        if quartiles is None:
-            fences.append({"column_name": column, "q1": None, "q3": None, "lower": None, "upper": None})
-            continue
-        lower, upper = iqr_fences(*quartiles, k=k)
-        fences.append(
-            {"column_name": column, "q1": quartiles[0], "q3": quartiles[1], "lower": lower, "upper": upper}
-        )
-        current = current.filter(F.col(column).between(lower, upper))
+        rows_in = current.count() if (exact or with_counts) else None
+        if exact:
+            quartiles = exact_quartiles(current, column, total=rows_in)
+        else:
+            quartiles = approx_quartiles(current, column)
+        step = {"column_name": column, "rows_in": rows_in, "q1": None, "q3": None, "lower": None, "upper": None}
+        if quartiles is not None:
+            lower, upper = iqr_fences(*quartiles, k=k)
+            step.update(q1=quartiles[0], q3=quartiles[1], lower=lower, upper=upper)
+            current = current.filter(F.col(column).between(lower, upper))
+        fences.append(step)
     return current, fences

@@ -134,35 +134,53 @@ def area_lon_buckets(areas: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def requests_by_area(requests: DataFrame, areas: DataFrame, cell: float = 0.05) -> DataFrame:
-    """Distinct requests whose pickup, and whose dropoff, lies inside each area.
+def points_in_areas(points: DataFrame, lat: str, lon: str, areas: DataFrame, cell: float = 0.05) -> DataFrame:
+    """Each point row paired with every area whose ring contains it (area_id added).
 
     Points only meet areas whose longitude span covers their longitude cell
     (an equi-join on the cell), and the polygon test runs on those pairs only.
     A point outside an area's longitude span can never be inside it, so the
-    cells prune without changing any answer.
+    cells prune without changing any answer. Null coordinates match nothing.
     """
-    reqs = dedup_requests(requests)
     buckets = area_lon_buckets(areas.where(F.size("ring") >= 3), cell)
-    counts = []
+    la, lo = F.col(lat), F.col(lon)
+    keyed = points.where(la.isNotNull() & lo.isNotNull() & ~F.isnan(lo)).withColumn(
+        "lon_cell", F.floor(lo / cell).cast("bigint")
+    )
+    hits = keyed.join(buckets, "lon_cell").where(point_in_ring(la, lo, F.col("ring")))
+    return hits.drop("lon_cell", "ring")
+
+
+def requests_by_area(requests: DataFrame, areas: DataFrame, cell: float = 0.05) -> DataFrame:
+    """Distinct requests whose pickup, and whose dropoff, lies inside each area; every area listed."""
+    reqs = dedup_requests(requests)
+    out = areas.select("area_id", "area_name")
     for end, name in (("pickup", "pickups"), ("dropoff", "dropoffs")):
-        lat, lon = F.col(f"{end}_latitude"), F.col(f"{end}_longitude")
-        pts = reqs.where(lat.isNotNull() & lon.isNotNull() & ~F.isnan(lon)).select(
-            "request_id",
-            lat.alias("lat"),
-            lon.alias("lon"),
-            F.floor(lon / cell).cast("bigint").alias("lon_cell"),
-        )
-        hits = pts.join(buckets, "lon_cell").where(
-            point_in_ring(F.col("lat"), F.col("lon"), F.col("ring"))
+        pts = reqs.select("request_id", F.col(f"{end}_latitude").alias("lat"), F.col(f"{end}_longitude").alias("lon"))
+        counts = points_in_areas(pts, "lat", "lon", areas, cell).groupBy("area_id").agg(
+            F.count(F.lit(1)).alias(name)
         )
-        counts.append(hits.groupBy("area_id").agg(F.count(F.lit(1)).alias(name)))
-    out = areas.select("area_id", "area_name")
-    for c, name in zip(counts, ("pickups", "dropoffs")):
-        out = out.join(c, "area_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
+        out = out.join(counts, "area_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
     return out
 
 
+def fares_by_pickup_area(trips: DataFrame, areas: DataFrame, cell: float = 0.05) -> DataFrame:
+    """Trips, mean fare and mean fare per mile by service area of pickup; every area listed."""
+    pts = trips.select("fare_amount", "trip_distance_miles", "pickup_latitude", "pickup_longitude")
+    hits = points_in_areas(pts, "pickup_latitude", "pickup_longitude", areas, cell)
+    per_area = hits.groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg(F.when(F.col("trip_distance_miles") > 0, F.col("fare_amount") / F.col("trip_distance_miles"))).alias(
+            "avg_fare_per_mile"
+        ),
+    )
+    return areas.select("area_id", "area_name", "area_kind").join(per_area, "area_id", "left").select(
+        "area_id", "area_name", "area_kind",
+        F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"), "avg_fare", "avg_fare_per_mile",
+    )
+
+
 # Stored router replies -------------------------------------------------------------
 
 REPLY_SCHEMA = T.StructType(

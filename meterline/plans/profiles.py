@@ -61,6 +61,20 @@ def trim_iqr_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept
 
 
+def trim_fences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit of the exact trimming: per step, rows entering and leaving, quartiles and fences."""
+    kept, steps = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS, exact=True)
+    rows_out = [s["rows_in"] for s in steps[1:]] + [kept.count()]
+    data = [
+        (i + 1, s["column_name"], s["rows_in"], s["q1"], s["q3"], s["lower"], s["upper"], out)
+        for i, (s, out) in enumerate(zip(steps, rows_out))
+    ]
+    return spark.createDataFrame(
+        data,
+        "step int, column_name string, rows_in bigint, q1 double, q3 double, lower double, upper double, rows_out bigint",
+    )
+
+
 def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and columns of the stored inputs, silver, facts and the feature table."""
     use_wall_clock(spark)
@@ -256,6 +270,20 @@ q{i} AS (SELECT max(CASE WHEN rk = greatest(1, CAST(ceil(0.25 * n) AS BIGINT)) T
 
 TRIM_IQR_EXACT_SQL = _trim_exact_sql()
 
+
+def _trim_fences_sql() -> str:
+    chain = _trim_exact_sql().rsplit("SELECT * FROM", 1)[0]
+    steps = " UNION ALL ".join(
+        f"""SELECT {i + 1} AS step, '{c}' AS column_name, (SELECT count(*) FROM t{i}) AS rows_in, q1, q3,
+            q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper, (SELECT count(*) FROM t{i + 1}) AS rows_out
+        FROM q{i}"""
+        for i, c in enumerate(S.TRIM_COLUMNS)
+    )
+    return chain + steps
+
+
+TRIM_FENCES_SQL = _trim_fences_sql()
+
 QUALITY_FUNNEL_SQL = f"""
 WITH raw AS (SELECT * FROM trip_raw),
 silver AS ({trips.SILVER_SQL}),

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_bag, data_dir, duck
-from meterline.plans import models, profiles, requests, trips
+from meterline.plans import demand, models, profiles, requests, trips
 
 CASES = [
     (trips.gold_report, trips.GOLD_REPORT_SQL),
@@ -33,6 +33,9 @@ CASES = [
     (models.one_hot, models.ONE_HOT_SQL),
     (models.best_per_metric, models.BEST_PER_METRIC_SQL),
     (models.quote_rejections, models.QUOTE_REJECTIONS_SQL),
+    (profiles.trim_fences, profiles.TRIM_FENCES_SQL),
+    (demand.hourly_demand, demand.HOURLY_DEMAND_SQL),
+    (demand.area_fare_summary, demand.AREA_FARE_SUMMARY_SQL),
 ]
 
 
