@@ -35,16 +35,23 @@ SILVER_LOAD_SCHEMA = T.StructType(
 )
 
 
-def landing_schema(fmt: str = "csv", trip_schema: T.StructType | None = None) -> T.StructType:
+def landing_schema(trip_schema: T.StructType | None = None) -> T.StructType:
+    """Trip columns (all strings for text exports by default) plus the landing metadata."""
     trips = trip_schema or S.BRONZE_CSV_SCHEMA
     return T.StructType(list(trips.fields) + LANDING_METADATA)
 
 
-def read_landing_stream(spark: SparkSession, landing_root: str, fmt: str = "csv", max_files: int = 1000) -> DataFrame:
+def read_landing_stream(
+    spark: SparkSession,
+    landing_root: str,
+    fmt: str = "csv",
+    trip_schema: T.StructType | None = None,
+    max_files: int = 1000,
+) -> DataFrame:
     """New bronze files as a stream, with a declared schema and their landing metadata."""
     reader = (
         spark.readStream.format(fmt)
-        .schema(landing_schema(fmt))
+        .schema(landing_schema(trip_schema))
         .option("maxFilesPerTrigger", max_files)
     )
     if fmt == "csv":
