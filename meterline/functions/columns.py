@@ -100,6 +100,11 @@ def weekday(ts: ColumnLike) -> Column:
     return F.dayofweek(_c(ts))
 
 
+def weekday_name(ts: ColumnLike) -> Column:
+    """English day name of a time ('Sunday' ... 'Saturday')."""
+    return F.date_format(_c(ts), "EEEE")
+
+
 def is_weekend(ts: ColumnLike) -> Column:
     return weekday(ts).isin(1, 7)
 

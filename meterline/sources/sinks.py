@@ -1,11 +1,13 @@
 """Writers for the silver and gold layers.
 
-No writer funnels a table through one task. Every write first asks for a
-rebalance (by the partition columns for partitioned tables): adaptive
-execution then splits oversized partitions and merges small ones, so each
-output folder gets a few evenly sized files instead of one file per task, and
-a month holding a large share of the rows is still written by many tasks.
-maxRecordsPerFile bounds any single file.
+No writer funnels a table through one task. Partitioned writes first ask for
+a rebalance by the partition columns: adaptive execution then splits
+oversized partitions and merges small ones, so each output folder gets a few
+evenly sized files instead of one file per task and partition, and a month
+holding a large share of the rows is still written by many tasks. Whole-table
+writes skip that extra shuffle: their rows come out of a shuffle that adaptive
+execution already coalesces, or straight from input splits. maxRecordsPerFile
+bounds any single file.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
 def write_silver(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
     """Replace the silver folder with the rows of `df` as Parquet."""
     (
-        df.hint("rebalance").write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .parquet(path)
     )
@@ -57,7 +59,7 @@ def append_facts(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_M
 
 def overwrite_table(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
     """Replace a whole unpartitioned table."""
-    df.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:

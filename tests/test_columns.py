@@ -61,7 +61,7 @@ def test_calendar_parts(spark):
     df = spark.createDataFrame([(datetime(2016, 2, 7, 12, 0),)], "t timestamp")
     r = df.select(
         C.date_key("t").alias("k"), C.weekday("t").alias("w"), C.is_weekend("t").alias("e"),
-        F.date_format("t", "EEEE").alias("name"),
+        C.weekday_name("t").alias("name"),
     ).first()
     assert (r["k"], r["w"], r["e"], r["name"]) == (20160207, 1, True, "Sunday")
 
