@@ -162,9 +162,18 @@ def candidate_pipelines(train: DataFrame) -> dict[str, Pipeline]:
     }
 
 
-def fit_candidates(train: DataFrame, pipelines: dict[str, Pipeline]) -> dict[str, PipelineModel]:
-    """Fit every named pipeline on the same training rows."""
-    return {name: p.fit(train) for name, p in pipelines.items()}
+def fit_candidates(train: DataFrame, pipelines: dict[str, Pipeline], parallelism: int = 3) -> dict[str, PipelineModel]:
+    """Fit every named pipeline on the same training rows.
+
+    Up to `parallelism` fits run at once from separate threads, so the short
+    jobs of one learner (each boosting stage waits for the last) share the
+    cluster with the others instead of leaving it idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(p.fit, train) for name, p in pipelines.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
