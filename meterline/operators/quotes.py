@@ -323,12 +323,11 @@ def quote_with_model(requests: DataFrame, routes: DataFrame, model, dedup: bool
     q = quotable_requests(requests, routes, dedup)
     ok = F.size("errors") == 0
     feats = request_features(q, keep=["errors", "geometry"])
-    numeric = [c for c in S.NUMERIC_FEATURES]
     filled = feats.select(
         "request_id",
         "errors",
         "geometry",
-        *[F.when(ok, F.col(c)).otherwise(F.lit(0.0)).alias(c) for c in numeric],
+        *[F.when(ok, F.col(c)).otherwise(F.lit(0.0)).alias(c) for c in S.NUMERIC_FEATURES],
         *[F.col(c) for c in S.CATEGORICAL_FEATURES],
     )
     scored = model.transform(filled)
