@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from meterline import schemas as S
 from meterline.operators import cleaning, features, star
+from meterline.plans.layers import stored_layer
 from meterline.session import use_wall_clock
 from meterline.sources.readers import read_table
 
 
 def silver_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Silver trips cleaned in one batch from the landed text trips."""
+    """Silver trips cleaned in one batch from the landed text trips (stored once per session)."""
     use_wall_clock(spark)
-    return cleaning.clean_trips(read_table(spark, base_dir, "trip_raw"))
+    return stored_layer(
+        spark, base_dir, "silver", lambda: cleaning.clean_trips(read_table(spark, base_dir, "trip_raw"))
+    )
 
 
 def fact_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,8 +77,10 @@ def filter_speed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table used for profiling and training, before outlier trimming."""
-    return features.trip_features(analysis_columns(spark, base_dir))
+    """The feature table used for profiling and training, before outlier trimming (stored once per session)."""
+    return stored_layer(
+        spark, base_dir, "trip_features", lambda: features.trip_features(analysis_columns(spark, base_dir))
+    )
 
 
 def model_columns(spark: SparkSession, base_dir: str) -> DataFrame:
