@@ -182,17 +182,18 @@ def trim_iqr(
     k: float = 1.5,
     exact: bool = False,
     with_counts: bool = False,
+    stored: bool = False,
 ) -> tuple[DataFrame, list[dict]]:
     """Keep rows inside [q1 - k IQR, q3 + k IQR], column after column.
 
     Each column's quartiles use the rows surviving the columns before it. The
-    input is checkpointed once (it is read once per column); each step only
-    adds a filter with literal fences. Returns the trimmed rows and, per step,
+    input is read once per column, so it is checkpointed first unless `stored`
+    says it already is a stored table; each step only adds a filter with
+    literal fences. Returns the trimmed rows and, per step,
     the quartiles and fences (with the rows entering the step when exact or
     `with_counts`). Empty input stays empty; a constant column keeps every row.
     """
-    base = df.checkpoint(eager=True)
-    current = base
+    current = df if stored else df.checkpoint(eager=True)
     fences = []
     for column in columns:
         rows_in = current.count() if (exact or with_counts) else None

@@ -51,13 +51,13 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares fitted fares over all model rows."""
-    rows = trips.model_columns(spark, base_dir).checkpoint(eager=True)
+    rows = trips.model_columns(spark, base_dir)
     model = fare.linear_pipeline(rows, scale=True).fit(rows)
     return fare.score(model, rows, S.MODEL_COLUMNS)
 
 
 def _fit_and_compare(spark: SparkSession, base_dir: str, name: str, pipeline) -> DataFrame:
-    split = trips.split_train_test(spark, base_dir).checkpoint(eager=True)
+    split = trips.split_train_test(spark, base_dir)
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     model = pipeline.fit(train)
     rmse = fare.regression_metrics(fare.stacked_predictions({name: model}, test)).first()["rmse"]
@@ -108,7 +108,7 @@ def best_per_metric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model rows of the trimmed feature table, sampled at 5%."""
-    kept, _ = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS)
+    kept, _ = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS, stored=True)
     return features.sample_rows(features.model_columns(kept))
 
 

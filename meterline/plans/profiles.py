@@ -51,19 +51,19 @@ def quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trim_iqr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows inside the interquartile fences of sketch quartiles, column after column."""
-    kept, _ = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS)
+    kept, _ = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS, stored=True)
     return kept
 
 
 def trim_iqr_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """As trim_iqr, with exact quartiles."""
-    kept, _ = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS, exact=True)
+    kept, _ = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS, exact=True, stored=True)
     return kept
 
 
 def trim_fences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit of the exact trimming: per step, rows entering and leaving, quartiles and fences."""
-    kept, steps = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS, exact=True)
+    kept, steps = quantiles.trim_iqr(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS, exact=True, stored=True)
     rows_out = [s["rows_in"] for s in steps[1:]] + [kept.count()]
     data = [
         (i + 1, s["column_name"], s["rows_in"], s["q1"], s["q3"], s["lower"], s["upper"], out)
