@@ -148,3 +148,16 @@ def test_metrics_and_leaderboards(spark):
     assert ranks == {"a": 1, "b": 2, "c": 3}
     best = {r["metric"]: r["model"] for r in fare.best_per_metric(fare.regression_metrics(preds)).collect()}
     assert best == {"mse": "c", "rmse": "c", "mae": "c", "r2": "a"}
+
+
+def test_saved_model_falls_back_to_the_forest(spark):
+    from meterline.session import scratch_path
+
+    rows = model_rows(spark, n=120, seed=5)
+    forest = fare.forest_pipeline().fit(rows)
+    root = scratch_path(spark, "forest-only")
+    fare.save_models({fare.FOREST: forest}, root)
+    name, loaded = fare.load_saved_model(root)
+    assert name == fare.FOREST
+    a = sorted(r[0] for r in fare.score(forest, rows, []).collect())
+    assert a == sorted(r[0] for r in fare.score(loaded, rows, []).collect())
