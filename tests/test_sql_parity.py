@@ -36,6 +36,7 @@ CASES = [
     (profiles.trim_fences, profiles.TRIM_FENCES_SQL),
     (demand.hourly_demand, demand.HOURLY_DEMAND_SQL),
     (demand.area_fare_summary, demand.AREA_FARE_SUMMARY_SQL),
+    (demand.request_latency, demand.REQUEST_LATENCY_SQL),
 ]
 
 
