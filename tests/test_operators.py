@@ -275,3 +275,21 @@ def test_duplicate_trip_ids_match_brute_force(spark):
         .collect()
     )
     assert got == want and len(got) == 2
+
+
+def test_requests_and_trips_share_feature_definitions(spark):
+    ends = (40.758896, -73.98513, 40.73061, -73.935242)
+    trip = spark.createDataFrame(
+        [(ends[0], ends[1], ends[2], ends[3], 3.0, 10.0, 8)],
+        "pickup_latitude double, pickup_longitude double, dropoff_latitude double, dropoff_longitude double, "
+        "trip_distance_miles double, duration_minutes double, pickup_hour int",
+    )
+    request = spark.createDataFrame(
+        [(7, datetime(2016, 2, 7, 8, 0)) + ends + ("VeriFone Inc", "JFK", 3.0 / S.MILES_PER_METRE)],
+        "request_id long, requested_at timestamp, pickup_latitude double, pickup_longitude double, "
+        "dropoff_latitude double, dropoff_longitude double, vendor_name string, rate_code_name string, distance_meters double",
+    )
+    t = features.engineered_features(trip).first()
+    r = quotes.request_features(request).first()
+    assert (t["manhattan_dist"], t["haversine_dist"]) == (r["manhattan_dist"], r["haversine_dist"])
+    assert math.isclose(r["trip_distance_miles"], 3.0, rel_tol=1e-12) and r["weekday"] == 1
