@@ -239,3 +239,27 @@ SELECT reason, count(*) AS requests FROM (
     SELECT unnest(CASE WHEN len(errors) = 0 THEN ['accepted'] ELSE list_distinct(errors) END) AS reason FROM e
 ) GROUP BY reason
 """
+
+
+def _positions_sql(column: str, text: str) -> str:
+    return f"""SELECT v, CAST(row_number() OVER (ORDER BY v COLLATE "binary") - 1 AS INTEGER) AS pos, count(*) OVER () AS k
+        FROM (SELECT DISTINCT {text} AS v FROM m)"""
+
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH m AS ({trips.MODEL_COLUMNS_SQL}),
+pr AS ({_positions_sql("rate_code_name", "rate_code_name")}),
+pv AS ({_positions_sql("vendor_name", "vendor_name")}),
+pw AS ({_positions_sql("weekday", "CAST(weekday AS VARCHAR)")})
+SELECT list_concat(
+        [m.trip_distance_miles, m.pickup_longitude, m.pickup_latitude, m.dropoff_longitude,
+         m.dropoff_latitude, m.manhattan_dist, m.haversine_dist]::DOUBLE[],
+        list_transform(range(pr.k), lambda i: CASE WHEN i = pr.pos THEN 1.0 ELSE 0.0 END),
+        list_transform(range(pv.k), lambda i: CASE WHEN i = pv.pos THEN 1.0 ELSE 0.0 END),
+        list_transform(range(pw.k), lambda i: CASE WHEN i = pw.pos THEN 1.0 ELSE 0.0 END)) AS features,
+    m.fare_amount AS label
+FROM m
+JOIN pr ON m.rate_code_name = pr.v
+JOIN pv ON m.vendor_name = pv.v
+JOIN pw ON CAST(m.weekday AS VARCHAR) = pw.v
+"""

@@ -31,6 +31,7 @@ CASES = [
     (profiles.histogram, profiles.HISTOGRAM_SQL),
     (profiles.feature_csv_roundtrip, profiles.FEATURE_CSV_ROUNDTRIP_SQL),
     (models.one_hot, models.ONE_HOT_SQL),
+    (models.assemble_features, models.ASSEMBLE_FEATURES_SQL),
     (models.best_per_metric, models.BEST_PER_METRIC_SQL),
     (models.quote_rejections, models.QUOTE_REJECTIONS_SQL),
     (profiles.trim_fences, profiles.TRIM_FENCES_SQL),
