@@ -69,8 +69,9 @@ def scan_optional(
 ) -> DataFrame | None:
     """Read a stored table, or return None when its folder does not exist.
 
-    Only a missing path is treated as absence; every other storage error propagates.
-    An existing folder without data files reads as an empty table of `schema`.
+    Only a missing path is treated as absence; every other storage error
+    propagates. With a `schema`, an existing folder without data files reads as
+    an empty table; without one, its schema cannot be known and reading fails.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -80,8 +81,6 @@ def scan_optional(
     except AnalysisException as exc:
         if _is_missing_path(exc):
             return None
-        if schema is not None and "UNABLE_TO_INFER_SCHEMA" in str(exc.getCondition() or ""):
-            return spark.createDataFrame([], schema)
         raise
 
 

@@ -57,3 +57,11 @@ def test_mirror_partitions_rejects_keys_outside_bronze(spark):
     bad = raw.withColumn(S.SOURCE_FILE, F.lit("silver/year=2016/month=01/x.csv"))
     with pytest.raises(Exception):
         jobs.mirror_to_silver(spark, bad, scratch_path(spark, "mirror-bad"))
+
+
+def test_scan_optional_empty_folder_with_schema(spark):
+    path = scratch_path(spark, "empty-dim")
+    schema = S.VENDOR_DIM.schema()
+    spark.createDataFrame([], schema).write.parquet(path)
+    got = readers.scan_optional(spark, path, schema)
+    assert got is not None and got.count() == 0
