@@ -21,24 +21,37 @@ COLLECT_LIMIT = 20_000
 APPROX_ACCURACY = 100  # relative rank error 1/100
 
 
-def _window_filter(v, lo, hi):
+def _window_filter(v, lo, hi, lo_open=False, hi_open=False):
     cond = v.isNotNull()
     if lo is not None:
-        cond = cond & (v >= F.lit(lo))
+        cond = cond & ((v > F.lit(lo)) if lo_open else (v >= F.lit(lo)))
     if hi is not None:
-        cond = cond & (v <= F.lit(hi))
+        cond = cond & ((v < F.lit(hi)) if hi_open else (v <= F.lit(hi)))
     return cond
 
 
 class _Window:
-    """Value range [lo, hi] (None: open) known to hold a rank, with the counts around it."""
+    """Value range between lo and hi (None: unbounded; ends may be excluded) known to
+    hold a rank, with the counts below and inside it."""
 
     def __init__(self, total: int):
         self.lo = None
         self.hi = None
+        self.lo_open = False
+        self.hi_open = False
         self.below = 0
         self.inside = total
-        self.settled = False
+        self.value = None
+
+    def filter(self, v):
+        return _window_filter(v, self.lo, self.hi, self.lo_open, self.hi_open)
+
+    def contains(self, x) -> bool:
+        if self.lo is not None and (x < self.lo or (self.lo_open and x == self.lo)):
+            return False
+        if self.hi is not None and (x > self.hi or (self.hi_open and x == self.hi)):
+            return False
+        return True
 
 
 def order_statistics(
@@ -68,7 +81,7 @@ def order_statistics(
     windows = {r: _Window(total) for r in wanted}
     margin = 2.0 / accuracy
     while True:
-        active = [r for r in wanted if not windows[r].settled and windows[r].inside > collect_limit]
+        active = [r for r in wanted if windows[r].value is None and windows[r].inside > collect_limit]
         if not active:
             break
         plans = {}
@@ -78,9 +91,7 @@ def order_statistics(
             q = (r - w.below) / w.inside
             fr = [max(0.0, q - margin), min(1.0, q + margin)]
             plans[r] = fr
-            sketches.append(
-                F.percentile_approx(F.when(_window_filter(v, w.lo, w.hi), v), fr, accuracy).alias(f"q{i}")
-            )
+            sketches.append(F.percentile_approx(F.when(w.filter(v), v), fr, accuracy).alias(f"q{i}"))
         est = values.agg(*sketches).first()
         counts = []
         proposals = {}
@@ -90,35 +101,56 @@ def order_statistics(
             new_lo = got[0] if fr[0] > 0.0 else w.lo
             new_hi = got[1] if fr[1] < 1.0 else w.hi
             proposals[r] = (new_lo, new_hi)
-            inside_old = _window_filter(v, w.lo, w.hi)
-            below = F.count_if(inside_old & (v < F.lit(new_lo))) if new_lo is not None else F.lit(0)
-            counts += [below.alias(f"b{i}"), F.count_if(_window_filter(v, new_lo, new_hi)).alias(f"n{i}")]
+            below = F.count_if(w.filter(v) & (v < F.lit(new_lo))) if new_lo is not None else F.lit(0)
+            counts += [
+                below.alias(f"b{i}"),
+                F.count_if(w.filter(v) & _window_filter(v, new_lo, new_hi)).alias(f"n{i}"),
+                F.count_if(w.filter(v) & (v == F.lit(w.lo))).alias(f"e{i}") if w.lo is not None else F.lit(0).alias(f"e{i}"),
+                F.count_if(w.filter(v) & (v == F.lit(w.hi))).alias(f"f{i}") if w.hi is not None else F.lit(0).alias(f"f{i}"),
+            ]
         got = values.agg(*counts).first()
         for i, r in enumerate(active):
             w = windows[r]
             nb, ni = w.below + got[f"b{i}"], got[f"n{i}"]
-            if not (nb < r <= nb + ni) or ni >= w.inside:
-                w.settled = True  # cannot narrow further (ties, or a sketch outside its bound)
+            if nb < r <= nb + ni and ni < w.inside:
+                w.lo, w.hi = proposals[r]
+                w.lo_open = w.hi_open = False
+                w.below, w.inside = nb, ni
                 continue
-            w.lo, w.hi = proposals[r]
-            w.below, w.inside = nb, ni
+            # No progress: the window's ends are heavily repeated values (or the
+            # sketch missed its bound). Answer from an end block, or step inside them.
+            at_lo, at_hi = got[f"e{i}"], got[f"f{i}"]
+            if at_lo and r <= w.below + at_lo:
+                w.value = w.lo
+            elif at_hi and r > w.below + w.inside - at_hi:
+                w.value = w.hi
+            else:
+                w.below += at_lo
+                w.inside -= at_lo + at_hi
+                w.lo_open = w.lo_open or at_lo > 0
+                w.hi_open = w.hi_open or at_hi > 0
+                if not at_lo and not at_hi:
+                    margin *= 2  # the sketch missed: widen before the next round
     return _settle(values, windows)
 
 
 def _settle(values: DataFrame, windows: dict[int, _Window]) -> dict[int, float]:
-    """Read each window's distinct values with their counts (one small job) and pick the ranks."""
+    """Read each open window's distinct values with their counts (one small job) and pick the ranks."""
     v = F.col("v")
+    out = {r: w.value for r, w in windows.items() if w.value is not None}
+    pending = {r: w for r, w in windows.items() if w.value is None}
+    if not pending:
+        return out
     cond = None
-    for w in windows.values():
-        c = _window_filter(v, w.lo, w.hi)
+    for w in pending.values():
+        c = w.filter(v)
         cond = c if cond is None else (cond | c)
     pairs = [(row["v"], row["count"]) for row in values.where(cond).groupBy("v").count().collect()]
     pairs.sort(key=lambda p: p[0])
-    out = {}
-    for r, w in windows.items():
+    for r, w in pending.items():
         seen = w.below
         for value, count in pairs:
-            if (w.lo is not None and value < w.lo) or (w.hi is not None and value > w.hi):
+            if not w.contains(value):
                 continue
             seen += count
             if r <= seen:

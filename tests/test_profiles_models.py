@@ -161,3 +161,15 @@ def test_saved_model_falls_back_to_the_forest(spark):
     assert name == fare.FOREST
     a = sorted(r[0] for r in fare.score(forest, rows, []).collect())
     assert a == sorted(r[0] for r in fare.score(loaded, rows, []).collect())
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_order_statistics_with_a_value_holding_a_third_of_rows(spark, seed):
+    rng = random.Random(seed)
+    values = [7.0] * 1000 + [float(rng.randint(-2000, 2000)) for _ in range(2000)]
+    rng.shuffle(values)
+    df = values_df(spark, values).cache()
+    ranks = [1, 600, 1000, 1400, 1500, 2000, 2999, 3000]
+    got = quantiles.order_statistics(df, "v", ranks, accuracy=40, collect_limit=30)
+    ordered = sorted(values)
+    assert got == {r: ordered[r - 1] for r in ranks}
