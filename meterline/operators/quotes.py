@@ -241,18 +241,54 @@ def request_route_key(prefix: str = "") -> list[Column]:
     ]
 
 
-def attach_routes(requests: DataFrame, routes: DataFrame) -> DataFrame:
+HOT_KEY_SHARE = 1000  # a key is hot when it holds at least 1/1000 of the requests
+MIN_HOT_ROWS = 10_000
+
+
+def attach_routes(
+    requests: DataFrame,
+    routes: DataFrame,
+    max_hot_keys: int = HOT_KEY_SHARE,
+    min_hot_rows: int = MIN_HOT_ROWS,
+) -> DataFrame:
     """Each request with its stored route (left join on the rounded end-point key).
 
-    Routes are unique per key, so each request stays one row. The join size is
-    left to the planner: the route table grows with the data, so it is
-    broadcast only when Spark measures it below its broadcast threshold, and a
-    key shared by many requests is split by adaptive skew handling.
+    Routes are unique per key, so each request stays one row. Requests with a
+    null coordinate have no key and skip the join (in a shuffled join they would
+    all land in one task). For a batch, keys holding at least 1/max_hot_keys of
+    the requests (and at least min_hot_rows) are split off: there are at most
+    max_hot_keys of them, so their routes are broadcast and their requests are
+    never shuffled, while the other requests take a shuffled join that Spark
+    may still turn into a broadcast once it has measured the route table.
     """
     keyed = requests.select("*", *request_route_key())
+    has_key = F.lit(True)
+    for k in S.ROUTE_KEY:
+        has_key = has_key & F.col(k).isNotNull()
     r = routes.select(*S.ROUTE_KEY, "distance_meters", "duration_seconds", "geometry", F.lit(True).alias("_found"))
-    joined = keyed.join(r, S.ROUTE_KEY, "left")
-    return joined.withColumn("route_found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
+    with_key = keyed.where(has_key)
+    if requests.isStreaming:
+        joined = with_key.join(r, S.ROUTE_KEY, "left")
+    else:
+        total = with_key.count()
+        threshold = max(min_hot_rows, -(-total // max_hot_keys))
+        hot = F.broadcast(
+            with_key.groupBy(*S.ROUTE_KEY).count().where(F.col("count") >= threshold).select(*S.ROUTE_KEY)
+        )
+        hot_routes = F.broadcast(r.join(hot, S.ROUTE_KEY, "left_semi"))
+        joined = (
+            with_key.join(hot, S.ROUTE_KEY, "left_semi").join(hot_routes, S.ROUTE_KEY, "left")
+            .unionByName(with_key.join(hot, S.ROUTE_KEY, "left_anti").join(r, S.ROUTE_KEY, "left"))
+        )
+    keyless = keyed.where(~has_key).select(
+        *keyed.columns,
+        F.lit(None).cast("double").alias("distance_meters"),
+        F.lit(None).cast("double").alias("duration_seconds"),
+        F.lit(None).cast("array<array<double>>").alias("geometry"),
+        F.lit(None).cast("boolean").alias("_found"),
+    )
+    out = joined.unionByName(keyless)
+    return out.withColumn("route_found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
 
 
 def route_points(routes: DataFrame) -> DataFrame:
