@@ -90,11 +90,15 @@ def latest_deliveries(df: DataFrame) -> DataFrame:
     """Keep each bronze file's latest delivery only: a redelivery replaces the earlier one.
 
     The per-file latest landing time is a partially aggregated summary (one
-    row per file), so a file holding a large share of the rows never lands in
-    one task; adaptive execution broadcasts it back once measured small.
+    row per file). It is broadcast when its row count is within the broadcast
+    bound, so a file holding a large share of the rows is never gathered in
+    one task; beyond the bound the join shuffles and adaptive skew handling
+    splits a large file.
     """
+    from meterline.operators.joins import small_side
+
     latest = df.groupBy(S.SOURCE_FILE).agg(F.max(S.LANDED_AT).alias(S.LANDED_AT))
-    return df.join(latest, [S.SOURCE_FILE, S.LANDED_AT], "left_semi")
+    return df.join(small_side(latest), [S.SOURCE_FILE, S.LANDED_AT], "left_semi")
 
 
 def clean_per_file(df: DataFrame, replace_redeliveries: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline import schemas as S
 from meterline.functions import columns as C
+from meterline.operators.joins import small_side
 from meterline.sources import readers, sinks
 
 
@@ -105,20 +106,20 @@ def star_join(
     """Left-join facts to the four dimensions; every fact is kept exactly once.
 
     Null or unmatched keys keep null dimension columns (equality never matches
-    null). Dimensions hold one row per key. No side is hinted: Spark broadcasts
-    a dimension once it has measured it below the broadcast threshold (file
-    statistics for stored tables, adaptive execution for derived ones) and
-    shuffles otherwise.
+    null). Dimensions hold one row per key; each is broadcast after its row
+    count is checked against the broadcast bound, so facts are never shuffled
+    for the join and a code shared by a large share of the facts costs nothing
+    extra. A dimension beyond the bound falls back to a shuffled join.
     """
     date_cols = ["date_key", "full_date", "year", "month", "day", "weekday", "quarter", "is_weekend"]
     out = facts.drop(*S.FACT_PARTITIONS)
-    out = out.join(dim_date_df.select(*date_cols), "date_key", "left")
+    out = out.join(small_side(dim_date_df.select(*date_cols)), "date_key", "left")
     for dim, df in (
         (S.VENDOR_DIM, dim_vendor_df),
         (S.PAYMENT_DIM, dim_payment_df),
         (S.RATE_CODE_DIM, dim_rate_code_df),
     ):
-        out = out.join(df.select(dim.key, dim.label), dim.key, "left")
+        out = out.join(small_side(df.select(dim.key, dim.label)), dim.key, "left")
     fact_cols = [c for c in S.FACT_COLUMNS if c not in S.FACT_PARTITIONS]
     return out.select(
         *fact_cols,

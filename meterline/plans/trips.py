@@ -102,7 +102,9 @@ def gold_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_by_month_payment_rush(facts: DataFrame, payments: DataFrame) -> DataFrame:
-    joined = facts.join(payments, "payment_type", "left")
+    from meterline.operators.joins import small_side
+
+    joined = facts.join(small_side(payments), "payment_type", "left")
     return joined.groupBy("year", "month", "payment_name", "is_rush_hour").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
