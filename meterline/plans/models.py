@@ -155,6 +155,28 @@ def score_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.withColumn("model", F.lit(name))
 
 
+def model_error_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the saved fare model per pickup month over the whole feature table.
+
+    Beside it, the error of always predicting the table's mean fare, so a month
+    where the model stops beating that baseline stands out. One scoring pass
+    and one aggregation; the mean fare is a single number.
+    """
+    root, _ = trained_models(spark, base_dir)
+    name, model = fare.load_saved_model(root)
+    feats = trips.trip_features(spark, base_dir).select(*S.MODEL_COLUMNS, "month")
+    mean_fare = feats.agg(F.avg(S.LABEL)).first()[0]
+    scored = model.transform(feats)
+    err = F.col(S.LABEL) - F.col("prediction")
+    base = F.col(S.LABEL) - F.lit(mean_fare)
+    return scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
+    ).select(F.lit(name).alias("model"), "*")
+
+
 def quote_fares(spark: SparkSession, base_dir: str) -> DataFrame:
     """One quote or one rejection per distinct request, priced by the saved fare model."""
     root, _ = trained_models(spark, base_dir)
