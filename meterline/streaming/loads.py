@@ -88,7 +88,10 @@ def fold_loads_into_gold(spark: SparkSession, batch: DataFrame, silver_root: str
     """Fold every load touched by a batch into gold: dimensions first, then the load's facts.
 
     A load may span batches, so each touched load is re-read whole from silver
-    (partition pruning on the load id) and its fact partitions are replaced.
+    (partition pruning on the load id). Facts are stored by load, then pickup
+    year and month. A load whose stored months all reappear is replaced with
+    one partition-replacing write; a load that lost a month (a corrected
+    redelivery) has its whole folder rewritten, so no old fact of it survives.
     """
     touched = [r[LOAD_ID] for r in batch.select(LOAD_ID).distinct().collect()]
     if not touched:
@@ -100,7 +103,46 @@ def fold_loads_into_gold(spark: SparkSession, batch: DataFrame, silver_root: str
     )
     star.merge_dimensions(spark, loads.select(*S.SILVER_COLUMNS), gold_root)
     facts = star.fact_trips(loads, keep=[LOAD_ID])
-    sinks.write_partitions_replacing(facts, f"{gold_root}/fact_trips", ["year", "month", LOAD_ID])
+    fact_root = f"{gold_root}/fact_trips"
+    shrinking = _loads_losing_months(spark, fact_root, facts, touched)
+    for load in shrinking:
+        part = facts.where(F.col(LOAD_ID) == load).drop(LOAD_ID)
+        part.write.mode("overwrite").partitionBy("year", "month").parquet(f"{fact_root}/{LOAD_ID}={load}")
+    rest = facts.where(~F.col(LOAD_ID).isin(shrinking)) if shrinking else facts
+    sinks.write_partitions_replacing(rest, fact_root, [LOAD_ID, "year", "month"])
+
+
+FACT_PARTITION_SCHEMA = T.StructType(
+    [
+        T.StructField(LOAD_ID, T.StringType(), True),
+        T.StructField("year", T.IntegerType(), True),
+        T.StructField("month", T.IntegerType(), True),
+    ]
+)
+
+
+def _loads_losing_months(spark: SparkSession, fact_root: str, facts: DataFrame, touched: list[str]) -> list[str]:
+    """Touched loads with a stored (year, month) that their new facts no longer have.
+
+    Only partition columns are read, so the stored side comes from the folder
+    listing; the result is bounded by the loads of one batch.
+    """
+    from meterline.sources.readers import scan_optional
+
+    stored = scan_optional(spark, fact_root)
+    if stored is None:
+        return []
+    old = stored.select(LOAD_ID, "year", "month").where(F.col(LOAD_ID).isin(touched)).distinct()
+    new = facts.select(
+        F.col(LOAD_ID).alias("n_load"), F.col("year").alias("n_year"), F.col("month").alias("n_month")
+    ).distinct()
+    cond = (
+        F.col(LOAD_ID).eqNullSafe(F.col("n_load"))
+        & F.col("year").eqNullSafe(F.col("n_year"))
+        & F.col("month").eqNullSafe(F.col("n_month"))
+    )
+    lost = old.join(new, cond, "left_anti").select(LOAD_ID).distinct()
+    return [r[LOAD_ID] for r in lost.collect()]
 
 
 def stream_to_gold(spark: SparkSession, silver_root: str, gold_root: str, checkpoint: str) -> StreamingQuery:

@@ -43,12 +43,13 @@ def test_streams_replace_redelivered_files_and_survive_restarts(spark):
         raw_row() + (t1, A),  # repeat inside the file
         raw_row(fare_amount="9.0") + (t1, A),
         raw_row(tpep_pickup_datetime="2016-02-29 23:59:59") + (t1, A),
+        raw_row(tpep_pickup_datetime="2016-03-01 00:10:00", tpep_dropoff_datetime="2016-03-01 00:20:00") + (t1, A),
     ]
     second = [
         raw_row() + (t2, B),  # equal trip in another file stays
         raw_row(passenger_count=None) + (t2, B),  # incomplete
     ]
-    redelivery = [raw_row() + (t3, A)]  # a corrected file a: one trip only
+    redelivery = [raw_row() + (t3, A)]  # a corrected file a: one trip only, its March trip gone
     root, silver, gold = (scratch_path(spark, n) for n in ("s-land", "s-silver", "s-gold"))
     cp_s, cp_g = scratch_path(spark, "s-cp-s"), scratch_path(spark, "s-cp-g")
 
@@ -60,8 +61,8 @@ def test_streams_replace_redelivered_files_and_survive_restarts(spark):
     run(loads.stream_to_silver(spark, root, silver, cp_s))  # idle restart
     run(loads.stream_to_gold(spark, silver, gold, cp_g))
     silver_rows = loads.read_silver_loads(spark, silver)
-    assert sorted(r[S.SOURCE_FILE] for r in silver_rows.collect()) == [A, A, A, B]
-    assert loads.read_gold_facts(spark, gold).count() == 4
+    assert sorted(r[S.SOURCE_FILE] for r in silver_rows.collect()) == [A, A, A, A, B]
+    assert loads.read_gold_facts(spark, gold).count() == 5
 
     land(spark, root, redelivery)
     run(loads.stream_to_silver(spark, root, silver, cp_s))
@@ -71,6 +72,7 @@ def test_streams_replace_redelivered_files_and_survive_restarts(spark):
     batch = cleaning.clean_per_file(spark.createDataFrame(first + second + redelivery, LANDED_SCHEMA))
     assert frozen(silver_rows) == frozen(batch)
     facts = loads.read_gold_facts(spark, gold)
-    assert frozen(facts.where(F.col("month") == 2)) == frozen(star.fact_trips(batch.drop(S.SOURCE_FILE)))
+    assert frozen(facts) == frozen(star.fact_trips(batch.drop(S.SOURCE_FILE)))
+    assert facts.where(F.col("month") == 3).count() == 0  # the lost month left nothing behind
     vendors = spark.read.parquet(f"{gold}/dim_vendor").collect()
     assert [r["vendor_id"] for r in vendors] == [1]
