@@ -106,6 +106,7 @@ def weekday_name(ts: ColumnLike) -> Column:
 
 
 def is_weekend(ts: ColumnLike) -> Column:
+    """Saturday or Sunday."""
     return weekday(ts).isin(1, 7)
 
 
@@ -124,10 +125,12 @@ def duration_minutes(pickup: ColumnLike, dropoff: ColumnLike) -> Column:
 
 
 def fare_per_mile(fare: ColumnLike, miles: ColumnLike) -> Column:
+    """fare / miles when miles > 0, else null."""
     return F.when(_c(miles) > 0, _c(fare) / _c(miles))
 
 
 def tip_percentage(tip: ColumnLike, fare: ColumnLike) -> Column:
+    """tip / fare x 100 when fare > 0, else null."""
     return F.when(_c(fare) > 0, _c(tip) / _c(fare) * 100.0)
 
 
@@ -176,14 +179,17 @@ def est_speed(miles: ColumnLike, minutes: ColumnLike) -> Column:
 
 
 def hour_sin(hour: ColumnLike) -> Column:
+    """sin(2 pi hour / 24)."""
     return F.sin(F.lit(2.0 * math.pi) * _c(hour) / 24.0)
 
 
 def hour_cos(hour: ColumnLike) -> Column:
+    """cos(2 pi hour / 24)."""
     return F.cos(F.lit(2.0 * math.pi) * _c(hour) / 24.0)
 
 
 def route_miles(metres: ColumnLike) -> Column:
+    """Metres to miles."""
     return _c(metres) * F.lit(S.MILES_PER_METRE)
 
 

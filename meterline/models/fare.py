@@ -69,6 +69,7 @@ def feature_stages(numeric=S.NUMERIC_FEATURES, categorical=S.CATEGORICAL_FEATURE
 
 
 def fit_encoding(train: DataFrame, numeric=S.NUMERIC_FEATURES, categorical=S.CATEGORICAL_FEATURES) -> PipelineModel:
+    """Fit the indexer, encoder and assembler on training rows."""
     return Pipeline(stages=feature_stages(numeric, categorical)).fit(train)
 
 
@@ -124,6 +125,7 @@ def _linear_pipeline(train: DataFrame, numeric, categorical, label, scale: bool)
 
 
 def linear_pipeline(train: DataFrame, numeric=S.NUMERIC_FEATURES, categorical=S.CATEGORICAL_FEATURES, label=S.LABEL, scale=True) -> Pipeline:
+    """Least-squares fare model (numerics z-scaled by default)."""
     return _linear_pipeline(train, numeric, categorical, label, scale)
 
 
@@ -155,6 +157,7 @@ def boosting_pipeline(numeric=S.NUMERIC_FEATURES, categorical=S.CATEGORICAL_FEAT
 
 
 def candidate_pipelines(train: DataFrame) -> dict[str, Pipeline]:
+    """The three candidate fare models by name."""
     return {
         LINEAR: linear_pipeline(train, scale=True),
         FOREST: forest_pipeline(),

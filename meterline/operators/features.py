@@ -36,6 +36,7 @@ def analysis_columns(joined: DataFrame) -> DataFrame:
 
 
 def passengers_ok(lo: int = S.PASSENGER_RANGE[0], hi: int = S.PASSENGER_RANGE[1]) -> Column:
+    """One to six passengers (null fails)."""
     return F.col("passenger_count").between(lo, hi)
 
 
@@ -58,23 +59,28 @@ def in_city_box(lat_range=S.CITY_LAT_RANGE, lon_range=S.CITY_LON_RANGE) -> Colum
 
 
 def speed_ok(limit: float = S.MAX_SPEED_MILES_PER_MINUTE) -> Column:
+    """Estimated speed below the limit (NaN fails)."""
     c = F.col("est_speed")
     return (c < limit) & ~F.isnan(c)
 
 
 def filter_passengers(df: DataFrame) -> DataFrame:
+    """Rows carrying one to six passengers."""
     return df.filter(passengers_ok())
 
 
 def filter_plausible(df: DataFrame) -> DataFrame:
+    """Rows with plausible duration, distance and fare."""
     return df.filter(plausible())
 
 
 def filter_bbox(df: DataFrame) -> DataFrame:
+    """Rows with both ends inside the city box."""
     return df.filter(in_city_box())
 
 
 def filter_speed(df: DataFrame) -> DataFrame:
+    """Rows whose estimated speed is below 1.33 miles per minute."""
     return df.filter(speed_ok())
 
 

@@ -204,6 +204,7 @@ def approx_quartiles(df: DataFrame, column: str, accuracy: int = APPROX_ACCURACY
 
 
 def iqr_fences(q1: float, q3: float, k: float = 1.5) -> tuple[float, float]:
+    """The fences q1 - k IQR and q3 + k IQR."""
     iqr = q3 - q1
     return q1 - k * iqr, q3 + k * iqr
 

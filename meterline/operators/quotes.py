@@ -116,6 +116,7 @@ def domain_errors(boundary=S.REQUEST_BOUNDARY) -> Column:
 
 
 def validate_domain(requests: DataFrame, boundary=S.REQUEST_BOUNDARY) -> DataFrame:
+    """request_id, field and domain rejection reasons, and whether the request is valid."""
     return requests.select("request_id", domain_errors(boundary).alias("errors")).withColumn(
         "valid", F.size("errors") == 0
     )

@@ -39,14 +39,17 @@ def code_dimension(silver: DataFrame, dim: S.CodeDimension) -> DataFrame:
 
 
 def dim_vendor(silver: DataFrame) -> DataFrame:
+    """Vendor dimension of silver."""
     return code_dimension(silver, S.VENDOR_DIM)
 
 
 def dim_payment(silver: DataFrame) -> DataFrame:
+    """Payment dimension of silver."""
     return code_dimension(silver, S.PAYMENT_DIM)
 
 
 def dim_rate_code(silver: DataFrame) -> DataFrame:
+    """Rate-code dimension of silver."""
     return code_dimension(silver, S.RATE_CODE_DIM)
 
 
@@ -202,6 +205,7 @@ def merge_dimensions(spark: SparkSession, silver: DataFrame, gold_root: str) ->
 
 
 def dimensions_from_keys(keys: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions from already distinct (date, vendor, payment, rate) keys."""
     return {
         "dim_date": dim_date_from_dates(keys),
         "dim_vendor": code_dimension(keys, S.VENDOR_DIM),

@@ -31,6 +31,7 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, fm
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The stored silver table."""
     return spark.read.parquet(silver_path)
 
 

@@ -69,10 +69,12 @@ def _fit_and_compare(spark: SparkSession, base_dir: str, name: str, pipeline) ->
 
 
 def fit_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random forest fit on the training split, with its test RMSE beside the mean predictor's."""
     return _fit_and_compare(spark, base_dir, fare.FOREST, fare.forest_pipeline())
 
 
 def fit_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gradient boosting fit on the training split, with its test RMSE beside the mean predictor's."""
     return _fit_and_compare(spark, base_dir, fare.BOOSTING, fare.boosting_pipeline())
 
 
@@ -86,6 +88,7 @@ def fixed_predictors() -> dict:
 
 
 def fixed_predictions(rows: DataFrame) -> DataFrame:
+    """(model, y, p) rows of the stand-in predictors over `rows`."""
     out = None
     for name, p in fixed_predictors().items():
         part = rows.select(F.lit(name).alias("model"), F.col(S.LABEL).alias("y"), p.cast("double").alias("p"))
@@ -99,10 +102,12 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rank_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stand-in leaderboard ordered by R squared, best first."""
     return fare.rank_models(regression_metrics(spark, base_dir))
 
 
 def best_per_metric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best stand-in model for each metric."""
     return fare.best_per_metric(regression_metrics(spark, base_dir))
 
 

@@ -16,36 +16,44 @@ from meterline.sources.readers import read_table
 
 
 def histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """60 equal-width bins of fare, distance, duration and speed over the feature table."""
     return profiling.histogram(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS)
 
 
 def density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian kernel density of fare, distance, duration and speed, scaled to histogram counts."""
     return profiling.density_curve(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS)
 
 
 def medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact medians of fare, distance, duration and speed."""
     return profiling.medians(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS)
 
 
 def approx_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch medians of fare, distance, duration and speed, for tables too large to sort."""
     return profiling.approx_medians(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS)
 
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows per vendor, payment and rate-code label (null as Unknown)."""
     return profiling.category_counts(
         trips.trip_features(spark, base_dir), ["vendor_name", "payment_name", "rate_code_name"]
     )
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric feature columns (lower triangle)."""
     return profiling.correlation_matrix(trips.trip_features(spark, base_dir), S.CORRELATION_COLUMNS)
 
 
 def box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot numbers of fare, distance, duration and speed."""
     return profiling.box_summary(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS)
 
 
 def quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch quartiles of the six trimming columns over the feature table."""
     return profiling.quartiles(trips.trip_features(spark, base_dir), S.TRIM_COLUMNS)
 
 
@@ -87,20 +95,24 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows surviving each validation stage, and their share."""
     use_wall_clock(spark)
     return reports.quality_funnel(read_table(spark, base_dir, "trip_raw"))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bronze file: silver rows picked up before or after its folder month."""
     use_wall_clock(spark)
     return reports.late_arrivals(read_table(spark, base_dir, "trip_raw"))
 
 
 def duplicate_trip_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip ids shared by several fact rows, with how many distinct rows share each."""
     return reports.duplicate_trip_ids(trips.fact_trips(spark, base_dir))
 
 
 def load_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bronze file: deliveries, raw, silver and fact rows, and the months its facts land in."""
     use_wall_clock(spark)
     return reports.load_lineage(read_table(spark, base_dir, "trip_raw"))
 

@@ -32,18 +32,22 @@ def fact_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar rows for the distinct pickup dates of silver."""
     return star.dim_date(silver_trips(spark, base_dir))
 
 
 def dim_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor codes observed in silver, with their labels."""
     return star.dim_vendor(silver_trips(spark, base_dir))
 
 
 def dim_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment codes observed in silver, with their labels."""
     return star.dim_payment(silver_trips(spark, base_dir))
 
 
 def dim_rate_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate codes observed in silver, with their labels."""
     return star.dim_rate_code(silver_trips(spark, base_dir))
 
 
@@ -53,26 +57,32 @@ def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analysis_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16 analysis columns of the star-joined trips, flags as 0/1."""
     return features.analysis_columns(star_join(spark, base_dir))
 
 
 def filter_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysis rows carrying one to six passengers."""
     return features.filter_passengers(analysis_columns(spark, base_dir))
 
 
 def filter_plausible(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysis rows with plausible duration, distance and fare (strict bounds)."""
     return features.filter_plausible(analysis_columns(spark, base_dir))
 
 
 def filter_bbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysis rows with both ends inside the city box (bounds included)."""
     return features.filter_bbox(analysis_columns(spark, base_dir))
 
 
 def engineered_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysis rows with grid and great-circle distance, speed and cyclic hour added."""
     return features.engineered_features(analysis_columns(spark, base_dir))
 
 
 def filter_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engineered rows whose estimated speed is below 1.33 miles per minute."""
     return features.filter_speed(engineered_features(spark, base_dir))
 
 
@@ -84,14 +94,17 @@ def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten model inputs and the fare of the feature table."""
     return features.model_columns(trip_features(spark, base_dir))
 
 
 def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A repeatable 5% sample of the model rows (seed 42)."""
     return features.sample_rows(model_columns(spark, base_dir))
 
 
 def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model rows marked 'train' or 'test' (20%, seed 42), repeatably."""
     return features.split_train_test(model_columns(spark, base_dir))
 
 
@@ -102,6 +115,7 @@ def gold_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_by_month_payment_rush(facts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Trips, revenue and mean tip percentage per year, month, payment label and rush-hour flag."""
     from meterline.operators.joins import small_side
 
     joined = facts.join(small_side(payments), "payment_type", "left")

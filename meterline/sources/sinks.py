@@ -63,6 +63,7 @@ def overwrite_table(df: DataFrame, path: str, max_records_per_file: int = DEFAUL
 
 
 def append_table(df: DataFrame, path: str) -> None:
+    """Append rows to an unpartitioned table."""
     df.write.mode("append").parquet(path)
 
 

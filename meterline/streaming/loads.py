@@ -167,4 +167,5 @@ def read_gold_facts(spark: SparkSession, gold_root: str) -> DataFrame:
 
 
 def read_silver_loads(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Per-load silver without its load id."""
     return spark.read.schema(SILVER_LOAD_SCHEMA).parquet(silver_root).drop(LOAD_ID)

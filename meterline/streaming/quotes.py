@@ -34,6 +34,7 @@ REQUEST_SCHEMA = T.StructType(
 
 
 def read_request_stream(spark: SparkSession, requests_root: str, max_files: int = 1000) -> DataFrame:
+    """New request files as a stream with the declared request schema."""
     return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(requests_root)
 
 
