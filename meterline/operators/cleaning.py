@@ -104,16 +104,19 @@ def latest_deliveries(df: DataFrame) -> DataFrame:
 def clean_per_file(df: DataFrame, replace_redeliveries: bool = True) -> DataFrame:
     """Clean each bronze file on its own: repeats are removed within a file only.
 
-    Output: source_file, then the 19 silver columns. With `replace_redeliveries`,
-    only the latest delivery of each file counts.
+    Output: source_file, the 19 silver columns, then any extra columns of newer
+    exports (which take part in both checks, as in a batch). With
+    `replace_redeliveries`, only the latest delivery of each file counts.
     """
     if replace_redeliveries:
         df = latest_deliveries(df)
-    trips = trip_columns(df)
-    rows = df.select(S.SOURCE_FILE, *trips)
-    rows = drop_incomplete(rows, trips)
-    rows = dedup_rows(rows, [S.SOURCE_FILE, *trips])
-    return standardize_trips(rows, keep_before=[S.SOURCE_FILE])
+    content = [c for c in df.columns if c not in (S.SOURCE_FILE, S.LANDED_AT)]
+    trips = set(trip_columns(df))
+    extras = [c for c in content if c not in trips]
+    rows = df.select(S.SOURCE_FILE, *content)
+    rows = drop_incomplete(rows, content)
+    rows = dedup_rows(rows, [S.SOURCE_FILE, *content])
+    return standardize_trips(rows, keep_before=[S.SOURCE_FILE], keep_after=extras)
 
 
 def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:

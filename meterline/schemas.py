@@ -76,6 +76,33 @@ BRONZE_CSV_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in BRONZE_TRIP_COLUMNS]
 )
 
+# Newer columnar exports: native types, a different spelling of the rate code
+# column, and a congestion surcharge; times are wall clock without a zone.
+TYPED_BRONZE_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.LongType(), True),
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType(), True),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType(), True),
+        T.StructField("passenger_count", T.DoubleType(), True),
+        T.StructField("trip_distance", T.DoubleType(), True),
+        T.StructField("RatecodeID", T.DoubleType(), True),
+        T.StructField("store_and_fwd_flag", T.StringType(), True),
+        T.StructField("pickup_longitude", T.DoubleType(), True),
+        T.StructField("pickup_latitude", T.DoubleType(), True),
+        T.StructField("dropoff_longitude", T.DoubleType(), True),
+        T.StructField("dropoff_latitude", T.DoubleType(), True),
+        T.StructField("payment_type", T.LongType(), True),
+        T.StructField("fare_amount", T.DoubleType(), True),
+        T.StructField("extra", T.DoubleType(), True),
+        T.StructField("mta_tax", T.DoubleType(), True),
+        T.StructField("tip_amount", T.DoubleType(), True),
+        T.StructField("tolls_amount", T.DoubleType(), True),
+        T.StructField("improvement_surcharge", T.DoubleType(), True),
+        T.StructField("total_amount", T.DoubleType(), True),
+        T.StructField("congestion_surcharge", T.DoubleType(), True),
+    ]
+)
+
 # Trip fact columns (27), in table order; year and month are the partition columns.
 FACT_COLUMNS = [
     "trip_id",

@@ -67,15 +67,23 @@ def write_silver_loads(batch: DataFrame, silver_root: str) -> None:
 
 
 def stream_to_silver(
-    spark: SparkSession, landing_root: str, silver_root: str, checkpoint: str, fmt: str = "csv"
+    spark: SparkSession,
+    landing_root: str,
+    silver_root: str,
+    checkpoint: str,
+    fmt: str = "csv",
+    trip_schema: T.StructType | None = None,
 ) -> StreamingQuery:
     """Start cleaning bronze files into silver as they land; runs until caught up.
 
-    Repeats are removed within a file only, and a redelivered file replaces its
-    own silver load, so batch boundaries and restarts do not change the result.
+    Text landings are read with every trip column a string; for typed landings
+    pass their `trip_schema` (such as TYPED_BRONZE_SCHEMA), whose extra columns
+    take part in the checks and pass through. Repeats are removed within a file
+    only, and a redelivered file replaces its own silver load, so batch
+    boundaries and restarts do not change the result.
     """
     use_wall_clock(spark)
-    stream = read_landing_stream(spark, landing_root, fmt)
+    stream = read_landing_stream(spark, landing_root, fmt, trip_schema)
     return (
         stream.writeStream.foreachBatch(lambda df, _: write_silver_loads(df, silver_root))
         .option("checkpointLocation", checkpoint)
@@ -167,5 +175,5 @@ def read_gold_facts(spark: SparkSession, gold_root: str) -> DataFrame:
 
 
 def read_silver_loads(spark: SparkSession, silver_root: str) -> DataFrame:
-    """Per-load silver without its load id."""
-    return spark.read.schema(SILVER_LOAD_SCHEMA).parquet(silver_root).drop(LOAD_ID)
+    """Per-load silver without its load id (extra export columns included when present)."""
+    return spark.read.parquet(silver_root).drop(LOAD_ID)

@@ -76,3 +76,26 @@ def test_streams_replace_redelivered_files_and_survive_restarts(spark):
     assert facts.where(F.col("month") == 3).count() == 0  # the lost month left nothing behind
     vendors = spark.read.parquet(f"{gold}/dim_vendor").collect()
     assert [r["vendor_id"] for r in vendors] == [1]
+
+
+def test_typed_landings_stream_with_their_extra_columns(spark):
+    from meterline import schemas
+
+    typed = [
+        (1, datetime(2016, 2, 1, 8, 0), datetime(2016, 2, 1, 8, 15), 1.0, 3.0, 1.0, "N", -73.98, 40.75, -73.95, 40.77,
+         1, 12.0, 0.5, 0.5, 2.0, 0.0, 0.3, 15.3, 2.5),
+    ]
+    rows = (
+        [t + (datetime(2016, 3, 1), "bronze/year=2016/month=02/t.parquet") for t in typed * 2]
+        + [typed[0][:-1] + (None, datetime(2016, 3, 1), "bronze/year=2016/month=02/t.parquet")]  # no surcharge
+        + [typed[0][:4] + (float("nan"),) + typed[0][5:] + (datetime(2016, 3, 1), "bronze/year=2016/month=02/t.parquet")]
+    )
+    schema = schemas.TYPED_BRONZE_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
+    landed = spark.createDataFrame(rows, f"{schema}, {S.LANDED_AT} timestamp, {S.SOURCE_FILE} string")
+    root, silver, cp = scratch_path(spark, "t-land"), scratch_path(spark, "t-silver"), scratch_path(spark, "t-cp")
+    landed.write.partitionBy(S.LANDED_AT, S.SOURCE_FILE).parquet(root)
+    run(loads.stream_to_silver(spark, root, silver, cp, fmt="parquet", trip_schema=schemas.TYPED_BRONZE_SCHEMA))
+    out = loads.read_silver_loads(spark, silver)
+    assert out.columns == [S.SOURCE_FILE] + S.SILVER_COLUMNS + ["congestion_surcharge"]
+    assert frozen(out) == frozen(cleaning.clean_per_file(landed))
+    assert out.count() == 1
