@@ -50,3 +50,24 @@ def test_only_the_bounded_hot_key_side_is_broadcast(spark):
     assert hinted
     for body in hinted:
         assert "Filter (count#" in body  # limited to keys holding a share of the requests
+
+
+def test_star_join_broadcasts_every_dimension(spark):
+    df = trips.star_join(spark, data_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_text(df)
+    assert text.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in text
+
+
+def test_month_filters_prune_fact_partitions(spark):
+    from meterline.operators import star
+    from meterline.session import scratch_path
+    from meterline.sources import sinks
+
+    path = scratch_path(spark, "facts-plan")
+    sinks.append_facts(star.fact_trips(trips.silver_trips(spark, data_dir("sf0.001"))), path)
+    df = spark.read.parquet(path).where("year = 2016 AND month = 2").select("trip_id")
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(year" in text and "(month#" in text
+    assert "ReadSchema: struct<trip_id:string>" in text
