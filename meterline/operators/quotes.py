@@ -143,7 +143,11 @@ def points_in_areas(points: DataFrame, lat: str, lon: str, areas: DataFrame, cel
     A point outside an area's longitude span can never be inside it, so the
     cells prune without changing any answer. Null coordinates match nothing.
     """
-    buckets = area_lon_buckets(areas.where(F.size("ring") >= 3), cell)
+    from meterline.operators.joins import small_side
+
+    # Broadcast after a row count: a longitude cell holding many points (a busy
+    # pickup stand) then never meets a shuffle.
+    buckets = small_side(area_lon_buckets(areas.where(F.size("ring") >= 3), cell))
     la, lo = F.col(lat), F.col(lon)
     keyed = points.where(la.isNotNull() & lo.isNotNull() & ~F.isnan(lo)).withColumn(
         "lon_cell", F.floor(lo / cell).cast("bigint")
