@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 
 # Settings every meterline job relies on. Times are wall clock without a zone,
 # so the session zone is UTC: then no daylight-saving shift touches durations.
+# Adaptive execution sizes shuffle partitions from measured data (start from a
+# generous spark.sql.shuffle.partitions and let it coalesce), splits skewed
+# join partitions, and turns joins with a measured-small side into broadcasts.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
