@@ -99,3 +99,34 @@ def test_typed_landings_stream_with_their_extra_columns(spark):
     assert out.columns == [S.SOURCE_FILE] + S.SILVER_COLUMNS + ["congestion_surcharge"]
     assert frozen(out) == frozen(cleaning.clean_per_file(landed))
     assert out.count() == 1
+
+
+def test_quote_stream_with_bounded_dedup_state(spark):
+    from meterline.models import fare
+    from meterline.streaming import quotes as quote_stream
+
+    from test_profiles_models import model_rows
+
+    model = fare.linear_pipeline(model_rows(spark, n=60)).fit(model_rows(spark, n=60))
+    model_root = scratch_path(spark, "q-models")
+    model.write().save(f"{model_root}/gradient_boosting")
+    routes_path = scratch_path(spark, "q-routes")
+    spark.createDataFrame(
+        [(40700000, -74000000, 40750000, -73980000, 3000.0, 600.0, [[-74.0, 40.7], [-73.98, 40.75]])],
+        "pickup_lat_e6 long, pickup_lon_e6 long, dropoff_lat_e6 long, dropoff_lon_e6 long, "
+        "distance_meters double, duration_seconds double, geometry array<array<double>>",
+    ).write.parquet(routes_path)
+    t = datetime(2016, 2, 7, 9, 0)
+    first = [(1, t, t, 40.7, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK"),
+             (2, t, t, None, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK")]
+    later = [(1, t, t, 40.7, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK"),  # the same request delivered again
+             (3, t, datetime(2016, 2, 7, 9, 30), 40.7, -74.0, 40.75, -73.98, "", "JFK")]
+    incoming, out, cp = scratch_path(spark, "q-in"), scratch_path(spark, "q-out"), scratch_path(spark, "q-cp")
+    for rows in (first, later):
+        spark.createDataFrame(rows, quote_stream.REQUEST_SCHEMA).write.mode("append").parquet(incoming)
+        run(quote_stream.stream_quotes(spark, incoming, routes_path, model_root, out, cp, dedup_within="1 hour"))
+    got = {r["request_id"]: r for r in spark.read.parquet(out).collect()}
+    assert sorted(got) == [1, 2, 3] and spark.read.parquet(out).count() == 3
+    assert got[1]["errors"] == [] and got[1]["predicted_fare"] is not None and got[1]["currency"] == "USD"
+    assert got[2]["errors"] == ["pickup_latitude_missing"] and got[2]["predicted_fare"] is None
+    assert got[3]["errors"] == ["vendor_name_empty"]
