@@ -120,15 +120,6 @@ def fold_loads_into_gold(spark: SparkSession, batch: DataFrame, silver_root: str
     sinks.write_partitions_replacing(rest, fact_root, [LOAD_ID, "year", "month"])
 
 
-FACT_PARTITION_SCHEMA = T.StructType(
-    [
-        T.StructField(LOAD_ID, T.StringType(), True),
-        T.StructField("year", T.IntegerType(), True),
-        T.StructField("month", T.IntegerType(), True),
-    ]
-)
-
-
 def _loads_losing_months(spark: SparkSession, fact_root: str, facts: DataFrame, touched: list[str]) -> list[str]:
     """Touched loads with a stored (year, month) that their new facts no longer have.
 
