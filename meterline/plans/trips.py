@@ -128,9 +128,8 @@ def report_by_month_payment_rush(facts: DataFrame, payments: DataFrame) -> DataF
 
 def union_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver from text exports and from typed exports, as one bag matched by name."""
-    use_wall_clock(spark)
-    text = cleaning.clean_trips(read_table(spark, base_dir, "trip_raw"))
-    typed = cleaning.clean_trips(read_table(spark, base_dir, "trip_typed"))
+    text = silver_trips(spark, base_dir)
+    typed = typed_silver(spark, base_dir)
     return star.union_batches(text, typed.select(*S.SILVER_COLUMNS))
 
 

@@ -136,17 +136,6 @@ FACT_COLUMNS = [
 
 FACT_PARTITIONS = ["year", "month"]
 
-DIM_DATE_COLUMNS = [
-    "full_date",
-    "date_key",
-    "year",
-    "month",
-    "day",
-    "weekday",
-    "quarter",
-    "is_weekend",
-]
-
 DIM_DATE_SCHEMA = T.StructType(
     [
         T.StructField("full_date", T.DateType(), True),

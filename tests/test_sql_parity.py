@@ -46,3 +46,9 @@ CASES = [
 def test_query_matches_its_sql(spark, scale, query, sql):
     base = data_dir(scale)
     assert_same_bag(query(spark, base), duck(base), sql)
+
+
+def test_feature_table_layout(spark):
+    from meterline import schemas
+
+    assert trips.trip_features(spark, data_dir("sf0.001")).columns == schemas.FEATURE_COLUMNS
