@@ -1,0 +1 @@
+"""Fare models with Spark MLlib."""

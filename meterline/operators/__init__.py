@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, star schema, features, quantiles, profiles, quotes, reports."""

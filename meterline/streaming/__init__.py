@@ -1,0 +1 @@
+"""Structured Streaming jobs: bronze to silver loads, gold folding, and fare quotes."""
