@@ -38,6 +38,7 @@ CASES = [
     (demand.hourly_demand, demand.HOURLY_DEMAND_SQL),
     (demand.area_fare_summary, demand.AREA_FARE_SUMMARY_SQL),
     (demand.request_latency, demand.REQUEST_LATENCY_SQL),
+    (demand.area_flows, demand.AREA_FLOWS_SQL),
 ]
 
 
