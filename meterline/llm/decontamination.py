@@ -42,15 +42,26 @@ class Template:
         return window_hashes(self.shape, size)
 
 
+def _lower(text: bytes) -> bytes:
+    """In lower case, with every byte at its place."""
+    lower = text.decode().lower().encode()
+    return lower if len(lower) == len(text) else text.lower()
+
+
 def templates(texts: list[bytes]) -> Template:
-    """Numbers start with a digit; names are capitalised words that start no sentence; units are listed."""
+    """Numbers start with a digit; names are capitalised words (not all capitals) that start no sentence; units are listed."""
     raw = b"\n".join(texts) + b"\n"
-    words = hash_words([t.lower() for t in texts], PUNCTUATION)
+    words = hash_words([_lower(t) for t in texts], PUNCTUATION)
     shape = words.hashes.copy()
     if len(shape):
         data = np.frombuffer(raw, np.uint8)
-        first, second = data[words.starts], data[np.minimum(words.starts + 1, len(data) - 1)]
-        upper = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+        byte = lambda place: data[np.minimum(words.starts + place, len(data) - 1)]
+        first, second, third = byte(0), byte(1), byte(2)
+        # Latin letters with accents take two bytes: 0xC3, then 0x80-0x9E in upper and 0xA0-0xBF in lower case.
+        small = lambda x, y: ((x >= 97) & (x <= 122)) | ((x == 0xC3) & (y >= 0xA0))
+        upper = ((first >= 65) & (first <= 90) & small(second, third)) | (
+            (first == 0xC3) & (second >= 0x80) & (second <= 0x9E) & small(third, byte(3))
+        )
         stops = np.zeros(256, bool)
         stops[list(b".!?:\"")] = True
         opens = np.ones(len(shape), bool)
