@@ -5,24 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def shared_folder(spark) -> None:
-    """Use the cluster's checkpoint folder; only where none is set (a local session), make one."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not spark.sparkContext.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            import tempfile
-
-            folder = tempfile.mkdtemp(prefix="checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
-
-
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder, so that lost executors recompute nothing before it."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+from meterline.llm.shared import stored
 
 
 def _signature(edges: DataFrame) -> tuple:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import decontamination, html_text, jaccard_join, language, licences, line_quality, packing, pii, quality_rules, spans
-from meterline.llm.graph import stored
+from meterline.llm.shared import stored
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:

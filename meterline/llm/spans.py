@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.graph import stored
 from meterline.llm.hashing import U64, blocks, hash_words, inside, window_hashes
+from meterline.llm.shared import likely_rows, stored
 
 WINDOW_WORDS = 50
 EDGE_WORDS = 25
@@ -93,8 +93,8 @@ def _repeats(docs: DataFrame, outlines: DataFrame, window: int, edge: int) -> tu
 
     every = docs.mapInArrow(marks, "mark long, doc_id long, place long")
     shared = every.groupBy("mark").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("mark")
-    places = every.join(shared, "mark", "left_semi").join(copies, "doc_id", "left_anti")
-    places = places.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    places = every.join(stored(shared), "mark", "left_semi").join(copies, "doc_id", "left_anti")
+    places = stored(places.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches):
@@ -112,10 +112,10 @@ def _repeats(docs: DataFrame, outlines: DataFrame, window: int, edge: int) -> tu
                 ["hash", "doc_id", "place"],
             )
 
-    suspects = stored(docs.join(places, "doc_id"))
-    held = stored(suspects.mapInArrow(windows, "hash long, doc_id long, place long"))
+    suspects = likely_rows(docs, places).join(places, "doc_id")
+    held = suspects.mapInArrow(windows, "hash long, doc_id long, place long")
     sources = held.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
-    covered = held.join(sources.select("hash", "source"), "hash").where("source < doc_id")
+    covered = held.join(stored(sources.select("hash", "source")), "hash").where("source < doc_id")
 
     def merge(places: list[int]) -> list[list[int]]:
         at = np.sort(np.asarray(places, np.int64))
