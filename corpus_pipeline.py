@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import decontamination, jaccard_join, language, packing, pii
-from meterline.llm.graph import shared_folder, stored
 from meterline.llm.queries import tokenizer_path
+from meterline.llm.shared import shared_folder, stored
 
 LEAST_LANGUAGE_SCORE = 0.3
 
