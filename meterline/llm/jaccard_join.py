@@ -9,7 +9,7 @@ Relations between sets keep long lists cheap. Each list is first compared with
 one member only, so a group of near copies costs one comparison a member, and
 sets that link to it are one group from then on: what one of them reaches, all
 do, and no pair inside a group is looked at again. This repeats with other
-members for as long as it halves the pairs left. Then the lists that still
+members for as long as it saves a good part of the pairs left. Then the lists that still
 hold several groups are joined with themselves, skipping every pair whose
 positions in the list, or number of shared prefix shingles, leave too little
 room for the required overlap. All comparisons that remain use whole sets.
@@ -24,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.graph import connected_components, stored
+from meterline.llm.graph import connected_components
 from meterline.llm.hashing import U64, blocks, hash_words, mix, window_hashes
+from meterline.llm.shared import likely_rows, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 5_000
 FREQUENT_SHARE = 0.001
+PIVOTS = 4
 _TOP = U64(1 << 63)
 
 
@@ -82,8 +84,9 @@ class _Sets:
             if len(self.frequent) and len(found):
                 at = np.minimum(np.searchsorted(self.frequent, found), len(self.frequent) - 1)
                 hit = self.frequent[at] == found
-                ordered[hit] = _TOP | self.rank[at[hit]]
-            ordered.sort()
+                if hit.any():
+                    ordered[hit] = _TOP | self.rank[at[hit]]
+                    ordered.sort()
             yield int(mix(mix(ordered).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0]), ordered
 
     def keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,22 +121,34 @@ class _Sets:
             )
 
 
-def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, sets: _Sets) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(firsts, "node").select("doc_id"))
+    texts = likely_rows(docs, wanted).join(wanted, "doc_id", "left_semi")
+    whole = texts.mapInArrow(sets.whole, "node long, shingles array<long>")
     both = pairs.join(whole.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         whole.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
     )
     shared = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return stored(shared.where(f"100 * shared >= {percent} * (total - shared)").select("a", "b"))
+    return stored(shared.where(f"100 * shared >= {sets.percent} * (total - shared)").select("a", "b"))
 
 
-def _stars(lists: DataFrame, salt: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of each list's member with the smallest salted number and the members of its other groups."""
-    pivots = lists.groupBy("token").agg(F.min(F.col("node").bitwiseXOR(F.lit(salt))).alias("a"))
-    pairs = lists.join(pivots, "token").select(F.col("a").bitwiseXOR(F.lit(salt)).alias("a"), F.col("node").alias("b"), "n", "component")
+def _possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of n and m shingles with enough common ones in their prefixes for the required overlap."""
+    left, right = lists.select("token", F.col("node").alias("a")), lists.select("token", F.col("node").alias("b"))
+    common = stored(pairs).join(left, "a").join(right, ["token", "b"]).groupBy("a", "b", "n", "m").agg(F.count("*").alias("common"))
+    rest = f"greatest((n * {percent} + 99) div 100, (m * {percent} + 99) div 100) - 1"
+    return stored(common.where(f"{percent} * (n + m) <= (100 + {percent}) * (common + {rest})").select("a", "b"))
+
+
+def _stars(lists: DataFrame, salts: list[int], percent: int) -> DataFrame:
+    """Similar-looking pairs (a, b): a is the member of a list with the smallest salted number, b one of another group."""
+    smallest = [F.min(F.col("node").bitwiseXOR(F.lit(salt))).bitwiseXOR(F.lit(salt)) for salt in salts]
+    pivots = lists.groupBy("token").agg(F.array_distinct(F.array(*smallest)).alias("pivots"))
+    pairs = lists.join(pivots, "token").select(F.explode("pivots").alias("a"), F.col("node").alias("b"), "n", "component")
     owners = lists.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("other")).distinct()
     pairs = pairs.where("a != b").distinct().join(owners, "a").where("component != other")
-    return stored(pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b"))
+    return _possible(pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b", "n", "m"), lists, percent)
 
 
 def _open(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -152,17 +167,20 @@ def _pairs_left(lists: DataFrame) -> tuple[int, int]:
 
 
 def _across(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) from different groups that share a list and have room for the required overlap."""
-    common = "least(l.place, r.place) + least(l.n - l.place, r.n - r.place)"
-    pairs = (
-        lists.alias("l")
-        .join(lists.alias("r"), F.expr("l.token = r.token and l.node < r.node and l.component != r.component"))
-        .where(f"{percent} * (l.n + r.n) <= (100 + {percent}) * ({common})")
-        .groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("n"), F.col("r.n").alias("m"))
-        .agg(F.count("*").alias("common"))
+    """All pairs (a, b) from different groups that can reach the required overlap.
+
+    The first common shingle of such a pair leaves enough shingles after it in both
+    sets, so entries too far back in their sets for each other are skipped.
+    """
+    pairs = lists.alias("l").join(
+        lists.alias("r"),
+        F.expr(
+            "l.token = r.token and l.node < r.node and l.component != r.component and "
+            f"{percent} * (l.n + r.n) <= (100 + {percent}) * least(l.n - l.place, r.n - r.place)"
+        ),
     )
-    rest = f"greatest((n * {percent} + 99) div 100, (m * {percent} + 99) div 100) - 1"
-    return stored(pairs.where(f"{percent} * (n + m) <= (100 + {percent}) * (common + {rest})").select("a", "b"))
+    pairs = pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("n"), F.col("r.n").alias("m"))
+    return _possible(pairs.distinct(), lists, percent)
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -181,21 +199,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
     entries = docs.mapInArrow(sets.prefixes, "token long, node long, n int, place int")
     shared = entries.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
-    lists = stored(entries.join(shared.select("token"), "token", "left_semi").distinct())
-    wanted = firsts.join(lists.select("node").distinct(), "node", "left_semi").select("doc_id")
-    whole = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets.whole, "node long, shingles array<long>"))
+    lists = stored(entries.join(stored(shared.select("token")), "token", "left_semi").distinct())
 
-    links = _similar(_stars(lists.withColumn("component", F.col("node")), 0, percent), whole, percent)
-    salt, before = 0, float("inf")
+    similar = lambda pairs: _similar(pairs, docs, firsts, sets)
+    links = similar(_stars(lists.withColumn("component", F.col("node")), [0], percent))
+    random, before = np.random.default_rng(5), float("inf")
     while True:
         left = _open(lists, links)
         entries_left, pairs_left = _pairs_left(left)
-        if pairs_left <= 4 * entries_left or 2 * pairs_left > before:
+        if pairs_left <= 2 * entries_left or 4 * pairs_left > 3 * before:
             break
         before = pairs_left
-        salt = salt * 6364136223846793005 % (1 << 62) + 1442695040888963407
-        links = links.union(_similar(_stars(left, salt, percent), whole, percent))
-    links = links.union(_similar(_across(left, percent), whole, percent))
+        links = links.union(similar(_stars(left, random.integers(1, 1 << 62, PIVOTS).tolist(), percent)))
+    links = links.union(similar(_across(left, percent)))
 
     groups = connected_components(links)
     grouped = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
