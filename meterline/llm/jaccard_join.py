@@ -33,6 +33,7 @@ SIMILARITY_PERCENT = 75
 SAMPLE_DOCUMENTS = 5_000
 FREQUENT_SHARE = 0.001
 PIVOTS = 4
+PAIRS_PER_ENTRY = 60
 _TOP = U64(1 << 63)
 
 
@@ -207,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     while True:
         left = _open(lists, links)
         entries_left, pairs_left = _pairs_left(left)
-        if pairs_left <= 2 * entries_left or 4 * pairs_left > 3 * before:
+        if pairs_left <= PAIRS_PER_ENTRY * entries_left or 2 * pairs_left > before:
             break
         before = pairs_left
         links = links.union(similar(_stars(left, random.integers(1, 1 << 62, PIVOTS).tolist(), percent)))
