@@ -73,7 +73,7 @@ def licences(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     found = docs.select("doc_id", F.when(hinted, by_line).otherwise(none).alias("lines"), F.when(hinted, flowing).otherwise(none).alias("flow"))
     found = found.select("doc_id", F.when(F.size("flow") > F.size("lines"), F.col("flow")).otherwise(F.col("lines")).alias("sentences"))
-    order = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
+    order = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     hits = F.array_compact(
         F.array(*(F.when(order.like("%" + "%".join(f" {i} " for i in ids) + "%"), F.struct(F.lit(n).alias("name"), F.lit(u).alias("use"))) for n, u, ids in RULES))
     )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 BATCH_PIECES = 20_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 _encoders: dict[str, _Encoder] = {}
