@@ -25,12 +25,16 @@ def _c(c: ColumnLike) -> Column:
 
 
 def _trimmed(c: ColumnLike) -> Column:
-    return F.trim(_c(c).cast("string"))
+    return F.btrim(_c(c).cast("string"), F.lit(" \t\n\r\f\v"))
 
 
 def to_double_lenient(c: ColumnLike) -> Column:
-    """Text to double; surrounding white space is ignored and non-numbers give null."""
-    return _trimmed(c).try_cast("double")
+    """Text to double; surrounding white space is ignored and non-numbers give null.
+
+    A cast alone would read '12d' and '1f' as numbers with a type letter.
+    """
+    t = _trimmed(c)
+    return F.when(~t.rlike("[0-9.][dDfF]$"), t.try_cast("double"))
 
 
 def to_int_lenient(c: ColumnLike) -> Column:
@@ -194,8 +198,8 @@ def route_miles(metres: ColumnLike) -> Column:
 
 
 def micro_degrees(c: ColumnLike) -> Column:
-    """Degrees to integer micro-degrees, rounded half away from zero."""
-    return F.round(_c(c) * F.lit(1_000_000.0), 0).cast("bigint")
+    """Degrees to integer micro-degrees, rounded half away from zero; null for NaN, infinite and huge values."""
+    return F.round(_c(c) * F.lit(1_000_000.0), 0).try_cast("bigint")
 
 
 def bool_to_int(c: ColumnLike) -> Column:

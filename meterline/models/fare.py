@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
@@ -259,20 +259,15 @@ def save_models(models: dict[str, PipelineModel], model_root: str) -> dict[str,
 def load_saved_model(model_root: str) -> tuple[str, PipelineModel]:
     """The boosting model, or the forest model when the boosting folder is missing.
 
-    Fails when neither exists; any other load error propagates.
+    Fails when neither exists. A folder that exists but cannot be loaded fails
+    too, so a damaged model is never replaced by another one unnoticed.
     """
-    from pyspark.errors import AnalysisException
-    from py4j.protocol import Py4JJavaError
-
+    spark = SparkSession.getActiveSession()
     for folder, name in SAVED_MODEL_ORDER:
         path = f"{model_root.rstrip('/')}/{folder}"
-        try:
+        folder_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if folder_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder_path):
             return name, PipelineModel.load(path)
-        except (Py4JJavaError, AnalysisException) as exc:
-            text = str(exc)
-            if "InvalidInputException" in text or "does not exist" in text or "FileNotFoundException" in text or "PATH_NOT_FOUND" in text:
-                continue
-            raise
     raise FileNotFoundError(f"No saved fare model under {model_root}")
 
 

@@ -218,7 +218,10 @@ def extract_routes(replies: DataFrame) -> DataFrame:
     numeric distance. Latest: greatest fetched_at, then reply_id. Missing
     geometry gives an empty point list.
     """
-    first = F.try_element_at(F.from_json("body", REPLY_SCHEMA)["routes"], F.lit(1))
+    # As the only element of an array, so that text after the reply makes it invalid.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(REPLY_SCHEMA), strict)
+    first = F.when(F.size(parsed) == 1, F.try_element_at(F.get(parsed, F.lit(0))["routes"], F.lit(1)))
     parsed = replies.select(
         *S.ROUTE_KEY,
         "reply_id",

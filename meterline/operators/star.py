@@ -105,7 +105,6 @@ def star_join(
     dim_vendor_df: DataFrame,
     dim_payment_df: DataFrame,
     dim_rate_code_df: DataFrame,
-    dims_are_small: bool | None = None,
 ) -> DataFrame:
     """Left-join facts to the four dimensions; every fact is kept exactly once.
 
@@ -113,24 +112,17 @@ def star_join(
     null). Dimensions hold one row per key; each is broadcast after its row
     count is checked against the broadcast bound, so facts are never shuffled
     for the join and a code shared by a large share of the facts costs nothing
-    extra. A dimension beyond the bound falls back to a shuffled join. Pass
-    `dims_are_small` when the bound is already known for all four.
+    extra. A dimension beyond the bound falls back to a shuffled join.
     """
-
-    def side(df: DataFrame) -> DataFrame:
-        if dims_are_small is None:
-            return small_side(df)
-        return F.broadcast(df) if dims_are_small else df
-
     date_cols = ["date_key", "full_date", "year", "month", "day", "weekday", "quarter", "is_weekend"]
     out = facts.drop(*S.FACT_PARTITIONS)
-    out = out.join(side(dim_date_df.select(*date_cols)), "date_key", "left")
+    out = out.join(small_side(dim_date_df.select(*date_cols)), "date_key", "left")
     for dim, df in (
         (S.VENDOR_DIM, dim_vendor_df),
         (S.PAYMENT_DIM, dim_payment_df),
         (S.RATE_CODE_DIM, dim_rate_code_df),
     ):
-        out = out.join(side(df.select(dim.key, dim.label)), dim.key, "left")
+        out = out.join(small_side(df.select(dim.key, dim.label)), dim.key, "left")
     fact_cols = [c for c in S.FACT_COLUMNS if c not in S.FACT_PARTITIONS]
     return out.select(
         *fact_cols,
@@ -142,17 +134,12 @@ def star_join(
 def star_from_silver(silver: DataFrame) -> DataFrame:
     """Facts and dimensions of one silver table, joined.
 
-    All four dimensions come from one distinct over the key columns, so a
-    single row count of it bounds every dimension.
+    All four dimensions come from one distinct over the key columns. Each is
+    broadcast by its own row count, however many combinations of keys occur.
     """
-    from meterline.operators.joins import BROADCAST_MAX_ROWS
-
-    keys = observed_keys(silver)
-    small = keys.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    dims = dimensions_from_keys(keys)
+    dims = dimensions_from_keys(observed_keys(silver))
     return star_join(
-        fact_trips(silver), dims["dim_date"], dims["dim_vendor"], dims["dim_payment"], dims["dim_rate_code"],
-        dims_are_small=small,
+        fact_trips(silver), dims["dim_date"], dims["dim_vendor"], dims["dim_payment"], dims["dim_rate_code"]
     )
 
 

@@ -22,11 +22,11 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, fm
     """Clean bronze files into the silver table, replacing what silver held.
 
     Text files are read with every column as a string; Parquet files with their
-    own schema. File metadata (`source_file`, `landed_at`) takes no part in the
-    checks. Extra columns of newer exports pass through.
+    own schema. What folder names say (year, month, file metadata) takes no part
+    in the checks and is not kept. Extra columns of newer exports pass through.
     """
     use_wall_clock(spark)
-    raw = readers.scan_by_extension(spark, bronze_path, fmt)
+    raw = readers.scan_by_extension(spark, bronze_path, fmt, file_columns_only=True)
     sinks.write_silver(cleaning.clean_trips(raw), silver_path)
 
 

@@ -51,16 +51,18 @@ def format_of(key: Column | str) -> Column:
     )
 
 
-def scan_by_extension(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def scan_by_extension(spark: SparkSession, path: str, fmt: str | None = None, file_columns_only: bool = False) -> DataFrame:
     """Read a bronze file with the reader its suffix selects.
 
-    Folders carry no suffix, so pass `fmt` for them.
+    Folders carry no suffix, so pass `fmt` for them. With `file_columns_only`,
+    folder names such as year=2016 add no columns.
     """
     fmt = fmt or file_format(path)
+    reader = spark.read.option("recursiveFileLookup", file_columns_only)
     if fmt == "csv":
-        return scan_csv(spark, path)
+        return reader.option("header", True).option("inferSchema", False).csv(path)
     if fmt == "parquet":
-        return scan_parquet(spark, path)
+        return reader.parquet(path)
     raise ValueError(f"Unsupported bronze file format: {fmt}")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline import schemas as S
 from meterline.operators import cleaning, star
+from meterline.operators.joins import small_side
 from meterline.plans.jobs import LOAD_ID, load_id
 from meterline.session import use_wall_clock
 from meterline.sources import sinks
@@ -41,6 +42,22 @@ def landing_schema(trip_schema: T.StructType | None = None) -> T.StructType:
     return T.StructType(list(trips.fields) + LANDING_METADATA)
 
 
+def _read_landing(reader, landing_root: str, fmt: str, trip_schema: T.StructType | None) -> DataFrame:
+    """Landed rows with a declared schema, their file's object key and its landing time.
+
+    Where folders do not name the key and time, they are the file's path, from
+    `bronze/` on if it has that part, and its modification time.
+    """
+    schema = landing_schema(trip_schema)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    rows = reader.format(fmt).schema(schema).load(landing_root)
+    path = F.col("_metadata.file_path")
+    key = F.when(path.contains("/bronze/"), F.concat(F.lit("bronze/"), F.substring_index(path, "/bronze/", -1))).otherwise(path)
+    found = {S.SOURCE_FILE: key, S.LANDED_AT: F.col("_metadata.file_modification_time")}
+    return rows.select(*(F.coalesce(c, found[c]).alias(c) if c in found else F.col(c) for c in schema.names))
+
+
 def read_landing_stream(
     spark: SparkSession,
     landing_root: str,
@@ -49,20 +66,22 @@ def read_landing_stream(
     max_files: int = 1000,
 ) -> DataFrame:
     """New bronze files as a stream, with a declared schema and their landing metadata."""
-    reader = (
-        spark.readStream.format(fmt)
-        .schema(landing_schema(trip_schema))
-        .option("maxFilesPerTrigger", max_files)
-    )
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(landing_root)
+    return _read_landing(spark.readStream.option("maxFilesPerTrigger", max_files), landing_root, fmt, trip_schema)
+
 
+def write_silver_loads(batch: DataFrame, landed: DataFrame, silver_root: str) -> None:
+    """Clean each file that a batch touches, whole, and replace that file's silver load.
 
-def write_silver_loads(batch: DataFrame, silver_root: str) -> None:
-    """Clean each file of a batch on its own and replace that file's silver load."""
-    silver = cleaning.clean_per_file(batch)
-    out = silver.withColumn(LOAD_ID, load_id())
+    A delivery may consist of several part files that arrive in different
+    batches, so its rows are read again from everything that has `landed`. A file
+    left without a complete row gets a marker, a row without a source file, which
+    empties its load and tells later jobs so.
+    """
+    touched = batch.select(S.SOURCE_FILE).distinct()
+    silver = cleaning.clean_per_file(landed.join(small_side(touched), S.SOURCE_FILE, "left_semi"))
+    silver = silver.withColumn(LOAD_ID, load_id())
+    empty = touched.join(silver.select(S.SOURCE_FILE).distinct(), S.SOURCE_FILE, "left_anti").select(load_id().alias(LOAD_ID))
+    out = silver.unionByName(empty, allowMissingColumns=True)
     sinks.write_partitions_replacing(out, silver_root, [LOAD_ID])
 
 
@@ -84,8 +103,13 @@ def stream_to_silver(
     """
     use_wall_clock(spark)
     stream = read_landing_stream(spark, landing_root, fmt, trip_schema)
+
+    def write(batch: DataFrame, _: int) -> None:
+        landed = _read_landing(batch.sparkSession.read, landing_root, fmt, trip_schema)
+        write_silver_loads(batch, landed, silver_root)
+
     return (
-        stream.writeStream.foreachBatch(lambda df, _: write_silver_loads(df, silver_root))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -107,7 +131,7 @@ def fold_loads_into_gold(spark: SparkSession, batch: DataFrame, silver_root: str
     loads = (
         spark.read.schema(SILVER_LOAD_SCHEMA)
         .parquet(silver_root)
-        .where(F.col(LOAD_ID).isin(touched))
+        .where(F.col(LOAD_ID).isin(touched) & F.col(S.SOURCE_FILE).isNotNull())
     )
     star.merge_dimensions(spark, loads.select(*S.SILVER_COLUMNS), gold_root)
     facts = star.fact_trips(loads, keep=[LOAD_ID])
@@ -167,4 +191,4 @@ def read_gold_facts(spark: SparkSession, gold_root: str) -> DataFrame:
 
 def read_silver_loads(spark: SparkSession, silver_root: str) -> DataFrame:
     """Per-load silver without its load id (extra export columns included when present)."""
-    return spark.read.parquet(silver_root).drop(LOAD_ID)
+    return spark.read.parquet(silver_root).where(F.col(S.SOURCE_FILE).isNotNull()).drop(LOAD_ID)

@@ -11,7 +11,6 @@ entry per request id (use the RocksDB state store for large volumes).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,33 +45,16 @@ def stream_quotes(
     model_root: str,
     quotes_path: str,
     checkpoint: str,
-    dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Start quoting new request files; runs until caught up.
 
     Quotes and rejections land together in `quotes_path` (Parquet), one row per
     request id over the whole stream, across stops and restarts.
-
-    By default every request id seen stays in the deduplication state. A
-    repeated delivery is identical in every column, received_at included, so
-    when files arrive in received_at order `dedup_within` (such as "2 hours")
-    bounds that state with a watermark on received_at instead; a file landing
-    later than that behind newer ones would then be dropped, so keep the
-    default unless arrival order is guaranteed.
     """
     use_wall_clock(spark)
     _, model = fare.load_saved_model(model_root)
     routes = spark.read.parquet(routes_path)
-    incoming = read_request_stream(spark, requests_root)
-    if dedup_within is None:
-        incoming = incoming.dropDuplicates(["request_id"])
-    else:
-        incoming = (
-            incoming.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", dedup_within)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("_arrival")
-        )
+    incoming = read_request_stream(spark, requests_root).dropDuplicates(["request_id"])
     quoted = quotes.quote_with_model(incoming, routes, model, dedup=False)
     return (
         quoted.writeStream.format("parquet")

@@ -1,18 +1,9 @@
-import math
 import os
-from collections import Counter
-from datetime import datetime
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["trip_raw", "trip_typed", "quote_requests", "route_replies", "service_areas"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
+from table_checks import DATA_ROOT, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -43,48 +34,3 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_ROOT, "odd")
-
-
-def duck(base_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    return v
-
-
-def rows_of_spark(df, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
-
-
-def rows_of_sql(con, sql, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_bag(spark_df, con, sql, digits=6):
-    got = rows_of_spark(spark_df, digits)
-    want = rows_of_sql(con, sql, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}"
-    )

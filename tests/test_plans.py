@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from meterline.plans import profiles, requests, trips
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from meterline import schemas as S
 from meterline.plans import jobs
 from meterline.session import scratch_path

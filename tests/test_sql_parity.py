@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_bag, data_dir, duck
+from table_checks import assert_same_bag, data_dir, duck
 from meterline.plans import demand, models, profiles, requests, trips
 
 CASES = [

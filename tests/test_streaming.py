@@ -78,6 +78,35 @@ def test_streams_replace_redelivered_files_and_survive_restarts(spark):
     assert [r["vendor_id"] for r in vendors] == [1]
 
 
+def test_a_delivery_in_several_parts_keeps_every_row(spark):
+    t1, t2 = datetime(2016, 3, 1), datetime(2016, 3, 2)
+    root, silver, gold = (scratch_path(spark, n) for n in ("p-land", "p-silver", "p-gold"))
+    cp_s, cp_g = scratch_path(spark, "p-cp-s"), scratch_path(spark, "p-cp-g")
+
+    def catch_up():
+        run(loads.stream_to_silver(spark, root, silver, cp_s))
+        run(loads.stream_to_gold(spark, silver, gold, cp_g))
+        return loads.read_silver_loads(spark, silver).count(), loads.read_gold_facts(spark, gold).count()
+
+    land(spark, root, [raw_row(fare_amount=f"{i}.5") + (t1, A) for i in range(1, 6)])
+    assert catch_up() == (5, 5)
+    land(spark, root, [raw_row(fare_amount=f"{i}.5") + (t1, A) for i in range(6, 11)])  # the delivery's second part
+    land(spark, root, [raw_row() + (t1, B)])
+    assert catch_up() == (11, 11)
+    land(spark, root, [raw_row(passenger_count=None) + (t2, A)])  # delivered again, without a complete row
+    assert catch_up() == (1, 1)
+
+
+def test_plain_bronze_folders_stream_with_the_key_of_each_file(spark):
+    root = f"{scratch_path(spark, 'plain')}/bronze"
+    rows = spark.createDataFrame([raw_row(), raw_row(fare_amount="9.0")], RAW_SCHEMA)
+    rows.coalesce(1).write.option("header", True).csv(f"{root}/year=2016/month=02")
+    silver, cp = scratch_path(spark, "plain-silver"), scratch_path(spark, "plain-cp")
+    run(loads.stream_to_silver(spark, root, silver, cp))
+    found = loads.read_silver_loads(spark, silver).collect()
+    assert len(found) == 2 and all(r[S.SOURCE_FILE].startswith("bronze/year=2016/month=02/") for r in found)
+
+
 def test_typed_landings_stream_with_their_extra_columns(spark):
     from meterline import schemas
 
@@ -101,7 +130,7 @@ def test_typed_landings_stream_with_their_extra_columns(spark):
     assert out.count() == 1
 
 
-def test_quote_stream_with_bounded_dedup_state(spark):
+def test_quote_stream_quotes_each_request_once(spark):
     from meterline.models import fare
     from meterline.streaming import quotes as quote_stream
 
@@ -118,15 +147,18 @@ def test_quote_stream_with_bounded_dedup_state(spark):
     ).write.parquet(routes_path)
     t = datetime(2016, 2, 7, 9, 0)
     first = [(1, t, t, 40.7, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK"),
-             (2, t, t, None, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK")]
+             (2, t, t, None, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK"),
+             (4, t, t, float("nan"), -74.0, 40.75, -73.98, "VeriFone Inc", "JFK"),
+             (5, t, t, 40.7, float("inf"), 1e300, -73.98, "VeriFone Inc", "JFK")]
     later = [(1, t, t, 40.7, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK"),  # the same request delivered again
              (3, t, datetime(2016, 2, 7, 9, 30), 40.7, -74.0, 40.75, -73.98, "", "JFK")]
     incoming, out, cp = scratch_path(spark, "q-in"), scratch_path(spark, "q-out"), scratch_path(spark, "q-cp")
     for rows in (first, later):
         spark.createDataFrame(rows, quote_stream.REQUEST_SCHEMA).write.mode("append").parquet(incoming)
-        run(quote_stream.stream_quotes(spark, incoming, routes_path, model_root, out, cp, dedup_within="1 hour"))
+        run(quote_stream.stream_quotes(spark, incoming, routes_path, model_root, out, cp))
     got = {r["request_id"]: r for r in spark.read.parquet(out).collect()}
-    assert sorted(got) == [1, 2, 3] and spark.read.parquet(out).count() == 3
+    assert sorted(got) == [1, 2, 3, 4, 5] and spark.read.parquet(out).count() == 5
+    assert got[4]["errors"] and got[5]["errors"] and got[4]["predicted_fare"] is None
     assert got[1]["errors"] == [] and got[1]["predicted_fare"] is not None and got[1]["currency"] == "USD"
     assert got[2]["errors"] == ["pickup_latitude_missing"] and got[2]["predicted_fare"] is None
     assert got[3]["errors"] == ["vendor_name_empty"]
