@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+ENDS = tuple(".!?:;,\"'”’)。！？")
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MOST_LOST = 0.5
@@ -34,10 +35,10 @@ def line_fails(line: Column) -> Column:
     length = F.length(line)
     symbols = _count(line, SYMBOLS + "{}[]~^_=")
     bars = _count(line, "|·›»>")
-    shouting = (length > 40) & (line == F.upper(line)) & (line != F.lower(line))
-    unfinished = (length > 200) & ~F.rtrim(line).rlike(r"""[.!?:;,"'”’)。！？]$""")
+    shouting = (length > 40) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
+    unfinished = (length > 200) & ~F.right(F.rtrim(line), F.lit(1)).isin(*ENDS)
     phrases = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * 10 > length) | (bars >= 3) | shouting | unfinished | (phrases & (length < 200))
+    return (symbols * 10 > length) | (bars >= 3) | shouting | unfinished | ((length < 200) & phrases)
 
 
 def quality_report(docs: DataFrame, most_lost: float = MOST_LOST) -> DataFrame:
