@@ -14,10 +14,13 @@ sequences are as full as one global packing would make them but for the last few
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,43 +30,62 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 BATCH_PIECES = 20_000
-CACHED_WORDS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 _encoders: dict[str, _Encoder] = {}
 
 
+def _ranked_encoder(parts: dict) -> Callable[[str], list[int]] | None:
+    """The same ids from a library that is ten times as fast, or None where the definition has another shape.
+
+    That library merges bytes by the rank of the result and knows no word ends.
+    A space after each word stands for the word end: no word holds one, and the
+    marked last letters rank before all merges, as they must.
+    """
+    import regex
+    import tiktoken
+
+    model, end = parts["model"], parts["model"].get("end_of_word_suffix")
+    splits = [p for p in (parts["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "Split"]
+    steps = [n["type"] for n in (parts["normalizer"] or {}).get("normalizers", [])]
+    if model["type"] != "BPE" or not end or len(splits) != 1 or steps != ["NFC", "Replace", "Lowercase"]:
+        return None
+    # Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {}
+    for token, number in model["vocab"].items():
+        word_end = b" " if token.endswith(end) else b""
+        ranks[bytes(byte_of[c] for c in token.removesuffix(end)) + word_end] = number
+    encoding = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+    words_of = regex.compile(splits[0]["pattern"]["Regex"]).findall
+    return lambda text: encoding.encode_ordinary(" ".join([*words_of(text.lower()), ""]))
+
+
 class _Encoder:
-    """Token ids of texts, with the ids of each word kept for its next use.
+    """Token ids of texts.
 
-    Words are what spaces and line feeds separate. Valid for tokenizers that drop
-    white space and never join words across it.
+    Texts with special tokens, control or unassigned characters, loose accents or a
+    capital sigma (whose lower case depends on its place) always go to the tokenizer itself.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        parts = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
-
-    def __call__(self, texts: list[str | None]) -> Iterator[list[int]]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) + len(new) > CACHED_WORDS:
-                    self.known = {"": ()}
-                    new = list(set(words).difference(self.known))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[word] = tuple(found.ids)
-            known, ids = self.known, []
-            for word in words:
-                ids += known[word]
-            yield ids
+        self.ranked = _ranked_encoder(parts)
+        self.odd = re.compile("|".join(["Σ", *(re.escape(t["content"]) for t in parts["added_tokens"])]))
+
+    def __call__(self, text: str) -> list[int]:
+        if self.ranked and "".join(text.split()).isprintable() and is_normalized("NFC", text) and not self.odd.search(text):
+            return self.ranked(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _encoder(definition: str) -> _Encoder:
-    """The task's encoder; kept between the tasks of a Python worker, with the words it knows."""
+    """The task's encoder; kept between the tasks of a Python worker."""
     name = hashlib.sha256(definition.encode()).hexdigest()
     if name not in _encoders:
         _encoders[name] = _Encoder(definition)
@@ -89,8 +111,8 @@ def tokenized_pieces(
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows: list[list] = [[], [], [], [], [], []]
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist()), strict=True):
-                    whole = np.array([*ids, separator], dtype="<u4")
+                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    whole = np.array([*encode(text or ""), separator], dtype="<u4")
                     for piece, start in enumerate(range(0, len(whole), tokens)):
                         own = whole[start : start + tokens]
                         for column, value in zip(rows, (doc, piece, start, len(own), zlib.crc32(own.tobytes()), own), strict=True):

@@ -1,6 +1,7 @@
 """Text operators against brute force, exact round trips and held-out rows, on small tables built here."""
 
 import os
+from pathlib import Path
 import random
 import re
 
@@ -72,6 +73,18 @@ def test_repeated_spans_match_brute_force(spark):
     assert digests.where(F.col("kept_sha256") != F.sha2(F.col("kept").cast("binary"), 256)).count() == 0
 
 
+def test_faster_encoding_gives_the_tokenizer_s_ids():
+    from tokenizers import Tokenizer
+
+    encode, tokenizer = packing._encoder(Path(TOKENIZER).read_text()), Tokenizer.from_file(TOKENIZER)
+    assert encode.ranked
+    characters = [chr(c) for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    texts = [f"ab{c}Cd{c} {c}'s" for c in characters]
+    texts += ["DON'T they'RE 12,5%...", "a<|endoftext|>b", "Σίσυφος ΟΔΟΣ", "J\u030c e\u0301", "\x85\xa0\x1c x\ty\r\n", "ab" * 3000, ""]
+    expected = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, expected, strict=True) if encode(t) != e.ids] == []
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
