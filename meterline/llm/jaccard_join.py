@@ -198,9 +198,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     filled = keys.where("n_shingles > 0")
     firsts = stored(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")))
 
+    # A count alone is the least to shuffle for the many shingles that only one document has.
     entries = docs.mapInArrow(sets.prefixes, "token long, node long, n int, place int")
-    shared = entries.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
-    lists = stored(entries.join(stored(shared.select("token")), "token", "left_semi").distinct())
+    shared = entries.groupBy("token").agg(F.count("*").alias("entries")).where("entries > 1")
+    lists = stored(entries.join(shared, "token", "left_semi").distinct())
 
     similar = lambda pairs: _similar(pairs, docs, firsts, sets)
     links = similar(_stars(lists.withColumn("component", F.col("node")), [0], percent))
