@@ -15,6 +15,7 @@ from meterline.operators.reports import folder_year_month
 from meterline.session import use_wall_clock
 from meterline.sources import readers, sinks
 
+EMPTIED = "emptied"
 LOAD_ID = "load_id"
 
 
@@ -91,21 +92,26 @@ def mirror_to_silver(spark: SparkSession, delivery: DataFrame, silver_root: str)
     The folder decides the partition, whatever the trips' own dates, so late
     trips sit in the month after their pickup. Each file is its own load
     sub-partition, so writing a file replaces only that file's earlier output;
-    other files of the same month stay. Keys outside 'bronze/' fail the job.
+    other files of the same month stay. A delivery without a complete row empties
+    its file: a row marked `emptied` takes the old rows' place. Read the result
+    with `mirrored_silver`. Keys outside 'bronze/' fail the job.
     """
     use_wall_clock(spark)
     checked = delivery.withColumn(S.SOURCE_FILE, require_bronze_keys())
     silver = cleaning.clean_per_file(checked)
+    files = checked.select(S.SOURCE_FILE).distinct()
+    empty = files.join(silver.select(S.SOURCE_FILE).distinct(), S.SOURCE_FILE, "left_anti").withColumn(EMPTIED, F.lit(True))
+    rows = silver.select(*S.SILVER_COLUMNS, S.SOURCE_FILE, F.lit(False).alias(EMPTIED)).unionByName(empty, allowMissingColumns=True)
     fy, fm = folder_year_month()
-    out = silver.select(
-        *S.SILVER_COLUMNS,
-        fy.alias("year"),
-        fm.alias("month"),
-        load_id().alias(LOAD_ID),
-    )
+    out = rows.select(*S.SILVER_COLUMNS, EMPTIED, fy.alias("year"), fm.alias("month"), load_id().alias(LOAD_ID))
     sinks.write_partitions_replacing(out, silver_root, ["year", "month", LOAD_ID])
 
 
+def mirrored_silver(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The rows that `mirror_to_silver` keeps, with the year and month of their file's folder."""
+    return spark.read.parquet(silver_root).where(~F.col(EMPTIED)).select(*S.SILVER_COLUMNS, "year", "month")
+
+
 def append_delivery_facts(spark: SparkSession, delivery: DataFrame, fact_path: str) -> None:
     """Clean one delivery alone and append its facts by pickup year and month (no dedup)."""
     use_wall_clock(spark)

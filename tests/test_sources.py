@@ -59,6 +59,16 @@ def test_mirror_partitions_rejects_keys_outside_bronze(spark):
         jobs.mirror_to_silver(spark, bad, scratch_path(spark, "mirror-bad"))
 
 
+def test_mirrored_file_is_emptied_by_a_delivery_without_complete_rows(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "trip_raw").dropna().limit(5)
+    silver = scratch_path(spark, "mirror-emptied")
+    first, other = (raw.withColumn(S.SOURCE_FILE, F.lit(f"bronze/year=2016/month=01/{name}.csv")) for name in "ab")
+    jobs.mirror_to_silver(spark, first.union(other), silver)
+    before = jobs.mirrored_silver(spark, silver).count()
+    jobs.mirror_to_silver(spark, first.withColumn(S.BRONZE_TRIP_COLUMNS[0], F.lit(None).cast("string")), silver)
+    assert jobs.mirrored_silver(spark, silver).count() * 2 == before > 0
+
+
 def test_scan_optional_empty_folder_with_schema(spark):
     path = scratch_path(spark, "empty-dim")
     schema = S.VENDOR_DIM.schema()
