@@ -132,9 +132,13 @@ def approx_medians(df: DataFrame, columns: list[str], accuracy: int = Q.APPROX_A
     return names.join(known, "column_name", "left").select("column_name", F.col("median").cast("double"))
 
 
-def medians(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact medians (mean of the two middle values for an even count); null for an empty column."""
-    base = df.select(*columns).checkpoint(eager=True)
+def medians(df: DataFrame, columns: list[str], stored: bool = False) -> DataFrame:
+    """Exact medians (mean of the two middle values for an even count); null for an empty column.
+
+    The input is read several times, so it is checkpointed first unless it is
+    `stored` already.
+    """
+    base = df.select(*columns) if stored else df.select(*columns).checkpoint(eager=True)
     rows = []
     for c in columns:
         q = Q.interpolated_quantiles(base, c, [0.5])
@@ -226,13 +230,14 @@ def _pearson(first, second, i, j, nullable):
     return max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
 
 
-def box_summary(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame:
+def box_summary(df: DataFrame, columns: list[str], k: float = 1.5, stored: bool = False) -> DataFrame:
     """Interpolated quartiles and median, whiskers at the last values inside the fences, outlier counts.
 
     Quantiles come from exact order statistics per column; whiskers and
-    outlier counts of all columns then come from one aggregation pass.
+    outlier counts of all columns then come from one aggregation pass. The input
+    is checkpointed first unless it is `stored` already.
     """
-    base = df.select(*columns).checkpoint(eager=True)
+    base = df.select(*columns) if stored else df.select(*columns).checkpoint(eager=True)
     quart = {}
     for c in columns:
         q = Q.interpolated_quantiles(base, c, [0.25, 0.5, 0.75])

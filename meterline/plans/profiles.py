@@ -27,7 +27,7 @@ def density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact medians of fare, distance, duration and speed."""
-    return profiling.medians(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS)
+    return profiling.medians(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS, stored=True)
 
 
 def approx_medians(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot numbers of fare, distance, duration and speed."""
-    return profiling.box_summary(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS)
+    return profiling.box_summary(trips.trip_features(spark, base_dir), S.PROFILE_COLUMNS, stored=True)
 
 
 def quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
