@@ -84,18 +84,22 @@ class LanguageModel:
         return named, scores
 
 
+def _normed(texts: list[str]) -> np.ndarray:
+    """Presence rows of length one."""
+    rows = presence(texts).astype(np.float64)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
 def fit_kernel_ridge(texts: list[str], languages: list[str]) -> LanguageModel:
     """Fit on short texts and their languages; without any, the model knows no language."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    rows = presence(texts).astype(np.float64)
-    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
-    marks = rows[np.random.default_rng(7).permutation(len(rows))[:LANDMARKS]]
+    marks = _normed([texts[i] for i in np.random.default_rng(7).permutation(len(texts))[:LANDMARKS]])
     values, vectors = np.linalg.eigh(marks @ marks.T)
     usable = values > 1e-6 * values.max()
     root = vectors[:, usable] / np.sqrt(values[usable])
-    features = rows @ marks.T @ root
+    features = np.concatenate([_normed(texts[at : at + ROWS]) @ marks.T @ root for at in range(0, len(texts), ROWS)])
     label = np.array(languages)
     counts = {n: (label == n).sum() for n in names}
     weight = np.array([len(label) / (len(names) * counts[x]) for x in label])
