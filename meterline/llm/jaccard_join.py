@@ -5,14 +5,18 @@ each under any fixed order of shingles. The order puts shingles that a bounded
 sample of documents shows to be frequent last, so the index lists, one for each
 shingle of those prefixes, are short except among near copies.
 
-Relations between sets keep long lists cheap. Each list is first compared with
-one member only, so a group of near copies costs one comparison a member, and
-sets that link to it are one group from then on: what one of them reaches, all
-do, and no pair inside a group is looked at again. This repeats with other
-members for as long as it saves a good part of the pairs left. Then the lists that still
-hold several groups are joined with themselves, skipping every pair whose
-positions in the list, or number of shared prefix shingles, leave too little
-room for the required overlap. All comparisons that remain use whole sets.
+Relations between sets keep long lists cheap. Equal sets are one set from the
+start. Each list is first compared with one member only, so a group of near copies
+costs one comparison a member, and sets that link to it are one group from then on:
+what one of them reaches, all do, and no pair inside a group is looked at again. This
+repeats with other members for as long as it saves a good part of the pairs left. Then
+the lists that still hold several groups are joined with themselves, skipping every
+pair whose positions in the list leave too little room for the required overlap.
+
+A pair is settled in two steps. Each set has a sketch of one to two bits a shingle,
+the parity of its shingles by slot. Two sketches never differ in more bits than their
+sets do in shingles, so most pairs are ruled out without their texts; the others are
+compared whole.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.graph import connected_components
 from meterline.llm.hashing import U64, blocks, hash_words, mix, window_hashes
-from meterline.llm.shared import likely_rows, stored
+from meterline.llm.shared import small_side, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -35,6 +39,8 @@ FREQUENT_SHARE = 0.001
 PIVOTS = 4
 PAIRS_PER_ENTRY = 60
 _TOP = U64(1 << 63)
+# Two shingles that agree in these bits only cost a comparison.
+_TOKEN = U64((1 << 48) - 1)
 
 
 def _shingles(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -92,69 +98,89 @@ class _Sets:
 
     def keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches):
-            found = [(key, len(shingles)) for key, shingles in self.of(texts)]
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array([k for k, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())],
-                ["doc_id", "node", "n_shingles"],
-            )
+            found = [(key, len(shingles), _sketch(shingles)) for key, shingles in self.of(texts)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int64(), pa.int32(), pa.binary()), strict=True)]
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "node", "n", "sketch"])
 
     def prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in blocks(batches):
-            tokens, nodes, sizes = [], [], []
-            for key, shingles in self.of(texts):
-                n = len(shingles)
+        for batch, texts in blocks(batches):
+            sizes = np.array([0] * len(texts), np.int32)
+            tokens = []
+            for i, (_, shingles) in enumerate(self.of(texts)):
+                sizes[i] = n = len(shingles)
                 tokens.append(shingles[: n - (self.percent * n + 99) // 100 + 1])
-                nodes.append(key)
-                sizes.append(n)
             lengths = [len(t) for t in tokens]
             places = np.arange(sum(lengths)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
             yield pa.record_batch(
-                [np.concatenate(tokens).view(np.int64), np.repeat(np.array(nodes, np.int64), lengths), np.repeat(np.array(sizes, np.int32), lengths), places.astype(np.int32)],
-                ["token", "node", "n", "place"],
+                [np.repeat(ids, lengths), np.repeat(sizes, lengths), places.astype(np.int32), (np.concatenate(tokens) & _TOKEN).view(np.int64)],
+                ["doc_id", "n", "place", "token"],
             )
 
-    def whole(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in blocks(batches):
-            found = list(self.of(texts))
-            yield pa.record_batch(
-                [pa.array([k for k, _ in found], pa.int64()), pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64()))],
-                ["node", "shingles"],
-            )
+    def alike(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep the pairs (a, b) whose sketches, x and y, leave their sets of n and m shingles room to be similar."""
+        for batch in batches:
+            sizes = batch.column("n").to_numpy().astype(np.int64) + batch.column("m").to_numpy()
+            apart = np.array([_apart(x, y) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + self.percent) * apart <= (100 - self.percent) * sizes))
 
+    def similar(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep the pairs (a, b) whose whole texts, x and y, are similar enough."""
+        for batch in batches:
+            kept = []
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+                one, other = _shingles([x.as_buffer().to_pybytes(), y.as_buffer().to_pybytes()], self.size)
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                kept.append(100 * shared >= self.percent * (len(one) + len(other) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-def _similar(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, sets: _Sets) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(firsts, "node").select("doc_id"))
-    texts = likely_rows(docs, wanted).join(wanted, "doc_id", "left_semi")
-    whole = texts.mapInArrow(sets.whole, "node long, shingles array<long>")
-    both = pairs.join(whole.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-        whole.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
-    )
-    shared = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return stored(shared.where(f"100 * shared >= {sets.percent} * (total - shared)").select("a", "b"))
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each slot, set if an odd number of shingles falls in it; as many slots as shingles, up to the next power of two."""
+    slots = 1 << max(6, (max(len(shingles), 1) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & U64(slots - 1)).astype(np.int64), minlength=slots) & 1, bitorder="little").tobytes()
 
 
-def _possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of n and m shingles with enough common ones in their prefixes for the required overlap."""
-    left, right = lists.select("token", F.col("node").alias("a")), lists.select("token", F.col("node").alias("b"))
-    common = stored(pairs).join(left, "a").join(right, ["token", "b"]).groupBy("a", "b", "n", "m").agg(F.count("*").alias("common"))
-    rest = f"greatest((n * {percent} + 99) div 100, (m * {percent} + 99) div 100) - 1"
-    return stored(common.where(f"{percent} * (n + m) <= (100 + {percent}) * (common + {rest})").select("a", "b"))
+def _apart(x: bytes, y: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    one, other = (np.frombuffer(s, np.uint8).reshape(-1, min(len(x), len(y))) for s in (x, y))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(one) ^ np.bitwise_xor.reduce(other)).sum())
 
 
-def _stars(lists: DataFrame, salts: list[int], percent: int) -> DataFrame:
-    """Similar-looking pairs (a, b): a is the member of a list with the smallest salted number, b one of another group."""
-    smallest = [F.min(F.col("node").bitwiseXOR(F.lit(salt))).bitwiseXOR(F.lit(salt)) for salt in salts]
+def _joined(pairs: DataFrame, table: DataFrame, column: str, sizes: str = "true") -> DataFrame:
+    """The pairs (a, b) with a column of the table for each, x and y; only rows of members are shuffled."""
+    members = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    rows = table.join(small_side(members), "doc_id", "left_semi")
+    first = rows.withColumnsRenamed({"doc_id": "a", column: "x"})
+    second = rows.select(F.col("doc_id").alias("b"), F.col(column).alias("y"))
+    return pairs.join(first, "a").where(sizes).join(second, "b")
+
+
+def _similar(pairs: DataFrame, keys: DataFrame, docs: DataFrame, sets: _Sets) -> DataFrame:
+    """Those of the pairs (a, b), b of m shingles, that are similar enough."""
+    sizes = f"100 * least(n, m) >= {sets.percent} * greatest(n, m)"
+    sketched = _joined(stored(pairs), keys.select("doc_id", "n", "sketch"), "sketch", sizes)
+    likely = stored(sketched.select("a", "b", "n", "m", "x", "y").mapInArrow(sets.alike, "a long, b long"))
+    return stored(_joined(likely, docs, "text").select("a", "b", "x", "y").mapInArrow(sets.similar, "a long, b long"))
+
+
+def _grouped(frame: DataFrame, groups: DataFrame, member: str, group: str) -> DataFrame:
+    """Add the group of a member: itself where it has no links."""
+    named = groups.select(F.col("node").alias(member), F.col("component").alias(group))
+    return frame.join(small_side(named), member, "left").withColumn(group, F.coalesce(group, member))
+
+
+def _stars(lists: DataFrame, salts: list[int]) -> DataFrame:
+    """Pairs (a, b): a is the member of a list with the smallest salted number, b another member, of m shingles."""
+    smallest = [F.min(F.col("doc_id").bitwiseXOR(F.lit(salt))).bitwiseXOR(F.lit(salt)) for salt in salts]
     pivots = lists.groupBy("token").agg(F.array_distinct(F.array(*smallest)).alias("pivots"))
-    pairs = lists.join(pivots, "token").select(F.explode("pivots").alias("a"), F.col("node").alias("b"), "n", "component")
-    owners = lists.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("other")).distinct()
-    pairs = pairs.where("a != b").distinct().join(owners, "a").where("component != other")
-    return _possible(pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b", "n", "m"), lists, percent)
+    pairs = lists.join(pivots, "token").select(F.explode("pivots").alias("a"), F.col("doc_id").alias("b"), F.col("n").alias("m"))
+    return pairs.where("a != b").distinct()
 
 
-def _open(lists: DataFrame, links: DataFrame) -> DataFrame:
+def _open(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """The members, with their groups, of the lists that hold several groups."""
-    labelled = lists.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = _grouped(lists, groups, "doc_id", "component")
     mixed = labelled.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     return stored(labelled.join(mixed.select("token"), "token", "left_semi"))
 
@@ -168,7 +194,7 @@ def _pairs_left(lists: DataFrame) -> tuple[int, int]:
 
 
 def _across(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) from different groups that can reach the required overlap.
+    """All pairs (a, b) from different groups that can reach the required overlap; b has m shingles.
 
     The first common shingle of such a pair leaves enough shingles after it in both
     sets, so entries too far back in their sets for each other are skipped.
@@ -176,12 +202,11 @@ def _across(lists: DataFrame, percent: int) -> DataFrame:
     pairs = lists.alias("l").join(
         lists.alias("r"),
         F.expr(
-            "l.token = r.token and l.node < r.node and l.component != r.component and "
+            "l.token = r.token and l.doc_id < r.doc_id and l.component != r.component and "
             f"{percent} * (l.n + r.n) <= (100 + {percent}) * least(l.n - l.place, r.n - r.place)"
         ),
     )
-    pairs = pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("n"), F.col("r.n").alias("m"))
-    return _possible(pairs.distinct(), lists, percent)
+    return pairs.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("r.n").alias("m")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -192,32 +217,35 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     text included) has an empty set and is a group of its own. Only the columns
     doc_id and text are read. An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = _Sets(_frequent(docs, size), size, percent)
-    keys = stored(docs.mapInArrow(sets.keys, "doc_id long, node long, n_shingles long"))
-    filled = keys.where("n_shingles > 0")
-    firsts = stored(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")))
+    keys = stored(docs.mapInArrow(sets.keys, "doc_id long, node long, n int, sketch binary"))
+
+    # Of equal sets, only the first goes on.
+    equal = keys.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    equal = stored(equal.where("copies > 1").select("node", "first"))
+    copies = stored(keys.select("doc_id", "node").join(small_side(equal), "node").where("doc_id != first").select("doc_id", "first"))
+    firsts = docs.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
 
     # A count alone is the least to shuffle for the many shingles that only one document has.
-    entries = docs.mapInArrow(sets.prefixes, "token long, node long, n int, place int")
+    entries = firsts.mapInArrow(sets.prefixes, "doc_id long, n int, place int, token long")
     shared = entries.groupBy("token").agg(F.count("*").alias("entries")).where("entries > 1")
-    lists = stored(entries.join(shared, "token", "left_semi").distinct())
+    lists = stored(entries.join(shared, "token", "left_semi"))
 
-    similar = lambda pairs: _similar(pairs, docs, firsts, sets)
-    links = similar(_stars(lists.withColumn("component", F.col("node")), [0], percent))
+    links = _similar(_stars(lists, [0]), keys, docs, sets)
     random, before = np.random.default_rng(5), float("inf")
     while True:
-        left = _open(lists, links)
+        groups = stored(connected_components(links))
+        left = _open(lists, groups)
         entries_left, pairs_left = _pairs_left(left)
         if pairs_left <= PAIRS_PER_ENTRY * entries_left or 2 * pairs_left > before:
             break
         before = pairs_left
-        links = links.union(similar(_stars(left, random.integers(1, 1 << 62, PIVOTS).tolist(), percent)))
-    links = links.union(similar(_across(left, percent)))
-
-    groups = connected_components(links)
-    grouped = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.where("n_shingles > 0").join(smallest, "component").select("doc_id", "n_shingles", "component_id").union(
-        keys.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    )
+        pairs = _stars(left, random.integers(1, 1 << 62, PIVOTS).tolist())
+        apart = _grouped(_grouped(pairs, groups, "a", "one"), groups, "b", "other").where("one != other")
+        links = links.union(_similar(apart.select("a", "b", "m"), keys, docs, sets))
+    links = links.union(_similar(_across(left, percent), keys, docs, sets))
+
+    firsts = keys.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(small_side(copies), "doc_id", "left")
+    firsts = firsts.withColumn("first", F.coalesce("first", "doc_id"))
+    return _grouped(firsts, stored(connected_components(links)), "first", "component_id").select("doc_id", "n_shingles", "component_id")

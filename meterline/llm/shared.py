@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FILTER_BITS = 1 << 23
+SMALL_ROWS = 2_000_000
 
 
 def shared_folder(spark) -> None:
@@ -31,6 +32,11 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def small_side(ids: DataFrame) -> DataFrame:
+    """A stored table of two or three numbers a row, hinted for broadcast where it holds at most SMALL_ROWS rows."""
+    return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
+
+
 def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id may be among `ids`: all that are, and a few others.
 

@@ -57,6 +57,15 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(8)
+    for n, m, common in ((1, 1, 0), (70, 90, 60), (900, 1200, 850), (5000, 300, 299)):
+        values = np.unique(draw.integers(0, 1 << 63, n + m, dtype=np.uint64))
+        x, y = values[:n], values[n - common : n - common + m]
+        apart = jaccard_join._apart(jaccard_join._sketch(x), jaccard_join._sketch(y))
+        assert apart <= len(np.setxor1d(x, y)) and jaccard_join._apart(jaccard_join._sketch(x), jaccard_join._sketch(x)) == 0
+
+
 def test_repeated_spans_match_brute_force(spark):
     first, kept = {}, []
     for i, text in enumerate(ODD):
