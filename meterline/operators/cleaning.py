@@ -70,6 +70,25 @@ def standardize_trips(df: DataFrame, keep_before: list[str] = (), keep_after: li
     )
 
 
+def broken_trips(df: DataFrame) -> DataFrame:
+    """Rows that cleaning would drop or silently blank, unchanged, with `errors`: one code per broken trip column.
+
+    '<column>_missing' for a null (or NaN in a floating column), '<column>_unreadable'
+    for text that converts to null. Repeated rows stay repeated; odd but readable
+    values are no errors.
+    """
+    spec = {resolve(df, bronze): (bronze, kind) for bronze, _, kind in S.SILVER_SPEC}
+    codes = []
+    for name in (c for c in df.columns if c in spec):
+        bronze, kind = spec[name]
+        missing = F.col(name).isNull()
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            missing |= F.isnan(name)
+        unreadable = F.when(_convert(df, name, kind).isNull(), F.lit(f"{bronze}_unreadable"))
+        codes.append(F.when(missing, F.lit(f"{bronze}_missing")).otherwise(unreadable))
+    return df.withColumn("errors", F.array_compact(F.array(*codes))).where(F.size("errors") > 0)
+
+
 def clean_trips(df: DataFrame, metadata: list[str] = (S.SOURCE_FILE, S.LANDED_AT)) -> DataFrame:
     """Bronze rows to silver: drop incomplete rows, drop repeats, convert.
 

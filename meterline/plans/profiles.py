@@ -171,6 +171,16 @@ def per_file_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_per_file(read_table(spark, base_dir, "trip_raw"))
 
 
+def quarantine_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw trip rows that cleaning cannot use, stored apart from silver with their reasons, to mend and deliver again."""
+    from meterline.session import scratch_path
+
+    use_wall_clock(spark)
+    path = scratch_path(spark, "quarantine")
+    cleaning.broken_trips(read_table(spark, base_dir, "trip_raw")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _PROFILE_LONG = " UNION ALL ".join(

@@ -3,7 +3,7 @@
 import pytest
 
 from table_checks import assert_same_bag, data_dir, duck
-from meterline.plans import demand, models, profiles, requests, trips
+from meterline.plans import demand, models, profiles, requests, review, trips
 
 CASES = [
     (trips.gold_report, trips.GOLD_REPORT_SQL),
@@ -39,6 +39,7 @@ CASES = [
     (demand.area_fare_summary, demand.AREA_FARE_SUMMARY_SQL),
     (demand.request_latency, demand.REQUEST_LATENCY_SQL),
     (demand.area_flows, demand.AREA_FLOWS_SQL),
+    (review.input_drift, review.INPUT_DRIFT_SQL),
 ]
 
 
