@@ -12,7 +12,7 @@ from meterline import schemas as S
 from meterline.models import fare
 from meterline.operators import quotes
 from meterline.plans import models, requests, trips
-from meterline.session import use_wall_clock
+from meterline.session import shared_dir, use_wall_clock
 from meterline.sources.readers import read_table
 
 
@@ -96,6 +96,7 @@ def distribution_distance(taken: DataFrame, asked: DataFrame, numeric: list[str]
     n_taken, n_asked = taken.count(), asked.count()
     share = lambda trips, asked_: F.abs(F.col(trips) / F.lit(float(max(n_taken, 1))) - F.col(asked_) / F.lit(float(max(n_asked, 1))))
 
+    shared_dir(taken.sparkSession)  # sets a checkpoint folder where a local session has none
     values = _side_by_side(taken, asked, numeric, "double").repartitionByRange("input", "value")
     values = values.withColumn("part", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("input").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,8 +104,7 @@ def distribution_distance(taken: DataFrame, asked: DataFrame, numeric: list[str]
     parts = parts.select("input", "part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("t", "r")))
     within = Window.partitionBy("input", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     running = values.withColumn("trips_here", F.sum("trips").over(within)).withColumn("requests_here", F.sum("requests").over(within))
-    running = running.join(parts, ["input", "part"]).select("input", (F.col("trips_here") + F.col("t")).alias("t"), (F.col("requests_here") + F.col("r")).alias("r"), "requests")
-    # Below the smallest value taken no trip has been counted yet; above the largest all were, before this value too.
+    running = running.join(parts, ["input", "part"]).select("input", (F.col("trips_here") + F.col("t")).alias("t"), (F.col("requests_here") + F.col("r")).alias("r"))
     seen = values.where("trips > 0").groupBy("input").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     outside = values.join(F.broadcast(seen), "input").where("value < low or value > high").groupBy("input").agg(F.sum("requests").alias("unseen"))
     numbers = running.groupBy("input").agg(F.max(share("t", "r")).alias("distance")).join(outside, "input", "left")
