@@ -2,9 +2,11 @@
 
 A page is a sequence of words and tags. Words score positive and tags negative;
 how much is learned from pages that mark their article, as the log-ratio of each
-tag's frequency inside and outside it. One linear scan finds the contiguous region
-with the highest sum. Menus, adverts, forms and other furniture that lie inside the
-region are then left out by their element or class.
+tag's frequency inside and outside it. No tag weighs more than a word, so links,
+lists and inner blocks do not cut an article even where the pages learned from had
+none. One linear scan finds the contiguous region with the highest sum, and an
+article that the page marks is taken to its ends. Menus, adverts, forms and other
+furniture, known by their element or class, count for nothing and are left out.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2000
 MARKS = {"article", "main"}
-UNSEEN_TAG = -2.0
 LEAST_TAG, LEAST_WORD = -0.02, 0.1
 # Elements without running text, and words that name page furniture in a class, id or role.
 FURNITURE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "svg", "iframe", "button", "select", "textarea", "head", "title", "dialog", "menu"}
@@ -86,7 +87,7 @@ class Weights:
     tags: dict[str, float]
 
     def of(self, name: str) -> float:
-        return self.tags.get(name, UNSEEN_TAG)
+        return self.tags.get(name, -self.word)
 
 
 def count_tokens(page: str) -> Counter:
@@ -100,15 +101,26 @@ def count_tokens(page: str) -> Counter:
 
 
 def weights(counts: dict[tuple[str, bool], int]) -> Weights:
-    """Log-ratios of the frequencies inside and outside; words stay positive and tags negative."""
+    """Log-ratios of the frequencies inside and outside; words stay positive, and tags negative but within a word's weight."""
     total = {side: sum(n for (_, s), n in counts.items() if s == side) + 1 for side in (True, False)}
 
     def ratio(name: str) -> float:
         shares = [(counts.get((name, side), 0) + 0.5) / total[side] for side in (True, False)]
         return math.log(shares[0] / shares[1])
 
-    tags = {name: min(LEAST_TAG, ratio(name)) for name, _ in counts if name}
-    return Weights(max(LEAST_WORD, ratio("")), tags | dict.fromkeys(MARKS, LEAST_TAG))
+    word = max(LEAST_WORD, ratio(""))
+    tags = {name: min(LEAST_TAG, max(-word, ratio(name))) for name, _ in counts if name}
+    return Weights(word, tags | dict.fromkeys(MARKS, LEAST_TAG))
+
+
+def _whole_article(tokens: list[tuple], start: int, end: int) -> tuple[int, int]:
+    """The region, extended to the ends of the marked articles that it begins and ends in."""
+    inside = _inside(tokens, lambda n, *_: n == "article")
+    while start and inside[start] and inside[start - 1] and tokens[start][::2] != ("article", False):
+        start -= 1
+    while end < len(tokens) and inside[end - 1] and inside[end] and tokens[end - 1][::2] != ("article", True):
+        end += 1
+    return start, end
 
 
 def main_text(page: str, learned: Weights) -> str:
@@ -117,14 +129,15 @@ def main_text(page: str, learned: Weights) -> str:
     furniture = _inside(tokens, _is_furniture)
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, (name, value, _) in enumerate(tokens):
-        if name:
-            total += learned.of(name)
-        elif not furniture[i]:
-            total += learned.word * len(value.split())
+        if furniture[i]:
+            continue
+        total += learned.of(name) if name else learned.word * len(value.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
+    if best:
+        region = _whole_article(tokens, *region)
     lines, parts = [], []
     for i in range(*region):
         name, value, _ = tokens[i]

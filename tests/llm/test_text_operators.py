@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out rows, on small tables built here."""
 
+from collections import Counter
 import os
 from pathlib import Path
 import random
@@ -196,6 +197,21 @@ def test_main_text_leaves_out_furniture(spark):
     assert found == {i: f"Big news\n{t} x & y\nword <3" for i, t in enumerate(texts)} | {90: "", 91: "", 92: ""}
 
 
+@pytest.mark.parametrize("mark", ["article", "div"])
+def test_main_text_keeps_links_lists_and_inner_blocks(mark):
+    menu = "<nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><div><ul><li><a>Shop</a></li><li><a>Jobs</a></li></ul></div>"
+    plain = [f"<body>{menu}<article><p>{prose(i, 60)}</p></article><footer><div>us</div></footer></body>" for i in range(20)]
+    learned = html_text.weights(sum((html_text.count_tokens(p) for p in plain), Counter()))
+    lead, linked, items, inner, last = prose(31, 6), [prose(40 + i, 9) for i in range(20)], [prose(70 + i, 4) for i in range(5)], prose(32, 30), [prose(80 + i, 3) for i in range(5)]
+    listed = lambda rows: "<ul>" + "".join(f"<li>{x}</li>" for x in rows) + "</ul>"
+    advert = "<div class='ad'><div><ul>" + "<li><a>Buy</a></li>" * 9 + "</ul></div></div>"
+    article = f"<p>{lead}</p>{advert}<p>" + " ".join(f"{x} <a href='/'>link</a>" for x in linked) + f"</p>{listed(items)}<div><div>{inner}</div></div>{listed(last)}"
+    expected = [lead, " ".join(f"{x} link" for x in linked), *items, inner, *last]
+    assert html_text.main_text(f"<body>{menu}<{mark}>{article}</{mark}><footer><div>us</div></footer></body>", learned).split("\n") == expected
+    short = f"<p>{inner}</p>" + listed(["<a>one</a>"] * 5)
+    assert html_text.main_text(f"<body>{menu}<article>{short}</article>{menu}</body>", learned).split("\n") == [inner, *["one"] * 5]
+
+
 def test_benchmark_leaks_also_when_refilled(spark):
     item = "A train leaves the old station with 40 people, drives 12 km towards Berlin and stops near Anna, where 40 people step out."
     refilled = item.replace("40", "75").replace("12", "31").replace("Berlin", "Madrid").replace("km", "miles")
