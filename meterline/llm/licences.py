@@ -1,7 +1,7 @@
 """Licence recognition: known sentences become identifiers, and ordered rules over them name the licence.
 
-Everything is a column expression. A text is read twice, once with line breaks as
-sentence ends (notices) and once flowing (wrapped licence texts).
+Everything is a column expression. Sentences may run over several lines, as wrapped
+licence texts do; a notice on a line of its own is a sentence too, even without a stop.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Licence sentences in normal form: lower case, words and numbers only.
+# Licence sentences in normal form: lower case, words and numbers only. Colons and semicolons end a sentence.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
@@ -19,9 +19,11 @@ SENTENCES = {
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "apache-grant": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "gpl-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "apache-grant": "licensed under the apache license version 2 0 the license",
+    "apache-comply": "you may not use this file except in compliance with the license",
+    "gpl-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mit-named": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "apache-named": "licensed under the apache license version 2 0",
@@ -39,7 +41,7 @@ RULES = (
     ("BSD-3-Clause", "permissive", ("bsd-grant", "bsd-names")),
     ("BSD-2-Clause", "permissive", ("bsd-grant",)),
     ("Apache-2.0", "permissive", ("apache-grant",)),
-    ("GPL-3.0", "copyleft", ("gpl-grant", "gpl-hope")),
+    ("GPL-3.0", "copyleft", ("gpl-grant",)),
     ("GPL-3.0", "copyleft", ("gpl-named",)),
     ("GPL-3.0", "copyleft", ("gpl-licensed",)),
     ("CC-BY-NC-4.0", "restricted", ("by-nc-named",)),
@@ -53,11 +55,26 @@ RULES = (
 _HINT = r"(?i)licen[sc]e|rights reserved|permission (is|to use)|redistribution and use|free software"
 
 
-def _identifiers(text: Column, ends: str) -> Column:
+# A paragraph ends at a line without letters and numbers, such as an empty line of a comment; a sentence ends at a mark before white space.
+_ENDS = r"\n[^\p{L}\p{N}\n]*(?=\n)|(?<=[.:;!?])\s+"
+
+
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
+
+
+def _identifiers(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    plain = F.transform(F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     known = F.create_map(*(F.lit(x) for x in chain.from_iterable((s, i) for i, s in SENTENCES.items())))
-    return F.filter(F.transform(plain, lambda s: F.element_at(known, s)), lambda i: i.isNotNull())
+    name = lambda sentence: F.element_at(known, sentence)
+
+    def set_apart(sentence: Column) -> Column:
+        """The sentence, or what its lines hold if some of them are known sentences themselves."""
+        lines = F.transform(F.split(sentence, "\n"), _plain)
+        apart = F.transform(lines, lambda x: F.when(name(x).isNotNull(), F.concat(F.lit("\n"), x, F.lit("\n"))).otherwise(x))
+        return F.when(name(_plain(sentence)).isNotNull(), F.array(_plain(sentence))).otherwise(F.transform(F.split(F.array_join(apart, " "), "\n"), lambda x: F.trim(x)))
+
+    return F.filter(F.transform(F.flatten(F.transform(F.split(text, _ENDS), set_apart)), name), lambda i: i.isNotNull())
 
 
 def licences(docs: DataFrame) -> DataFrame:
@@ -68,12 +85,11 @@ def licences(docs: DataFrame) -> DataFrame:
     Whole texts are scanned; only doc_id and text are read.
     """
     hinted = F.col("text").rlike(_HINT)
-    # A sentence ends at a stop, colon or semicolon before white space.
-    by_line, flowing = _identifiers(F.col("text"), r"\n|(?<=[.:;!?])\s+"), _identifiers(F.col("text"), r"\n\s*\n|(?<=[.:;!?])\s+")
     none = F.array().cast("array<string>")
-    found = docs.select("doc_id", F.when(hinted, by_line).otherwise(none).alias("lines"), F.when(hinted, flowing).otherwise(none).alias("flow"))
-    found = found.select("doc_id", F.when(F.size("flow") > F.size("lines"), F.col("flow")).otherwise(F.col("lines")).alias("sentences"))
+    found = docs.select("doc_id", F.when(hinted, _identifiers(F.col("text"))).otherwise(none).alias("sentences"))
     order = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
+    # The BSD text itself begins with this line.
+    order = F.replace(order, F.lit(" reserved  bsd-grant "), F.lit(" bsd-grant "))
     hits = F.array_compact(
         F.array(*(F.when(order.like("%" + "%".join(f" {i} " for i in ids) + "%"), F.struct(F.lit(n).alias("name"), F.lit(u).alias("use"))) for n, u, ids in RULES))
     )

@@ -154,6 +154,54 @@ def test_licences_by_ordered_sentences(spark):
     assert sorted(found[5][0]) == ["MIT", "proprietary"] and found[5][1] == "restricted"
 
 
+APACHE = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+BSD = """Copyright (c) 2020, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
+
+def test_licence_headers_as_files_carry_them(spark):
+    comment = lambda text: "\n".join(f"# {line}".rstrip() for line in text.split("\n"))
+    texts = [APACHE, comment(APACHE), GPL, comment(GPL), "Licensed under CC BY-NC 4.0\n" + MIT, MIT + "\nReleased under the MIT License\nmore", BSD]
+    found = [(sorted(r["licences"]), r["use"]) for r in licences.licences(documents(spark, texts)).orderBy("doc_id").collect()]
+    apache, gpl = (["Apache-2.0"], "permissive"), (["GPL-3.0"], "copyleft")
+    assert found == [apache, apache, gpl, gpl, (["CC-BY-NC-4.0", "MIT"], "restricted"), (["MIT"], "permissive"), (["BSD-2-Clause"], "permissive")]
+
+
 def test_language_on_texts_not_learned_from(spark):
     words = {"aa": ["the", "and", "with", "thing", "other"], "bb": ["der", "und", "nicht", "schön", "über"], "cc": ["que", "para", "años", "ción", "los"]}
     draw = random.Random(4)
