@@ -2,14 +2,16 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, and
 case and punctuation go. Windows of the benchmark's templates are looked up in
-every document. Hits that line up with one item are then checked slot by slot: the
-same filler of the item must always meet the same filler in the document, so a
-re-parameterised question is caught and an accidental likeness is not.
+every document; those made mostly of slots, and short items, by their exact words.
+Hits near each other are then put together, as names of another length move what
+follows, and checked slot by slot: where the same filler of the item meets different
+fillers in the document, only the commonest counts as found. So a re-parameterised
+question is caught and an accidental likeness is not.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +24,8 @@ from meterline.llm.hashing import U64, Words, blocks, hash_words, inside, window
 WINDOW_WORDS = 8
 LITERAL_WORDS = 4
 LEAST_COVERED = 0.5
+# How far refilled slots may move the words around a hit, and how many literal words in a row show that they did.
+DRIFT, RUN_WORDS = 4, 3
 ITEMS_AT_ONCE = 50_000
 PUNCTUATION = b"!\"'(),-./:;?[]`{}"
 UNITS = ("kg", "g", "mg", "lb", "oz", "km", "m", "cm", "mm", "mi", "miles", "mile", "feet", "ft", "inches", "hours", "hour", "minutes", "minute", "seconds", "days", "dollars", "euros", "cents", "percent", "liters", "litres", "ml", "kilometers", "meters", "metres", "grams", "kilograms", "pounds")
@@ -38,9 +42,6 @@ class Template:
     plain: np.ndarray
     shape: np.ndarray
 
-    def windows(self, size: int) -> np.ndarray:
-        return window_hashes(self.shape, size)
-
 
 def _lower(text: bytes) -> bytes:
     """In lower case, with every byte at its place."""
@@ -74,62 +75,109 @@ def templates(texts: list[bytes]) -> Template:
     return Template(words, words.hashes, shape)
 
 
+def _runs(same: np.ndarray, literal: np.ndarray) -> np.ndarray:
+    """Where `same` holds in a row for at least RUN_WORDS literal words."""
+    edges = np.flatnonzero(np.diff(same.astype(np.int8), prepend=0, append=0))
+    before = np.concatenate([[0], np.cumsum(same & literal)])
+    found = np.zeros(len(same), bool)
+    for start, end in zip(edges[::2], edges[1::2], strict=True):
+        found[start:end] = before[end] - before[start] >= RUN_WORDS
+    return found
+
+
 class Benchmark:
-    """Template windows of some benchmark items, ready to look up.
+    """Windows of some benchmark items, ready to look up.
 
-    A window needs LITERAL_WORDS words that are no slots. An item shorter than a
-    window is one window; one with too few literal words cannot be recognised.
+    A window with LITERAL_WORDS words that are no slots is looked up as a template,
+    any other by its exact words. An item shorter than a window is one window.
     """
 
     def __init__(self, items: list[tuple[int, str]]):
         made = templates([(t or "").encode() for _, t in items])
         self.items, self.plain, self.shape = [], [], []
-        self.windows: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        # By size and whether words must be exact.
+        self.windows: dict[tuple[int, bool], dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for (item, _), first, count in zip(items, made.words.firsts, made.words.counts, strict=True):
             plain, shape = made.plain[first : first + count], made.shape[first : first + count]
             size = min(WINDOW_WORDS, int(count))
-            literal = np.convolve(shape > UNIT, np.ones(size), "valid") if size else []
-            for at, value in enumerate(window_hashes(shape, size) if size else []):
-                if literal[at] >= LITERAL_WORDS:
-                    self.windows[size][int(value)].append((len(self.items), at))
+            if size:
+                exact = np.convolve(shape > UNIT, np.ones(size), "valid") < LITERAL_WORDS
+                for at, value in enumerate(np.where(exact, window_hashes(plain, size), window_hashes(shape, size)).tolist()):
+                    # Words of punctuation only have no hash.
+                    if plain[at : at + size].any():
+                        self.windows[size, bool(exact[at])][value].append((len(self.items), at))
             self.items.append(item)
             self.plain.append(plain)
             self.shape.append(shape)
-        self.windows = {size: dict(found) for size, found in self.windows.items()}
+        self.windows = {kind: dict(found) for kind, found in self.windows.items()}
         self.filters = {}
-        for size, found in self.windows.items():
-            self.filters[size] = np.zeros(1 << _FILTER_BITS, bool)
-            self.filters[size][np.array(list(found), np.uint64) >> U64(64 - _FILTER_BITS)] = True
-
-    def _matches(self, plain: np.ndarray, shape: np.ndarray, hits: set[tuple[int, int]], least: float) -> Iterator[tuple[int, int, int, float, int]]:
+        for kind, found in self.windows.items():
+            self.filters[kind] = np.zeros(1 << _FILTER_BITS, bool)
+            self.filters[kind][np.array(list(found), np.uint64) >> U64(64 - _FILTER_BITS)] = True
+
+    def _same(self, index: int, plain: np.ndarray, shape: np.ndarray, shift: int, exact: bool) -> np.ndarray:
+        """Which words of an item a text has `shift` words later."""
+        own, other = (self.plain[index], plain) if exact else (self.shape[index], shape)
+        low, high = max(0, -shift), min(len(own), len(other) - shift)
+        same = np.zeros(len(own), bool)
+        if low < high:
+            same[low:high] = own[low:high] == other[low + shift : high + shift]
+        return same
+
+    def _passage(self, index: int, plain: np.ndarray, shape: np.ndarray, exact: dict[int, bool]) -> tuple[int, int, float, int]:
+        """First word, words and share covered, and refilled slots, of an item around some shifts near each other."""
+        item, own = self.plain[index], self.shape[index]
+        same = {shift: self._same(index, plain, shape, shift, e) for shift, e in exact.items()}
+        best = max(same, key=lambda shift: same[shift].sum())
+        place, order = np.full(len(item), -1), np.arange(len(item))
+        if not same[best].all():
+            every = all(exact.values())
+            for shift in range(min(exact) - DRIFT, max(exact) + DRIFT + 1):
+                if shift not in same:
+                    same[shift] = self._same(index, plain, shape, shift, every)
+            for shift in sorted(same, key=lambda shift: -same[shift].sum()):
+                found = _runs(same[shift], (own > UNIT) | exact.get(shift, every))
+                place = np.where(found & (place < 0), order + shift, place)
+        place = np.where(same[best] & (place < 0), order + best, place)
+        covered = np.flatnonzero(place >= 0)
+        slots = covered[own[covered] <= UNIT]
+        pairs = Counter(zip(item[slots].tolist(), plain[place[slots]].tolist(), strict=True))
+        fillers: dict[int, int] = {}
+        for there, here in sorted(pairs, key=lambda p: (-pairs[p], p[0] != p[1])):
+            fillers.setdefault(there, here)
+        words = len(covered) - sum(n for (there, here), n in pairs.items() if fillers[there] != here)
+        first = max(0, int(place[covered[0]] - covered[0]))
+        return first, words, words / len(item), sum(there != here for there, here in fillers.items())
+
+    def _matches(self, plain: np.ndarray, shape: np.ndarray, hits: dict[int, dict[int, bool]], least: float) -> Iterator[tuple[int, int, int, float, int]]:
         """Item, first word, words and share covered, and refilled slots, of the best place of each item."""
-        best: dict[int, tuple] = {}
-        for index, shift in hits:
-            item, own = self.plain[index], self.shape[index]
-            low, high = max(0, -shift), min(len(item), len(plain) - shift)
-            same = own[low:high] == shape[low + shift : high + shift]
-            there, here = item[low:high][same], plain[low + shift : high + shift][same]
-            slots = own[low:high][same] <= UNIT
-            pairs = set(zip(there[slots].tolist(), here[slots].tolist(), strict=True))
-            consistent = len(pairs) == len({a for a, _ in pairs})
-            covered = int(same.sum())
-            if consistent and covered >= least * len(item) and covered > best.get(index, (0, 0))[1]:
-                best[index] = (shift + low, covered, covered / len(item), sum(a != b for a, b in pairs))
-        for index, found in best.items():
-            yield (self.items[index], *found)
+        for index, exact in hits.items():
+            groups: list[dict[int, bool]] = []
+            for shift in sorted(exact):
+                if not groups or shift - next(reversed(groups[-1])) > len(self.plain[index]) // 2:
+                    groups.append({})
+                groups[-1][shift] = exact[shift]
+            found = max((self._passage(index, plain, shape, group) for group in groups), key=lambda f: f[1])
+            if found[1] >= least * len(self.plain[index]):
+                yield (self.items[index], *found)
 
     def search(self, texts: list[bytes], least: float) -> Iterator[tuple[int, tuple]]:
         """(index of the text, match) for every item that a text holds."""
         made = templates(texts)
         firsts = made.words.firsts
-        hits: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        for size, known in self.windows.items():
-            values = made.windows(size)
-            likely = np.flatnonzero(self.filters[size][values >> U64(64 - _FILTER_BITS)] & inside(made.words.text, size))
+        # By text and item: the shifts found, and whether only by exact words.
+        hits: dict[int, dict[int, dict[int, bool]]] = defaultdict(lambda: defaultdict(dict))
+        for (size, exact), known in self.windows.items():
+            values = window_hashes(made.plain if exact else made.shape, size)
+            likely = np.flatnonzero(self.filters[size, exact][values >> U64(64 - _FILTER_BITS)] & inside(made.words.text, size))
             for at in likely.tolist():
                 for index, place in known.get(int(values[at]), ()):
                     text = int(made.words.text[at])
-                    hits[text].add((index, at - int(firsts[text]) - place))
+                    found = hits[text][index]
+                    # One exact copy of a whole item is enough.
+                    if not (exact and found and size == len(self.plain[index])):
+                        shift = at - int(firsts[text]) - place
+                        found[shift] = exact and found.get(shift, True)
         for text, found in sorted(hits.items()):
             own = slice(firsts[text], firsts[text] + made.words.counts[text])
             for match in sorted(self._matches(made.plain[own], made.shape[own], found, least)):
@@ -143,7 +191,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
     the item found in place, and their share of it, at least `least`), n_refilled
     (distinct slots with another filler). The benchmark (item_id, text) is a query set
     searched in blocks of ITEMS_AT_ONCE items, each against all documents. Null and
-    empty texts on either side match nothing; repeated items match alike.
+    empty texts on either side match nothing; repeated items match alike. An item of
+    few words is found wherever these words stand.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, covered double, n_refilled long"
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]

@@ -267,7 +267,19 @@ def test_benchmark_leaks_also_when_refilled(spark):
     texts = [prose(1, 50) + ". " + item + " " + prose(2, 50), refilled, crossed, item.upper(), None, "", prose(3, 200)]
     items = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
     found = {r["doc_id"]: r for r in decontamination.contaminated(documents(spark, texts), items).collect()}
-    assert sorted(found) == [0, 1, 3] and found[1]["n_refilled"] == 4 and {r["item_id"] for r in found.values()} == {7}
+    assert sorted(found) == [0, 1, 2, 3] and found[1]["n_refilled"] == 4 and {r["item_id"] for r in found.values()} == {7}
+    assert found[2]["n_words"] == found[0]["n_words"] - 1
+
+
+def test_benchmark_leaks_with_longer_names_and_items_of_slots(spark):
+    item = "On the way from Berlin the old bus stops near Anna and then it turns to Madrid where all the people sing until Peter brings them some more tea"
+    longer = item.replace("Berlin", "New York").replace("Anna", "Mary Ann Lee").replace("Madrid", "Los Angeles").replace("Peter", "Old Tom")
+    numbers = "1 1 2 3 5 8 13 21 34 55 89 144"
+    texts = [prose(1, 30) + ". " + longer + ". " + prose(2, 30), f"so {numbers} and on", "so 2 4 6 8 10 12 14 16 18 20 22 24", "Say: Blue whale!", "a whale, blue", "- - -"]
+    items = spark.createDataFrame([(1, item), (2, numbers), (3, "blue whale"), (4, "-")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r for r in decontamination.contaminated(documents(spark, texts), items).collect()}
+    assert sorted(found) == [(0, 1), (1, 2), (3, 3)]
+    assert found[0, 1]["covered"] > 0.95 and found[0, 1]["first_word"] == 30 and found[1, 2]["covered"] == 1
 
 
 def test_empty_tables_give_empty_results(spark):
