@@ -21,7 +21,11 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those whose best language fits them badly."""
+    """Drop documents without a letter, and those whose best language fits them badly.
+
+    Languages are learned from the column lang. Where it is null in every row, all
+    documents with a letter are kept.
+    """
     return language.keep_identified(docs, language.fit(docs), LEAST_LANGUAGE_SCORE)
 
 

@@ -151,12 +151,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
-    """The documents, unchanged, whose language is known with at least this score."""
+    """The documents, unchanged, whose language is known with at least this score.
+
+    A model that knows no language cannot judge any: then all with a letter are kept.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches):
-            names, scores = model.predict([t.decode() for t in texts])
-            yield batch.filter(pa.array([n != UNKNOWN and s >= least_score for n, s in zip(names, scores, strict=True)]))
+            decoded = [t.decode() for t in texts]
+            if model.languages:
+                kept = [n != UNKNOWN and s >= least_score for n, s in zip(*model.predict(decoded), strict=True)]
+            else:
+                kept = [_LETTER.search(t) is not None for t in decoded]
+            yield batch.filter(pa.array(kept))
 
     return docs.mapInArrow(keep, docs.schema)
 

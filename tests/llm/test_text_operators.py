@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterline.llm import decontamination, html_text, jaccard_join, language, licences, line_quality, packing, pii, quality_rules, spans
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -215,6 +216,12 @@ def test_language_on_texts_not_learned_from(spark):
     assert language.identify(docs, language.fit(docs.where("false"))).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = documents(spark, ["some words", None, "", "123 !", "слова"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 4]
+
+
 def test_line_quality_on_texts_not_learned_from(spark):
     rows = [(i, "\n".join((prose(9 * i + k, 12) + ".") if i % 2 else "#%& ".join(prose(9 * i + k, 6).split()) for k in range(6)), i % 2) for i in range(200)]
     docs = spark.createDataFrame(rows + [(900, None, 0), (901, "", 0)], "doc_id long, text string, quality int")
