@@ -2,7 +2,8 @@
 
 Everything is a column expression, so whole texts stay in Spark's own engine. A
 pattern splits the text into matches and the gaps between them; positions follow
-from their lengths, and the end of the gap before a match is its context.
+from their lengths. The end of the gap before a match is its context, and a match
+close behind another of its kind shares that one's context, as in lists.
 """
 
 from __future__ import annotations
@@ -49,10 +50,27 @@ CARD = Kind(
     None, 0.8, r"card|visa|credit|karte|carte|tarjeta", 0.2,
 )
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.6, r"phone|call|tel|mobil|fax|anruf|llam")
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Groups of four, with or without spaces, of each country's length; countries not listed may have any."""
+    sized = [
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, countries in IBAN_LENGTHS.items()
+    ]
+    listed = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}+(?:\x20?[A-Z0-9]{{1,3}})?+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*sized, other])})(?![A-Za-z0-9])"
+
+
 IBAN = Kind(
-    "iban",
-    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
-    None, 0.9, r"iban|account|konto|compte|cuenta", 0.1,
+    "iban", _iban_pattern(), None, 0.9, r"iban|account|konto|compte|cuenta", 0.1,
 )
 # Social security numbers have no checksum: only words nearby confirm them.
 SSN = Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.2, r"social security|\bssn\b|tax id")
@@ -120,9 +138,18 @@ def _with_matches(docs: DataFrame, kinds: tuple[Kind, ...], text: str) -> DataFr
     return docs.withColumns(gaps)
 
 
-def _score(kind: Kind, gap: Column) -> Column:
-    near = F.lower(F.right(gap, F.lit(CONTEXT_CHARACTERS))).rlike(kind.near)
-    return F.lit(kind.score) + F.when(near, F.lit(kind.boost)).otherwise(F.lit(0.0))
+def _scores(kind: Kind) -> Column:
+    """The score of each match, and one more for the text after the last."""
+    matches, gaps = F.col(f"_m_{kind.name}"), F.col(f"_g_{kind.name}")
+
+    def mark(gap: Column, i: Column) -> Column:
+        near = F.lower(F.right(gap, F.lit(CONTEXT_CHARACTERS))).rlike(kind.near)
+        close = (i > 0) & (F.length(F.get(matches, i - 1)) + F.length(gap) < CONTEXT_CHARACTERS)
+        return F.when(near, "N").when(close, "c").otherwise("-")
+
+    # Each run of close matches behind a near one becomes near.
+    marks = F.regexp_replace(F.array_join(F.transform(gaps, mark), ""), r"(?<=N)c|(?!^)\Gc", "N")
+    return F.transform(F.split(marks, ""), lambda m: F.lit(kind.score) + F.when(m == "N", F.lit(kind.boost)).otherwise(F.lit(0.0)))
 
 
 def _spans(kind: Kind) -> Column:
@@ -130,15 +157,16 @@ def _spans(kind: Kind) -> Column:
     matches, gaps = F.col(f"_m_{kind.name}"), F.col(f"_g_{kind.name}")
     lengths = F.transform(matches, lambda m, i: (F.length(m) + F.length(F.get(gaps, i))).cast("bigint"))
 
-    def span(before: Column, i: Column) -> Column:
-        match, gap = F.get(matches, i), F.get(gaps, i)
-        start = before + F.length(gap)
+    def span(known: Column, i: Column) -> Column:
+        match = F.get(matches, i)
+        start = known["before"] + F.length(F.get(gaps, i))
         return F.struct(
             F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"),
-            _score(kind, gap).alias("score"), _confirmed(kind, match).alias("ok"),
+            known["score"].alias("score"), _confirmed(kind, match).alias("ok"),
         )
 
-    found = F.filter(F.transform(_before(lengths), span), lambda s: s["ok"] & (s["score"] >= LEAST_SCORE))
+    known = F.zip_with(_before(lengths), F.slice(_scores(kind), F.lit(1), F.size(matches)), lambda b, s: F.struct(b.alias("before"), s.alias("score")))
+    found = F.filter(F.transform(known, span), lambda s: s["ok"] & (s["score"] >= LEAST_SCORE))
     slim = F.transform(found, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
     empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,score:double>>")
     return F.when(F.size(matches) > 0, slim).otherwise(empty)
@@ -158,12 +186,12 @@ def _without(kind: Kind) -> Column:
     """The text with the kind's confirmed spans replaced."""
     matches, gaps = F.col(f"_m_{kind.name}"), F.col(f"_g_{kind.name}")
 
-    def part(gap: Column, i: Column) -> Column:
+    def part(score: Column, i: Column) -> Column:
         match = F.get(matches, i)
-        hit = _confirmed(kind, match) & (_score(kind, gap) >= LEAST_SCORE)
-        return F.concat(gap, F.when(match.isNull(), "").when(hit, f"<{kind.name.upper()}>").otherwise(match))
+        hit = _confirmed(kind, match) & (score >= LEAST_SCORE)
+        return F.concat(F.get(gaps, i), F.when(match.isNull(), "").when(hit, f"<{kind.name.upper()}>").otherwise(match))
 
-    return F.when(F.size(matches) > 0, F.array_join(F.transform(gaps, part), "")).otherwise(F.col("text"))
+    return F.when(F.size(matches) > 0, F.array_join(F.transform(F.slice(_scores(kind), F.lit(1), F.size(gaps)), part), "")).otherwise(F.col("text"))
 
 
 def redacted(docs: DataFrame, kinds: tuple[Kind, ...] = (EMAIL, PHONE, CARD, IBAN, SSN, IP)) -> DataFrame:

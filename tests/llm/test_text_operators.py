@@ -138,6 +138,18 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[1]["text"] is None and clean[3]["text"] == "no data" and clean[0]["score"] == 0.5
 
 
+def test_account_numbers_before_capitals_and_listed_security_numbers(spark):
+    # Made-up and specimen numbers.
+    numbers = [f"{100 + i}-45-6789" for i in range(12)]
+    texts = ["ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "BE68 5390 0754 7034 EUR, DE89370400440532013000 and NO93 8601 1117 947 NOK", "Social security numbers: 123-45-6789, 987-65-4321",
+             "SSN " + ", ".join(numbers), "Part " + ", ".join(numbers) + ". " + "x" * 50 + " ssn 123-45-6789" + "y " * 30 + "123-45-6780"]
+    found = pii.personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    cut = [[text[s["start"] : s["end"]] for s in [*row["iban"], *row["ssn"]]] for text, row in zip(texts, found, strict=True)]
+    assert cut == [["ES91 2100 0418 4502 0005 1332"], ["BE68 5390 0754 7034", "DE89370400440532013000", "NO93 8601 1117 947"], ["123-45-6789", "987-65-4321"], numbers, ["123-45-6789"]]
+    clean = [r["text"] for r in pii.redacted(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[0] == "<IBAN> BIC CAIXESBB" and clean[2] == "Social security numbers: <SSN>, <SSN>" and clean[3].count("<SSN>") == 12
+
+
 def test_quality_rules_count_and_reject(spark):
     good = ".\n".join(prose(i, 30) for i in range(5)) + "."
     menu = "\n".join("Home | News | Shop | Contact | " + prose(i, 12) for i in range(9))
