@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-ENDS = tuple(".!?:;,\"'”’)。！？")
+# Punctuation, quotes and brackets of any script that can close a line of running text.
+LINE_END = r"[\p{Po}\p{Pe}\p{Pf}\p{Pi}&&[^#%&*@/\\·•†‡]]"
+# Marks outside ASCII with Unicode's property Sentence_Terminal, and the Tibetan ones.
+_SENTENCE_MARKS = (
+    r"\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D-\u083E\u0964-\u0965\u0F0D-\u0F0E\u104A-\u104B\u1362\u1367-\u1368"
+    r"\u166E\u1735-\u1736\u17D4-\u17D5\u1803\u1809\u1944-\u1945\u1AA8-\u1AAB\u1B4E-\u1B4F\u1B5A-\u1B5B\u1B5E-\u1B5F\u1B7D-\u1B7F"
+    r"\u1C3B-\u1C3C\u1C7E-\u1C7F\u203C-\u203D\u2047-\u2049\u2CF9-\u2CFB\u2E2E\u2E3C\u2E53-\u2E54\u2E60-\u2E61\u3002\uA4FF\uA60E-\uA60F"
+    r"\uA6F3\uA6F7\uA876-\uA877\uA8CE-\uA8CF\uA92F\uA9C8-\uA9C9\uAA5D-\uAA5F\uAAF0-\uAAF1\uABEB\uFE12\uFE15-\uFE16\uFE52\uFE56-\uFE57"
+    r"\uFF01\uFF0E\uFF1F\uFF61"
+)
+# Stops count before white space only, as they also stand in numbers and addresses. Thai and Lao write no marks.
+SENTENCE_END = rf"""\S[.!?…]["'\p{{Pe}}\p{{Pf}}\p{{Pi}}]*\s|[{_SENTENCE_MARKS}\p{{IsThai}}\p{{IsLao}}]"""
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MOST_LOST = 0.5
@@ -31,14 +42,14 @@ def _words(text: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is no running text: symbols, menus, shouting, boilerplate, or unfinished long lines."""
+    """Whether a line is no running text: symbols, menus, shouting, boilerplate, or long lines without any end of a sentence."""
     length = F.length(line)
     symbols = _count(line, SYMBOLS + "{}[]~^_=")
     bars = _count(line, "|·›»>")
     shouting = (length > 40) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
-    unfinished = (length > 200) & ~F.right(F.rtrim(line), F.lit(1)).isin(*ENDS)
+    endless = (length > 200) & ~F.right(F.rtrim(line), F.lit(1)).rlike(LINE_END) & ~line.rlike(SENTENCE_END)
     phrases = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * 10 > length) | (bars >= 3) | shouting | unfinished | ((length < 200) & phrases)
+    return (symbols * 10 > length) | (bars >= 3) | shouting | endless | ((length < 200) & phrases)
 
 
 def quality_report(docs: DataFrame, most_lost: float = MOST_LOST) -> DataFrame:

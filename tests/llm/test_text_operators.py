@@ -159,6 +159,15 @@ def test_quality_rules_count_and_reject(spark):
     assert found[5]["n_dup_lines"] == 5 and found[1]["n_symbols"] == 36 and found[0]["clean_text"] == good
 
 
+def test_long_lines_with_any_end_of_a_sentence_are_kept(spark):
+    words, others = prose(9, 80), prose(10, 80)
+    open_end = f"{prose(1, 60)}. {words}"
+    closed = [words + mark for mark in ("…", "»", "।", "؟", "۔", "”", "]")]
+    inside = [f"{words}{mark}{others}" for mark in ("! ", ".) ", "。", "। ")]
+    found = quality_rules.quality_report(documents(spark, [open_end, *closed, *inside, words, words + " •", words + " 3.5 a.b " + others])).orderBy("doc_id").collect()
+    assert [r["kept"] for r in found] == [True] * 12 + [False] * 3 and found[0]["clean_text"] == open_end
+
+
 def test_licences_by_ordered_sentences(spark):
     wrapped = "\n".join(re.findall(r".{1,60}(?:\s|$)", ". ".join(licences.SENTENCES[i] for i in ("mit-grant", "mit-notice", "as-is")) + "."))
     texts = [wrapped, "Text.\nLicensed under CC BY-NC 4.0.\nMore.", "A licence to print money.", None, "", "All rights reserved. Released under the MIT License."]
