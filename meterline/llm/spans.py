@@ -1,9 +1,8 @@
 """Removal of long passages that repeat across documents, at any place and of any length from 50 words up.
 
-The words of all documents form a De Bruijn graph whose edges are k-word runs.
-Instead of every edge, each document keeps only those with the smallest hash
-among all edges of some 50-word window: equal windows keep equal edges, so a path
-without branches shrinks to a few marks. Marks that occur in two documents lead to
+Each document is marked by minimizers: of all 25-word runs (edges) in a 50-word
+window, the one with the smallest hash. Equal windows have equal marks, so a few
+marks stand for all windows. Marks that occur in two documents lead to
 the places where a passage may repeat; only there, whole 50-word windows are
 hashed and joined to the smallest document that holds them. The covered words are
 then cut by their positions in the source text.
