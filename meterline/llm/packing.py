@@ -131,13 +131,14 @@ class Room:
     """What a sequence holds at most, and how the three capacities weigh in the choice of a sequence.
 
     documents and attention default to what the token capacity implies, so that
-    they bind only when set lower.
+    they bind only when set lower. By default tokens decide, and where they leave
+    about the same room, the sequence that is fuller in the other two is taken.
     """
 
     tokens: int = SEQUENCE_TOKENS
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     by: str = "norm"
 
     @property

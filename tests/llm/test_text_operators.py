@@ -124,6 +124,11 @@ def test_best_fit_respects_every_capacity(by):
         assert offsets[own].tolist() == (np.cumsum(lengths[own]) - lengths[own]).tolist()
 
 
+def test_best_fit_fills_the_sequence_with_less_room_for_attention():
+    # 70 + 20 and 50 + 40 leave the same room for tokens.
+    assert packing.best_fit(np.array([70, 50, 40, 20, 10]), packing.Room(100))[0].tolist() == [0, 1, 1, 0, 0]
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Made-up addresses and numbers.
     text = "🙂 mail a.b@mail.example.com now, 10.0.0.256 or 10.0.0.25; card 4539 1488 0343 6467, 1234567890123456; call +1 (555) 010-9999. IBAN GB82 WEST 1234 5698 7654 32"
