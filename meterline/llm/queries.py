@@ -7,10 +7,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontamination, html_text, jaccard_join, language, licences, line_quality, packing, pii, quality_rules, spans
+from meterline.llm import (
+    alignment,
+    decontamination,
+    html_text,
+    jaccard_join,
+    language,
+    licences,
+    line_quality,
+    packing,
+    pii,
+    quality_rules,
+    spans,
+    urls,
+)
 from meterline.llm.shared import stored
 
 
+URL_RULES = [
+    urls.Rule("block", "net/"),
+    urls.Rule("allow", "example.net/en/"),
+    urls.Rule("block", "example.com/de/"),
+    urls.Rule("allow", "org/fr/"),
+]
+
+
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -89,3 +110,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
     return decontamination.contaminated(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary agree on every document, to move a model from one to the other."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(vocabularies, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.alignment_report(_read(spark, folder, "documents"), *paths)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page's URL: by rule, or as a model judges that learned from the URLs with a rule."""
+    pages = _read(spark, folder, "pages")
+    ruled = urls.judge(pages, URL_RULES, None).where("rule is not null")
+    return urls.judge(pages, URL_RULES, urls.fit(ruled))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,14 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored_table(frame: DataFrame) -> DataFrame:
+    """As `stored`, as a compressed table: smaller for lists of numbers, but rows may come back in other partitions."""
+    shared_folder(frame.sparkSession)
+    path = f"{frame.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def small_side(ids: DataFrame) -> DataFrame:
     """A stored table of two or three numbers a row, hinted for broadcast where it holds at most SMALL_ROWS rows."""
     return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
