@@ -192,7 +192,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
     (distinct slots with another filler). The benchmark (item_id, text) is a query set
     searched in blocks of ITEMS_AT_ONCE items, each against all documents. Null and
     empty texts on either side match nothing; repeated items match alike. An item of
-    few words is found wherever these words stand.
+    few words is found wherever these words stand. An empty benchmark matches nothing.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, covered double, n_refilled long"
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
@@ -218,4 +218,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
         block.append((row["item_id"], row["text"]))
         if len(block) == ITEMS_AT_ONCE:
             found, block = add(found, block), []
-    return add(found, block) if block or found is None else found
+    if found is None and not block:
+        return docs.sparkSession.createDataFrame([], schema)
+    return add(found, block) if block else found

@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,34 +29,43 @@ LEAST_TAG, LEAST_WORD = -0.02, 0.1
 # Elements without running text, and words that name page furniture in a class, id or role.
 FURNITURE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "svg", "iframe", "button", "select", "textarea", "head", "title", "dialog", "menu"}
 FURNITURE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])""",
-    re.IGNORECASE,
+    r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget"
 )
+# A class such as has-sidebar tells what a page has, not what the element is.
+STATES = {"has", "have", "hide", "is", "no", "not", "show", "with", "without"}
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_NAME_PARTS = re.compile(r"[a-z]+")
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SPACES = {"br", "img", "td", "th"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|[^<]+|<""",
-    re.DOTALL | re.IGNORECASE,
-)
+_TOKEN = r"""<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)(%s)>|<[!?/][^>]*>|[^<]+|<"""
+# From a tag on whose quotes never close, tags end at any `>`; from one without that on, all is text.
+_TOKENS = [re.compile(p, re.DOTALL | re.IGNORECASE) for p in (_TOKEN % r"""(?:[^>"']++|"[^"]*"|'[^']*')*+""", _TOKEN % "[^>]*+", r"(?!)()()()()|[^<]+|<")]
 
 
 def _tokens(page: str) -> list[tuple[str, str, bool]]:
     """(tag name or empty, text or attributes, whether the tag closes) in page order; comments and scripts left out."""
-    found = []
-    for match in _TOKEN.finditer(page):
-        name = match[3]
-        if name:
-            found.append((name.lower(), match[4], bool(match[2])))
-        elif match[0][0] != "<" or match[0] == "<":
-            found.append(("", match[0], False))
+    found, at = [], 0
+    for pattern in _TOKENS:
+        for match in pattern.finditer(page, at):
+            name, at = match[3], match.end()
+            if name:
+                found.append((name.lower(), match[4], bool(match[2])))
+            elif match[0][0] != "<" or match[0] == "<":
+                found.append(("", match[0], False))
+                if match[0] == "<" and pattern is not _TOKENS[-1] and (page[at : at + 1] in ("!", "?", "/") or page[at : at + 1].isalpha()):
+                    found.pop()
+                    at -= 1
+                    break
+        else:
+            break
     return found
 
 
-def _inside(tokens: list[tuple], wanted) -> list[bool]:
-    """Whether each token lies in a closed element for which wanted(name, attributes, inside an article) holds."""
+def _elements(tokens: list[tuple], wanted) -> list[tuple[int, int, str]]:
+    """First token, last token and name of the closed elements for which wanted(name, attributes, inside an article) holds."""
     opened: dict[str, list[tuple[int, bool]]] = {}
-    change, marks = [0] * (len(tokens) + 1), 0
+    found, marks = [], 0
     for i, (name, value, closes) in enumerate(tokens):
         if not name or name in VOID:
             continue
@@ -64,21 +74,58 @@ def _inside(tokens: list[tuple], wanted) -> list[bool]:
         elif opened.get(name):
             start, hit = opened[name].pop()
             if hit:
-                change[start] += 1
-                change[i + 1] -= 1
+                found.append((start, i, name))
         if name in MARKS:
             marks = max(0, marks + (-1 if closes else 1))
-    depth, found = 0, []
-    for step in change[:-1]:
-        depth += step
-        found.append(depth > 0)
     return found
 
 
+def _covered(count: int, elements: list[tuple[int, int, str]]) -> list[bool]:
+    """Whether each of `count` tokens lies in one of the elements."""
+    change = [0] * (count + 1)
+    for start, end, _ in elements:
+        change[start] += 1
+        change[end + 1] -= 1
+    return [depth > 0 for depth in accumulate(change[:-1])]
+
+
+def _inside(tokens: list[tuple], wanted) -> list[bool]:
+    """Whether each token lies in a closed element that is wanted."""
+    return _covered(len(tokens), _elements(tokens, wanted))
+
+
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or (name == "header" and not in_article):
         return True
-    return "=" in attributes and name not in ("html", "body", *MARKS) and FURNITURE_NAMES.search(attributes) is not None
+    if "=" not in attributes or name in ("html", "body", *MARKS):
+        return False
+    for key, *values in _ATTRIBUTE.findall(attributes):
+        if key.lower() in ("class", "id", "role"):
+            for own in "".join(values).lower().split():
+                parts = _NAME_PARTS.findall(own)
+                if parts and parts[0] not in STATES and any(FURNITURE_NAMES.fullmatch(part) for part in parts):
+                    return True
+    return False
+
+
+def _furniture(tokens: list[tuple], words: list[int]) -> list[bool]:
+    """Whether each token lies in furniture.
+
+    An element that only wraps the page is none, whatever its name: one around the
+    longest marked article, if that has a quarter of the page's words, and a form
+    around most words.
+    """
+    before = [0, *accumulate(words)]
+    size = lambda element: before[element[1] + 1] - before[element[0]]
+    article = max(_elements(tokens, lambda name, *_: name in MARKS), key=size, default=None)
+    if article and size(article) * 4 < before[-1]:
+        article = None
+
+    def wraps(element: tuple[int, int, str]) -> bool:
+        around = article is not None and element[0] < article[0] and article[1] < element[1]
+        return around or (element[2] == "form" and size(element) * 2 > before[-1])
+
+    return _covered(len(tokens), [e for e in _elements(tokens, _is_furniture) if not wraps(e)])
 
 
 @dataclass
@@ -126,12 +173,13 @@ def _whole_article(tokens: list[tuple], start: int, end: int) -> tuple[int, int]
 def main_text(page: str, learned: Weights) -> str:
     """The text of the best region: one line per block, white space inside a block as one space."""
     tokens = _tokens(page)
-    furniture = _inside(tokens, _is_furniture)
+    words = [0 if name else len(value.split()) for name, value, _ in tokens]
+    furniture = _furniture(tokens, words)
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (name, value, _) in enumerate(tokens):
+    for i, (name, _, _) in enumerate(tokens):
         if furniture[i]:
             continue
-        total += learned.of(name) if name else learned.word * len(value.split())
+        total += learned.of(name) if name else learned.word * words[i]
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
@@ -156,7 +204,7 @@ def main_text(page: str, learned: Weights) -> str:
 def fit(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Weights:
     """Learn from about `sample` pages, drawn by a hash, that mark their article; without any, tags weigh alike."""
     marked = pages.select("page_id", "html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    buckets = max(1, pages.count() // sample)
+    buckets = max(1, marked.count() // sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,10 +30,15 @@ SAMPLE_PER_LANGUAGE = 400
 LANDMARKS = 400
 RIDGE = 0.3
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions and circled numbers are none."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
+
+
 def presence(segments: list[str]) -> np.ndarray:
     """One row per segment, 1 where one of its n-grams falls in the slot."""
     codes = np.frombuffer("".join(segments).lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -67,7 +72,7 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text; without a letter, `UNKNOWN` and 0."""
         named, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if self.languages and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and has_letter(t)]
         segments, owner = [], []
         for i in known:
             own = [texts[i][at : at + SEGMENT] for at in range(0, len(texts[i]), SEGMENT)]
@@ -130,7 +135,7 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMod
                 random = np.random.default_rng(int(doc) % (1 << 62))
                 for size in (SEGMENT, int(random.integers(15, 200))):
                     at = int(random.integers(0, max(1, len(text) - size + 1)))
-                    if _LETTER.search(text[at : at + size]):
+                    if has_letter(text[at : at + size]):
                         rows.append((int(doc), text[at : at + size], lang))
             yield pd.DataFrame(rows, columns=["doc_id", "text", "lang"])
 
@@ -162,7 +167,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float) -
             if model.languages:
                 kept = [n != UNKNOWN and s >= least_score for n, s in zip(*model.predict(decoded), strict=True)]
             else:
-                kept = [_LETTER.search(t) is not None for t in decoded]
+                kept = [has_letter(t) for t in decoded]
             yield batch.filter(pa.array(kept))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -320,3 +321,35 @@ def test_empty_tables_give_empty_results(spark):
     for result in (jaccard_join.near_duplicate_groups(docs), spans.repeat_digests(docs), packing.pack(packing.tokenized_pieces(docs, TOKENIZER)),
                    pii.personal_data(docs), quality_rules.quality_report(docs), licences.licences(docs), language.identify(docs, language.fit(docs))):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<form id="aspnetForm">{}</form>', '<div class="site-content has-sidebar">{}</div>', '<div class="layout no-sidebar">{}</div>', '<div data-id="menu-1">{}</div>', '<div id="page-menu">{}</div>'],
+)
+def test_main_text_survives_elements_around_the_whole_page(wrapper):
+    learned = html_text.weights({("", True): 100, ("", False): 20})
+    text = prose(12, 90)
+    inner = f'<ul class="main-menu"><li>Home</li></ul><article><p>{text}</p></article><div class="related"><article><p>Read this too</p></article></div><div id="ad-1">Buy</div>'
+    assert html_text.main_text(f"<body>{wrapper.format(inner)}</body>", learned) == text
+
+
+def test_broken_tags_take_no_longer_than_their_length():
+    learned = html_text.weights({})
+    for broken in ('<a "', "<script ", "<!x ", "<a '\">", "</"):
+        begun = time.monotonic()
+        html_text.main_text(broken * (1_000_000 // len(broken)), learned)
+        assert time.monotonic() - begun < 20, broken
+    assert html_text.main_text("<article>1 < 2 and 3 <b>4</b> <a 'x>five</a></article>", learned) == "1 < 2 and 3 4 five"
+
+
+def test_no_language_without_a_letter():
+    model = language.fit_kernel_ridge([prose(i, 20) for i in range(8)], ["aa", "bb"] * 4)
+    assert model.predict(["½ ²", "①", "12 _", ""])[0] == ["und"] * 4 and model.predict(["½ a"])[0] != ["und"]
+
+
+@pytest.mark.parametrize("items", [[], [(1, None)], [(1, "Paris"), (2, "yes")]])
+def test_short_or_missing_benchmark_items_remove_no_documents(spark, tmp_path, items):
+    docs = documents(spark, ["They went to Paris, yes.", None, "", prose(1, 30)])
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.no_benchmarks(spark, docs, str(tmp_path)).count() == 4
