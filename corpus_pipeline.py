@@ -18,6 +18,8 @@ from meterline.llm.queries import tokenizer_path
 from meterline.llm.shared import shared_folder, stored
 
 LEAST_LANGUAGE_SCORE = 0.3
+# Shorter matches, such as a benchmark's one-word answers, occur in any text.
+LEAST_BENCHMARK_WORDS = 8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +38,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold at least LEAST_BENCHMARK_WORDS words of a benchmark item; null and empty texts hold none."""
     leaks = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.where(leaks.n_words >= LEAST_BENCHMARK_WORDS).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
