@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
-from meterline.operators import quotes
+from meterline.operators import nearby, quotes
 from meterline.session import use_wall_clock
 from meterline.sources.readers import read_table
 
 # Average road speed assumed when a stored route carries no usable duration.
 DEFAULT_AVG_SPEED_MPH = 12.0
+# How far a stored route may begin and end from a request that it stands in for.
+MAX_ROUTE_GAP_MILES = 0.25
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,6 +75,14 @@ def route_duration_speed(spark: SparkSession, base_dir: str, avg_speed_mph: floa
     return quotes.route_duration_speed(extract_routes(spark, base_dir), avg_speed_mph)
 
 
+def nearest_routes(spark: SparkSession, base_dir: str, max_miles: float = MAX_ROUTE_GAP_MILES) -> DataFrame:
+    """The closest stored route of every valid request without one of its own, so that it can still be quoted."""
+    routes = extract_routes(spark, base_dir)
+    valid = _requests(spark, base_dir).where(F.size(quotes.field_errors()) == 0)
+    unrouted = valid.select("request_id", *nearby.ENDS, *quotes.request_route_key()).join(routes.select(*S.ROUTE_KEY), S.ROUTE_KEY, "left_anti")
+    return nearby.nearest_routes(unrouted, routes, max_miles)
+
+
 # The same results stated in SQL (DuckDB dialect) ------------------------------
 
 _FIELD_ERRORS_SQL = "list_filter([" + ", ".join(
@@ -179,6 +189,31 @@ SELECT q.request_id, r.distance_meters IS NOT NULL AS route_found, r.distance_me
 FROM req q LEFT JOIN routes r USING (pickup_lat_e6, pickup_lon_e6, dropoff_lat_e6, dropoff_lon_e6)
 """
 
+
+def _gap_sql(end: str) -> str:
+    lat, lon = f"r.{end}_lat_e6 / 1e6", f"r.{end}_lon_e6 / 1e6"
+    return (
+        f"2 * {S.EARTH_RADIUS_MILES} * asin(least(1.0, sqrt(pow(sin(radians({lat} - q.{end}_latitude) / 2), 2) "
+        f"+ cos(radians(q.{end}_latitude)) * cos(radians({lat})) * pow(sin(radians({lon} - q.{end}_longitude) / 2), 2))))"
+    )
+
+
+NEAREST_ROUTES_SQL = f"""
+WITH routes AS ({EXTRACT_ROUTES_SQL}), unrouted AS (
+    SELECT * FROM ({_KEYED_REQUESTS_SQL}) ANTI JOIN routes USING (pickup_lat_e6, pickup_lon_e6, dropoff_lat_e6, dropoff_lon_e6)
+    WHERE len({_FIELD_ERRORS_SQL}) = 0
+), near AS (
+    SELECT q.request_id, r.reply_id, r.distance_meters, {_gap_sql("pickup")} AS first_gap, {_gap_sql("dropoff")} AS last_gap
+    FROM unrouted q JOIN routes r
+        ON abs(r.pickup_lat_e6 / 1e6 - q.pickup_latitude) < 0.01 AND abs(r.dropoff_lat_e6 / 1e6 - q.dropoff_latitude) < 0.01
+), best AS (
+    SELECT request_id, reply_id, first_gap + last_gap AS gap_miles, distance_meters FROM near
+    WHERE first_gap <= {MAX_ROUTE_GAP_MILES} AND last_gap <= {MAX_ROUTE_GAP_MILES}
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY first_gap + last_gap, reply_id) = 1
+)
+SELECT request_id, reply_id, gap_miles, distance_meters FROM unrouted LEFT JOIN best USING (request_id)
+"""
+
 ROUTE_POINTS_SQL = f"""
 WITH routes AS ({EXTRACT_ROUTES_SQL})
 SELECT pickup_lat_e6, pickup_lon_e6, dropoff_lat_e6, dropoff_lon_e6,

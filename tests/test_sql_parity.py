@@ -20,6 +20,7 @@ CASES = [
     (requests.validate_domain, requests.VALIDATE_DOMAIN_SQL),
     (requests.requests_by_area, requests.REQUESTS_BY_AREA_SQL),
     (requests.attach_routes, requests.ATTACH_ROUTES_SQL),
+    (requests.nearest_routes, requests.NEAREST_ROUTES_SQL),
     (requests.request_features, requests.REQUEST_FEATURES_SQL),
     (requests.route_points, requests.ROUTE_POINTS_SQL),
     (profiles.late_arrivals, profiles.LATE_ARRIVALS_SQL),
