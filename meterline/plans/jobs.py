@@ -22,12 +22,16 @@ LOAD_ID = "load_id"
 def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str | None = None) -> None:
     """Clean bronze files into the silver table, replacing what silver held.
 
-    Text files are read with every column as a string; Parquet files with their
+    Text files are read with every column as a string and matched by their headers; Parquet files with their
     own schema. What folder names say (year, month, file metadata) takes no part
     in the checks and is not kept. Extra columns of newer exports pass through.
     """
     use_wall_clock(spark)
-    raw = readers.scan_by_extension(spark, bronze_path, fmt, file_columns_only=True)
+    fmt = fmt or readers.file_format(bronze_path)
+    if fmt == "csv":
+        raw = readers.scan_by_header(spark, bronze_path, S.BRONZE_TRIP_COLUMNS[0])
+    else:
+        raw = readers.scan_by_extension(spark, bronze_path, fmt, file_columns_only=True)
     sinks.write_silver(cleaning.clean_trips(raw), silver_path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +68,35 @@ def scan_by_extension(spark: SparkSession, path: str, fmt: str | None = None, fi
     raise ValueError(f"Unsupported bronze file format: {fmt}")
 
 
+def text_layouts(spark: SparkSession, path: str, name: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the text files below a path, each with its files.
+
+    A header is a line that holds the column name `name`, which no value does. Finding
+    them reads the text once; only headers and file names reach the driver.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    # File names come with escaped characters, while readers take them plain.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    heads = lines.where(F.col("value").contains(name)).select("value", file.alias("file")).groupBy("value").agg(F.collect_set("file").alias("files"))
+    return {tuple(next(csv.reader([row["value"]]))): sorted(row["files"]) for row in heads.collect()}
+
+
+def scan_by_header(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Headered text files in which the same columns may stand in different orders, all as strings.
+
+    Spark takes one header for all files of a read, so files are read by header and put
+    together by column name. A column that some files lack is null in their rows.
+    """
+    layouts = text_layouts(spark, path, name)
+    if len(layouts) < 2:
+        return scan_by_extension(spark, path, "csv", file_columns_only=True)
+    found = None
+    for _, files in sorted(layouts.items()):
+        part = spark.read.option("header", True).option("recursiveFileLookup", True).csv(files)
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    return found
+
+
 def scan_optional(
     spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet"
 ) -> DataFrame | None:

@@ -21,6 +21,7 @@ from meterline.operators.joins import small_side
 from meterline.plans.jobs import LOAD_ID, load_id
 from meterline.session import use_wall_clock
 from meterline.sources import sinks
+from meterline.sources.readers import text_layouts
 
 # A landing folder keeps each delivery's metadata in its path:
 # <root>/landed_at=<time>/source_file=<object key>/<files>.
@@ -42,7 +43,7 @@ def landing_schema(trip_schema: T.StructType | None = None) -> T.StructType:
     return T.StructType(list(trips.fields) + LANDING_METADATA)
 
 
-def _read_landing(reader, landing_root: str, fmt: str, trip_schema: T.StructType | None) -> DataFrame:
+def _read_landing(reader, landing_root: str | list[str], fmt: str, trip_schema: T.StructType | None) -> DataFrame:
     """Landed rows with a declared schema, their file's object key and its landing time.
 
     Where folders do not name the key and time, they are the file's path, from
@@ -58,6 +59,22 @@ def _read_landing(reader, landing_root: str, fmt: str, trip_schema: T.StructType
     return rows.select(*(F.coalesce(c, found[c]).alias(c) if c in found else F.col(c) for c in schema.names))
 
 
+def _read_landed(spark: SparkSession, landing_root: str, fmt: str, trip_schema: T.StructType | None) -> DataFrame:
+    """Everything that has landed; text files are matched by their headers, whatever the order of their columns."""
+    reader = lambda: spark.read.option("basePath", landing_root)
+    names = landing_schema(trip_schema).names
+    layouts = text_layouts(spark, landing_root, S.BRONZE_TRIP_COLUMNS[0]) if fmt == "csv" else {}
+    if len(layouts) < 2:
+        return _read_landing(reader(), landing_root, fmt, trip_schema)
+    declared = {field.name: field for field in (trip_schema or S.BRONZE_CSV_SCHEMA).fields}
+    found = None
+    for header, files in sorted(layouts.items()):
+        own = T.StructType([declared.get(name, T.StructField(name, T.StringType(), True)) for name in header])
+        part = _read_landing(reader(), files, fmt, own)
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    return found.select(*(F.col(n) if n in found.columns else F.lit(None).cast(declared[n].dataType).alias(n) for n in names))
+
+
 def read_landing_stream(
     spark: SparkSession,
     landing_root: str,
@@ -105,7 +122,7 @@ def stream_to_silver(
     stream = read_landing_stream(spark, landing_root, fmt, trip_schema)
 
     def write(batch: DataFrame, _: int) -> None:
-        landed = _read_landing(batch.sparkSession.read, landing_root, fmt, trip_schema)
+        landed = _read_landed(batch.sparkSession, landing_root, fmt, trip_schema)
         write_silver_loads(batch, landed, silver_root)
 
     return (
