@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
+from meterline.sources.readers import path_exists
 
 LINEAR = "Linear Regression"
 FOREST = "Random Forest"
@@ -265,8 +266,7 @@ def load_saved_model(model_root: str) -> tuple[str, PipelineModel]:
     spark = SparkSession.getActiveSession()
     for folder, name in SAVED_MODEL_ORDER:
         path = f"{model_root.rstrip('/')}/{folder}"
-        folder_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        if folder_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder_path):
+        if path_exists(spark, path):
             return name, PipelineModel.load(path)
     raise FileNotFoundError(f"No saved fare model under {model_root}")
 

@@ -6,7 +6,7 @@ Spark from the executors; only row counts reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
@@ -77,9 +77,9 @@ def gold_full_refresh(spark: SparkSession, silver_path: str, gold_root: str) ->
     return out
 
 
-def load_id(key: str = S.SOURCE_FILE):
+def load_id(key: Column | str = S.SOURCE_FILE) -> Column:
     """A short, path-safe identifier of a bronze object key (never read back as a number)."""
-    return F.concat(F.lit("f"), F.substring(F.sha2(F.col(key), 256), 1, 16))
+    return F.concat(F.lit("f"), F.substring(F.sha2(F.col(key) if isinstance(key, str) else key, 256), 1, 16))
 
 
 def require_bronze_keys(key: str = S.SOURCE_FILE):
@@ -91,19 +91,24 @@ def require_bronze_keys(key: str = S.SOURCE_FILE):
 
 
 def mirror_to_silver(spark: SparkSession, delivery: DataFrame, silver_root: str) -> None:
-    """Write a delivery's cleaned rows under the year and month folders of its bronze file.
+    """Clean a delivery and write it under the year and month folders of its bronze file.
+
+    Read the result with `mirrored_silver`. Keys outside 'bronze/' fail the job.
+    """
+    use_wall_clock(spark)
+    checked = delivery.withColumn(S.SOURCE_FILE, require_bronze_keys())
+    write_mirrored(cleaning.clean_per_file(checked), checked.select(S.SOURCE_FILE).distinct(), silver_root)
+
+
+def write_mirrored(silver: DataFrame, files: DataFrame, silver_root: str) -> None:
+    """Write the cleaned rows of some bronze files under the files' year and month folders.
 
     The folder decides the partition, whatever the trips' own dates, so late
     trips sit in the month after their pickup. Each file is its own load
     sub-partition, so writing a file replaces only that file's earlier output;
-    other files of the same month stay. A delivery without a complete row empties
-    its file: a row marked `emptied` takes the old rows' place. Read the result
-    with `mirrored_silver`. Keys outside 'bronze/' fail the job.
+    other files of the same month stay. One of the `files` without a complete row is
+    emptied: a row marked `emptied` takes the old rows' place.
     """
-    use_wall_clock(spark)
-    checked = delivery.withColumn(S.SOURCE_FILE, require_bronze_keys())
-    silver = cleaning.clean_per_file(checked)
-    files = checked.select(S.SOURCE_FILE).distinct()
     empty = files.join(silver.select(S.SOURCE_FILE).distinct(), S.SOURCE_FILE, "left_anti").withColumn(EMPTIED, F.lit(True))
     rows = silver.select(*S.SILVER_COLUMNS, S.SOURCE_FILE, F.lit(False).alias(EMPTIED)).unionByName(empty, allowMissingColumns=True)
     fy, fm = folder_year_month()

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
-from meterline.models import fare
-from meterline.operators import features, quantiles, quotes
+from meterline.models import fare, serving
+from meterline.operators import cleaning, features, quantiles, quotes, star
+from meterline.operators.reports import folder_year_month
 from meterline.plans import requests, trips
 from meterline.session import scratch_path, use_wall_clock
 from meterline.sources.readers import read_table
@@ -145,6 +146,25 @@ def train_fare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return trained_models(spark, base_dir)[1]
 
 
+def retrain_fare_model(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The serving fare model against one retrained with the latest month of files; the better one serves from then on.
+
+    A file's month is that of its folder. Without a `store` of serving models, a new one
+    is made in the session's shared work folder.
+    """
+    use_wall_clock(spark)
+    raw = read_table(spark, base_dir, "trip_raw")
+    month = F.struct(*folder_year_month())
+    latest = raw.select(F.max(F.when(month["folder_year"].isNotNull(), month)).alias("m")).first()["m"]
+    is_new = month.eqNullSafe(F.struct(*(F.lit(part).cast("int") for part in latest or (None, None))))
+
+    def model_rows(part: DataFrame) -> DataFrame:
+        joined = star.star_from_silver(cleaning.clean_trips(part))
+        return features.model_columns(features.trip_features(features.analysis_columns(joined)))
+
+    return serving.retrain(model_rows(raw.where(~is_new)), model_rows(raw.where(is_new)), store or scratch_path(spark, "serving"))
+
+
 def score_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted fare of every feature row by the saved fare model."""
     root, _ = trained_models(spark, base_dir)

@@ -388,11 +388,7 @@ MODEL_COLUMNS_SQL = f"""
 SELECT {", ".join(S.MODEL_COLUMNS)} FROM ({TRIP_FEATURES_SQL})
 """
 
-UNION_BATCHES_SQL = f"""
-SELECT * FROM ({SILVER_SQL})
-UNION ALL
-SELECT
-    TRY_CAST(trunc(CAST(VendorID AS DOUBLE)) AS INTEGER) AS vendor_id,
+TYPED_CONVERSION_SQL = """TRY_CAST(trunc(CAST(VendorID AS DOUBLE)) AS INTEGER) AS vendor_id,
     CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
     CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
     TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
@@ -401,7 +397,13 @@ SELECT
     store_and_fwd_flag, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
     TRY_CAST(trunc(CAST(payment_type AS DOUBLE)) AS INTEGER) AS payment_type,
     fare_amount, extra AS extra_amount, mta_tax AS mta_tax_amount, tip_amount, tolls_amount,
-    improvement_surcharge, total_amount
+    improvement_surcharge, total_amount"""
+
+UNION_BATCHES_SQL = f"""
+SELECT * FROM ({SILVER_SQL})
+UNION ALL
+SELECT
+    {TYPED_CONVERSION_SQL}
 FROM (
     SELECT DISTINCT * EXCLUDE (source_file) FROM trip_typed
     WHERE COLUMNS(* EXCLUDE (source_file)) IS NOT NULL

@@ -68,16 +68,25 @@ def scan_by_extension(spark: SparkSession, path: str, fmt: str | None = None, fi
     raise ValueError(f"Unsupported bronze file format: {fmt}")
 
 
-def text_layouts(spark: SparkSession, path: str, name: str) -> dict[tuple[str, ...], list[str]]:
-    """The different headers of the text files below a path, each with its files.
+def plain_path() -> Column:
+    """The path of a row's file as readers take it; Spark gives it with escaped characters."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def text_layouts(spark: SparkSession, path: str | list[str], name: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the text files below some paths, each with its files.
 
     A header is a line that holds the column name `name`, which no value does. Finding
     them reads the text once; only headers and file names reach the driver.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(path)
-    # File names come with escaped characters, while readers take them plain.
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    heads = lines.where(F.col("value").contains(name)).select("value", file.alias("file")).groupBy("value").agg(F.collect_set("file").alias("files"))
+    heads = lines.where(F.col("value").contains(name)).select("value", plain_path().alias("file")).groupBy("value").agg(F.collect_set("file").alias("files"))
     return {tuple(next(csv.reader([row["value"]]))): sorted(row["files"]) for row in heads.collect()}
 
 
@@ -98,7 +107,7 @@ def scan_by_header(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def scan_optional(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, fmt: str = "parquet"
 ) -> DataFrame | None:
     """Read a stored table, or return None when its folder does not exist.
 
