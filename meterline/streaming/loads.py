@@ -10,18 +10,18 @@ pickup month, and nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline import schemas as S
 from meterline.operators import cleaning, star
-from meterline.operators.joins import small_side
 from meterline.plans.jobs import LOAD_ID, load_id
 from meterline.session import use_wall_clock
 from meterline.sources import sinks
-from meterline.sources.readers import text_layouts
+from meterline.sources.readers import path_exists, plain_path, text_layouts
+from meterline.streaming.arrivals import ARRIVAL_SCHEMA, arrival_stream, note_arrivals
 
 # A landing folder keeps each delivery's metadata in its path:
 # <root>/landed_at=<time>/source_file=<object key>/<files>.
@@ -43,59 +43,43 @@ def landing_schema(trip_schema: T.StructType | None = None) -> T.StructType:
     return T.StructType(list(trips.fields) + LANDING_METADATA)
 
 
-def _read_landing(reader, landing_root: str | list[str], fmt: str, trip_schema: T.StructType | None) -> DataFrame:
-    """Landed rows with a declared schema, their file's object key and its landing time.
-
-    Where folders do not name the key and time, they are the file's path, from
-    `bronze/` on if it has that part, and its modification time.
-    """
-    schema = landing_schema(trip_schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    rows = reader.format(fmt).schema(schema).load(landing_root)
-    path = F.col("_metadata.file_path")
-    key = F.when(path.contains("/bronze/"), F.concat(F.lit("bronze/"), F.substring_index(path, "/bronze/", -1))).otherwise(path)
-    found = {S.SOURCE_FILE: key, S.LANDED_AT: F.col("_metadata.file_modification_time")}
-    return rows.select(*(F.coalesce(c, found[c]).alias(c) if c in found else F.col(c) for c in schema.names))
-
-
-def _read_landed(spark: SparkSession, landing_root: str, fmt: str, trip_schema: T.StructType | None) -> DataFrame:
-    """Everything that has landed; text files are matched by their headers, whatever the order of their columns."""
-    reader = lambda: spark.read.option("basePath", landing_root)
-    names = landing_schema(trip_schema).names
-    layouts = text_layouts(spark, landing_root, S.BRONZE_TRIP_COLUMNS[0]) if fmt == "csv" else {}
-    if len(layouts) < 2:
-        return _read_landing(reader(), landing_root, fmt, trip_schema)
-    declared = {field.name: field for field in (trip_schema or S.BRONZE_CSV_SCHEMA).fields}
-    found = None
-    for header, files in sorted(layouts.items()):
-        own = T.StructType([declared.get(name, T.StructField(name, T.StringType(), True)) for name in header])
-        part = _read_landing(reader(), files, fmt, own)
-        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
-    return found.select(*(F.col(n) if n in found.columns else F.lit(None).cast(declared[n].dataType).alias(n) for n in names))
-
-
-def read_landing_stream(
-    spark: SparkSession,
-    landing_root: str,
-    fmt: str = "csv",
-    trip_schema: T.StructType | None = None,
-    max_files: int = 1000,
-) -> DataFrame:
-    """New bronze files as a stream, with a declared schema and their landing metadata."""
-    return _read_landing(spark.readStream.option("maxFilesPerTrigger", max_files), landing_root, fmt, trip_schema)
+def _object_key(path: Column) -> Column:
+    """The key that a landed file's source_file folder names, or else its path, from `bronze/` on if it has that part."""
+    named = F.regexp_extract(path, f"/{S.SOURCE_FILE}=([^/]*)/", 1)
+    own = F.regexp_replace(path, "^file:/+", "file:///")
+    plain = F.when(own.contains("/bronze/"), F.concat(F.lit("bronze/"), F.substring_index(own, "/bronze/", -1))).otherwise(own)
+    return F.when(named != "", F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B")))).otherwise(plain)
 
 
-def write_silver_loads(batch: DataFrame, landed: DataFrame, silver_root: str) -> None:
-    """Clean each file that a batch touches, whole, and replace that file's silver load.
+def _read_landed(spark: SparkSession, landing_root: str, files: list[str], fmt: str, trip_schema: T.StructType | None) -> DataFrame:
+    """The rows of some landed files, with their object key and landing time.
 
-    A delivery may consist of several part files that arrive in different
-    batches, so its rows are read again from everything that has `landed`. A file
-    left without a complete row gets a marker, a row without a source file, which
-    empties its load and tells later jobs so.
+    Text files are matched by their headers, whatever the order of their columns.
+    Where folders do not name the landing time, it is the file's modification time.
+    """
+    schema = landing_schema(trip_schema)
+    layouts = text_layouts(spark, files, S.BRONZE_TRIP_COLUMNS[0]) if fmt == "csv" else {tuple(schema.names): files}
+    declared = {field.name: field for field in schema.fields}
+    found = spark.createDataFrame([], schema)
+    metadata = {S.SOURCE_FILE: _object_key(plain_path()), S.LANDED_AT: F.col("_metadata.file_modification_time")}
+    for header, own in sorted(layouts.items()):
+        names = [*(n for n in header if n not in metadata), *metadata]
+        layout = T.StructType([declared.get(name, T.StructField(name, T.StringType(), True)) for name in names])
+        rows = spark.read.option("basePath", landing_root).option("header", True).format(fmt).schema(layout).load(own)
+        kept = [n for n in schema.names if n in names]
+        found = found.unionByName(
+            rows.select(*(F.coalesce(n, metadata[n]).alias(n) if n in metadata else F.col(n) for n in kept)), allowMissingColumns=True
+        )
+    return found
+
+
+def write_silver_loads(touched: DataFrame, landed: DataFrame, silver_root: str) -> None:
+    """Clean the files named in `touched` from all that has `landed` of them, and replace their silver loads.
+
+    A file left without a complete row gets a marker, a row without a source file,
+    which empties its load and tells later jobs so.
     """
-    touched = batch.select(S.SOURCE_FILE).distinct()
-    silver = cleaning.clean_per_file(landed.join(small_side(touched), S.SOURCE_FILE, "left_semi"))
+    silver = cleaning.clean_per_file(landed)
     silver = silver.withColumn(LOAD_ID, load_id())
     empty = touched.join(silver.select(S.SOURCE_FILE).distinct(), S.SOURCE_FILE, "left_anti").select(load_id().alias(LOAD_ID))
     out = silver.unionByName(empty, allowMissingColumns=True)
@@ -115,18 +99,26 @@ def stream_to_silver(
     Text landings are read with every trip column a string; for typed landings
     pass their `trip_schema` (such as TYPED_BRONZE_SCHEMA), whose extra columns
     take part in the checks and pass through. Repeats are removed within a file
-    only, and a redelivered file replaces its own silver load, so batch
-    boundaries and restarts do not change the result.
+    only. A file delivered again, or replaced in place, replaces its own silver
+    load, so batch boundaries and restarts do not change the result.
     """
     use_wall_clock(spark)
-    stream = read_landing_stream(spark, landing_root, fmt, trip_schema)
+    log = f"{checkpoint.rstrip('/')}/arrivals"
+    note_arrivals(spark, landing_root, log, suffixes=("",))
 
     def write(batch: DataFrame, _: int) -> None:
-        landed = _read_landed(batch.sparkSession, landing_root, fmt, trip_schema)
-        write_silver_loads(batch, landed, silver_root)
+        session = batch.sparkSession
+        keyed = lambda files: files.select("path", _object_key(F.col("path")).alias(S.SOURCE_FILE)).distinct()
+        # Parts of one delivery may arrive in different batches, so all parts of a touched file are read.
+        parts = keyed(session.read.schema(ARRIVAL_SCHEMA).parquet(log)).join(F.broadcast(keyed(batch).select(S.SOURCE_FILE).distinct()), S.SOURCE_FILE, "left_semi")
+        # Only the parts of at most FILES_AT_ONCE touched files come to the driver.
+        files = {row["path"]: row[S.SOURCE_FILE] for row in parts.collect() if path_exists(session, row["path"])}
+        if files:
+            touched = session.createDataFrame([(key,) for key in sorted(set(files.values()))], f"{S.SOURCE_FILE} string")
+            write_silver_loads(touched, _read_landed(session, landing_root, sorted(files), fmt, trip_schema), silver_root)
 
     return (
-        stream.writeStream.foreachBatch(write)
+        arrival_stream(spark, log).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,6 +1,7 @@
 """Streaming loads and quotes on small landed files built here."""
 
 from collections import Counter
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -107,6 +108,20 @@ def test_plain_bronze_folders_stream_with_the_key_of_each_file(spark):
     assert len(found) == 2 and all(r[S.SOURCE_FILE].startswith("bronze/year=2016/month=02/") for r in found)
 
 
+def test_a_file_replaced_in_place_replaces_its_rows(spark):
+    root = f"{scratch_path(spark, 'replaced')}/bronze"
+    os.makedirs(f"{root}/year=2016/month=02")
+    silver, cp = scratch_path(spark, "replaced-silver"), scratch_path(spark, "replaced-cp")
+    for fares, names in ((["7.0", "8.0", "9.0"], S.BRONZE_TRIP_COLUMNS), (["5.5"], S.BRONZE_TRIP_COLUMNS[::-1])):
+        rows = [dict(zip(S.BRONZE_TRIP_COLUMNS, raw_row(fare_amount=fare), strict=True)) for fare in fares]
+        with open(f"{root}/year=2016/month=02/a.csv", "w") as file:
+            file.write("\n".join([",".join(names), *(",".join(row[n] for n in names) for row in rows)]) + "\n")
+        run(loads.stream_to_silver(spark, root, silver, cp))
+        found = loads.read_silver_loads(spark, silver).collect()
+        assert sorted(r["fare_amount"] for r in found) == [float(f) for f in fares]
+        assert {r[S.SOURCE_FILE] for r in found} == {A}
+
+
 def test_typed_landings_stream_with_their_extra_columns(spark):
     from meterline import schemas
 
