@@ -3,7 +3,10 @@
 Two sets of similarity 0.75 or more share a shingle among the first quarter of
 each under any fixed order of shingles. The order puts shingles that a bounded
 sample of documents shows to be frequent last, so the index lists, one for each
-shingle of those prefixes, are short except among near copies.
+shingle of those prefixes, are short except among near copies. The smaller set of a pair
+must even have that shingle among its first seventh, so a list in which no entry stands
+that far in front is dropped: pages of one template that are not similar enough share
+only such lists.
 
 Relations between sets keep long lists cheap. Equal sets are one set from the
 start. Each list is first compared with one member only, so a group of near copies
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.graph import connected_components
@@ -185,11 +188,17 @@ def _open(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(labelled.join(mixed.select("token"), "token", "left_semi"))
 
 
-def _pairs_left(lists: DataFrame) -> tuple[int, int]:
-    """Entries of the lists, and pairs of entries from different groups."""
-    sizes = lists.groupBy("token", "component").agg(F.count("*").alias("k")).groupBy("token")
-    totals = sizes.agg(F.sum("k").alias("n"), F.sum(F.col("k").cast("double") ** 2).alias("own"))
-    entries, pairs = totals.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
+def _leads(percent: int) -> Column:
+    """Whether an entry stands far enough in front for its set to be the smaller one, or an equal one, of a pair."""
+    return F.expr(f"place + ceil({2 * percent} * n / {100 + percent}) <= n")
+
+
+def _pairs_left(lists: DataFrame, percent: int) -> tuple[int, int]:
+    """Entries of the lists, and at most how many pairs from different groups `_across` goes through."""
+    leading = F.count_if(_leads(percent)).cast("double")
+    sizes = lists.groupBy("token", "component").agg(F.count("*").alias("k"), leading.alias("f")).groupBy("token")
+    totals = sizes.agg(F.sum("k").alias("n"), F.sum("f").alias("leading"), F.sum(F.col("k") * F.col("f")).alias("own"))
+    entries, pairs = totals.agg(F.sum("n"), F.sum(F.col("n") * F.col("leading") - F.col("own"))).first()
     return entries or 0, int(pairs or 0)
 
 
@@ -197,12 +206,13 @@ def _across(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) from different groups that can reach the required overlap; b has m shingles.
 
     The first common shingle of such a pair leaves enough shingles after it in both
-    sets, so entries too far back in their sets for each other are skipped.
+    sets, so entries too far back in their sets for each other are skipped. The smaller
+    set comes first; of equal sizes, the smaller doc_id.
     """
-    pairs = lists.alias("l").join(
+    pairs = lists.where(_leads(percent)).alias("l").join(
         lists.alias("r"),
         F.expr(
-            "l.token = r.token and l.doc_id < r.doc_id and l.component != r.component and "
+            "l.token = r.token and (l.n < r.n or l.n = r.n and l.doc_id < r.doc_id) and l.component != r.component and "
             f"{percent} * (l.n + r.n) <= (100 + {percent}) * least(l.n - l.place, r.n - r.place)"
         ),
     )
@@ -227,9 +237,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     copies = stored(keys.select("doc_id", "node").join(small_side(equal), "node").where("doc_id != first").select("doc_id", "first"))
     firsts = docs.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
 
-    # A count alone is the least to shuffle for the many shingles that only one document has.
+    # A count and a flag are the least to shuffle for the many shingles that only one document has.
     entries = firsts.mapInArrow(sets.prefixes, "doc_id long, n int, place int, token long")
-    shared = entries.groupBy("token").agg(F.count("*").alias("entries")).where("entries > 1")
+    shared = entries.groupBy("token").agg(F.count("*").alias("entries"), F.max(_leads(percent)).alias("leads")).where("entries > 1 and leads")
     lists = stored(entries.join(shared, "token", "left_semi"))
 
     links = _similar(_stars(lists, [0]), keys, docs, sets)
@@ -237,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     while True:
         groups = stored(connected_components(links))
         left = _open(lists, groups)
-        entries_left, pairs_left = _pairs_left(left)
+        entries_left, pairs_left = _pairs_left(left, percent)
         if pairs_left <= PAIRS_PER_ENTRY * entries_left or 2 * pairs_left > before:
             break
         before = pairs_left

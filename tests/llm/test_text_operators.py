@@ -49,7 +49,9 @@ def shingles(text):
 
 
 def test_near_duplicate_groups_match_brute_force(spark):
-    texts = ODD + [edited(BASE, random.Random(i).sample(range(120), 2)) for i in range(40)] + [prose(i % 7, 30) + f" end{i}" for i in range(30)]
+    # Pages of one template with one word of their own: linked from 35 shingles on, unlinked below.
+    pages = [edited(" ".join(BASE.split()[:n]), [n // 2]).replace("changed", f"page{i}") for n in (24, 37, 38, 39, 43) for i in range(6)]
+    texts = ODD + pages + [edited(BASE, random.Random(i).sample(range(120), 2)) for i in range(40)] + [prose(i % 7, 30) + f" end{i}" for i in range(30)]
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
