@@ -22,6 +22,12 @@ SENTENCES = {
     "apache-grant": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "gpl-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "agpl-grant": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl-grant": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    # Its "v. 2.0" ends the sentence early.
+    "mpl-grant": "this source code form is subject to the terms of the mozilla public license v",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
     "gpl-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mit-named": "released under the mit license",
@@ -34,6 +40,35 @@ SENTENCES = {
     "by-sa-named": "licensed under cc by sa 4 0",
     "reserved": "all rights reserved",
 }
+# Licences that a notice or an SPDX tag names: licence, what it allows, and patterns of its names in normal form.
+_CC, _V4 = "(?:cc|creative commons) (?:by|attribution)", "(?: international)?(?: license)? (?:version |v ?)?4 0"
+_NC, _ND, _SA = " (?:nc|non ?commercial)", " (?:nd|no ?deriv(?:ative)?s?)", " (?:sa|share ?alike)"
+_GNU = lambda name, short, version: f"(?:gnu )?(?:{name}(?: license)?|{short})(?: {short})? ?(?:version |v ?)?{version}"
+NAMES = (
+    ("MIT", "permissive", "mit"),
+    ("ISC", "permissive", "isc"),
+    ("Apache-2.0", "permissive", "apache(?: software)?(?: license)? (?:version |v ?)?2(?: 0)?"),
+    ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|3 clause bsd)"),
+    ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|2 clause bsd)"),
+    ("Unlicense", "permissive", "unlicense"),
+    ("MPL-2.0", "copyleft", "(?:mozilla public license|mpl) (?:version |v ?)?2 0"),
+    ("AGPL-3.0", "copyleft", _GNU("affero general public", "agpl", 3)),
+    ("LGPL-3.0", "copyleft", _GNU("lesser general public", "lgpl", 3)),
+    ("GPL-3.0", "copyleft", _GNU("general public", "gpl", 3)),
+    ("GPL-2.0", "copyleft", _GNU("general public", "gpl", 2)),
+    ("CC-BY-NC-ND-4.0", "restricted", _CC + _NC + _ND + _V4),
+    ("CC-BY-NC-SA-4.0", "restricted", _CC + _NC + _SA + _V4),
+    ("CC-BY-NC-4.0", "restricted", _CC + _NC + _V4),
+    ("CC-BY-ND-4.0", "restricted", _CC + _ND + _V4),
+    ("CC-BY-SA-4.0", "copyleft", _CC + _SA + _V4),
+    ("CC-BY-4.0", "permissive", _CC + _V4),
+)
+# A notice speaks of the work it stands in; other sentences only mention a licence.
+_WORKS = "project|software|code|source code|library|program|package|module|file|work|text|article|page|document|documentation|content|site|material|dataset|data|repository"
+_NOTICE = (
+    f"^(?:spdx license identifier|(?:(?:this|these|the|our|all)(?: [a-z0-9]+)?(?: (?:{_WORKS})s?)? (?:is|are) (?:[a-z]+ )?)?"
+    "(?:licensed|released|distributed|published|available) under)(?: the)?(?: terms of)?(?: the| a)? "
+)
 # Licence, what it allows, and the identifiers that must occur in this order; the first rule that holds wins.
 RULES = (
     ("MIT", "permissive", ("mit-grant", "mit-notice", "as-is")),
@@ -42,6 +77,11 @@ RULES = (
     ("BSD-2-Clause", "permissive", ("bsd-grant",)),
     ("Apache-2.0", "permissive", ("apache-grant",)),
     ("GPL-3.0", "copyleft", ("gpl-grant",)),
+    ("GPL-2.0", "copyleft", ("gpl2-grant",)),
+    ("AGPL-3.0", "copyleft", ("agpl-grant",)),
+    ("LGPL-3.0", "copyleft", ("lgpl-grant",)),
+    ("MPL-2.0", "copyleft", ("mpl-grant",)),
+    ("Unlicense", "permissive", ("unlicense-grant",)),
     ("GPL-3.0", "copyleft", ("gpl-named",)),
     ("GPL-3.0", "copyleft", ("gpl-licensed",)),
     ("CC-BY-NC-4.0", "restricted", ("by-nc-named",)),
@@ -51,8 +91,9 @@ RULES = (
     ("MIT", "permissive", ("mit-named",)),
     ("MIT", "permissive", ("mit-licensed",)),
     ("proprietary", "restricted", ("reserved",)),
+    *((licence, use, (f"notice-{licence}",)) for licence, use, _ in NAMES),
 )
-_HINT = r"(?i)licen[sc]e|rights reserved|permission (is|to use)|redistribution and use|free software"
+_HINT = r"(?i)licen[sc]e|rights reserved|permission (is|to use)|redistribution and use|free software|unencumbered|(released|published|available|distributed) under"
 
 
 # A paragraph ends at a line without letters and numbers, such as an empty line of a comment; a sentence ends at a mark before white space.
@@ -66,15 +107,22 @@ def _plain(text: Column) -> Column:
 def _identifiers(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
     known = F.create_map(*(F.lit(x) for x in chain.from_iterable((s, i) for i, s in SENTENCES.items())))
-    name = lambda sentence: F.element_at(known, sentence)
+    exact = lambda sentence: F.element_at(known, sentence)
+
+    def name(sentence: Column) -> Column:
+        """The identifier of a known sentence, or of the licence that a notice names, whatever the notice goes on to say."""
+        named = [F.when(sentence.rlike(f"{_NOTICE}{names}(?: |$)"), F.lit(f"notice-{licence}")) for licence, _, names in NAMES]
+        return F.coalesce(exact(sentence), F.when(sentence.rlike(_NOTICE), F.coalesce(*named)))
 
     def set_apart(sentence: Column) -> Column:
         """The sentence, or what its lines hold if some of them are known sentences themselves."""
         lines = F.transform(F.split(sentence, "\n"), _plain)
         apart = F.transform(lines, lambda x: F.when(name(x).isNotNull(), F.concat(F.lit("\n"), x, F.lit("\n"))).otherwise(x))
-        return F.when(name(_plain(sentence)).isNotNull(), F.array(_plain(sentence))).otherwise(F.transform(F.split(F.array_join(apart, " "), "\n"), lambda x: F.trim(x)))
+        return F.when(exact(_plain(sentence)).isNotNull(), F.array(_plain(sentence))).otherwise(F.transform(F.split(F.array_join(apart, " "), "\n"), lambda x: F.trim(x)))
 
-    return F.filter(F.transform(F.flatten(F.transform(F.split(text, _ENDS), set_apart)), name), lambda i: i.isNotNull())
+    # The colon of an SPDX tag ends no sentence.
+    tagged = F.regexp_replace(text, r"(?i)SPDX-License-Identifier:\s*", "SPDX-License-Identifier ")
+    return F.filter(F.transform(F.flatten(F.transform(F.split(tagged, _ENDS), set_apart)), name), lambda i: i.isNotNull())
 
 
 def licences(docs: DataFrame) -> DataFrame:

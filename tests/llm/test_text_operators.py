@@ -224,6 +224,27 @@ Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:"""
 
 
+def test_notices_name_a_licence_and_mentions_do_not(spark):
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "Some words.\nThis project is licensed under the\nMIT License": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0\nint x = 1;": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        GPL.replace("version 3", "version 2").replace("software:", "software;"): "GPL-2.0",
+        GPL.replace("General Public", "Affero General Public"): "AGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed": "MPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Released under Creative Commons Attribution-NonCommercial 4.0.": "CC-BY-NC-4.0",
+    }
+    mentions = ["The MIT License is short.", "Many tools choose to be licensed under the MIT License.", "We compared GPL-2.0 with the Apache License, Version 2.0.",
+                "A licence, released under pressure, says little.", "This project is licensed under terms we cannot name."]
+    texts = [*notices, *mentions]
+    found = {r["doc_id"]: r["licences"] for r in licences.licences(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[name] for name in notices.values()] + [[]] * len(mentions)
+
+
 def test_licence_headers_as_files_carry_them(spark):
     comment = lambda text: "\n".join(f"# {line}".rstrip() for line in text.split("\n"))
     texts = [APACHE, comment(APACHE), GPL, comment(GPL), "Licensed under CC BY-NC 4.0\n" + MIT, MIT + "\nReleased under the MIT License\nmore", BSD]
