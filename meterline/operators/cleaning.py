@@ -127,15 +127,25 @@ def clean_per_file(df: DataFrame, replace_redeliveries: bool = True) -> DataFram
     exports (which take part in both checks, as in a batch). With
     `replace_redeliveries`, only the latest delivery of each file counts.
     """
-    if replace_redeliveries:
-        df = latest_deliveries(df)
+    return _clean_within(latest_deliveries(df) if replace_redeliveries else df, [S.SOURCE_FILE])
+
+
+def clean_per_delivery(df: DataFrame) -> DataFrame:
+    """Clean every delivery (a source_file with its landed_at) on its own, all in one pass: repeats are removed within a delivery only.
+
+    Output: source_file, landed_at, the 19 silver columns, then any extra columns.
+    """
+    return _clean_within(df, [S.SOURCE_FILE, S.LANDED_AT])
+
+
+def _clean_within(df: DataFrame, group: list[str]) -> DataFrame:
     content = [c for c in df.columns if c not in (S.SOURCE_FILE, S.LANDED_AT)]
     trips = set(trip_columns(df))
     extras = [c for c in content if c not in trips]
-    rows = df.select(S.SOURCE_FILE, *content)
+    rows = df.select(*group, *content)
     rows = drop_incomplete(rows, content)
-    rows = dedup_rows(rows, [S.SOURCE_FILE, *content])
-    return standardize_trips(rows, keep_before=[S.SOURCE_FILE], keep_after=extras)
+    rows = dedup_rows(rows, [*group, *content])
+    return standardize_trips(rows, keep_before=group, keep_after=extras)
 
 
 def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -249,54 +249,31 @@ def request_route_key(prefix: str = "") -> list[Column]:
     ]
 
 
-HOT_KEY_SHARE = 1000  # a key is hot when it holds at least 1/1000 of the requests
-MIN_HOT_ROWS = 10_000
-
-
-def attach_routes(
-    requests: DataFrame,
-    routes: DataFrame,
-    max_hot_keys: int = HOT_KEY_SHARE,
-    min_hot_rows: int = MIN_HOT_ROWS,
-) -> DataFrame:
-    """Each request with its stored route (left join on the rounded end-point key).
-
-    Routes are unique per key, so each request stays one row. Requests with a
-    null coordinate have no key and skip the join (in a shuffled join they would
-    all land in one task). For a batch, keys holding at least 1/max_hot_keys of
-    the requests (and at least min_hot_rows) are split off: there are at most
-    max_hot_keys of them, so their routes are broadcast and their requests are
-    never shuffled, while the other requests take a shuffled join that Spark
-    may still turn into a broadcast once it has measured the route table.
+def attach_routes(requests: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each request with its stored route, in one left join on the rounded end-point key.
+
+    Routes are unique per key, so each request stays one row. A request with a
+    null coordinate has no key; it joins under a latitude that no route has,
+    drawn from its id, so such requests spread over all tasks instead of
+    meeting in one. A key that many requests share is split by adaptive skew
+    handling, and a small route table is broadcast once Spark has measured it.
     """
     keyed = requests.select("*", *request_route_key())
-    has_key = F.lit(True)
-    for k in S.ROUTE_KEY:
-        has_key = has_key & F.col(k).isNotNull()
-    r = routes.select(*S.ROUTE_KEY, "distance_meters", "duration_seconds", "geometry", F.lit(True).alias("_found"))
-    with_key = keyed.where(has_key)
-    if requests.isStreaming:
-        joined = with_key.join(r, S.ROUTE_KEY, "left")
-    else:
-        total = with_key.count()
-        threshold = max(min_hot_rows, -(-total // max_hot_keys))
-        hot = F.broadcast(
-            with_key.groupBy(*S.ROUTE_KEY).count().where(F.col("count") >= threshold).select(*S.ROUTE_KEY)
-        )
-        hot_routes = F.broadcast(r.join(hot, S.ROUTE_KEY, "left_semi"))
-        joined = (
-            with_key.join(hot, S.ROUTE_KEY, "left_semi").join(hot_routes, S.ROUTE_KEY, "left")
-            .unionByName(with_key.join(hot, S.ROUTE_KEY, "left_anti").join(r, S.ROUTE_KEY, "left"))
-        )
-    keyless = keyed.where(~has_key).select(
-        *keyed.columns,
-        F.lit(None).cast("double").alias("distance_meters"),
-        F.lit(None).cast("double").alias("duration_seconds"),
-        F.lit(None).cast("array<array<double>>").alias("geometry"),
-        F.lit(None).cast("boolean").alias("_found"),
+    keyless = F.greatest(*(F.col(k).isNull() for k in S.ROUTE_KEY))
+    nowhere = -F.lit(1_000_000_000) - F.pmod(F.xxhash64("request_id"), F.lit(1_000_000))
+    first, *others = S.ROUTE_KEY
+    left = keyed.withColumn("_join_key", F.when(keyless, nowhere).otherwise(F.col(first)))
+    right = routes.select(
+        F.col(first).alias("_join_key"),
+        *(F.col(k).alias(f"_{k}") for k in others),
+        "distance_meters", "duration_seconds", "geometry", F.lit(True).alias("_found"),
+    )
+    same = left["_join_key"] == right["_join_key"]
+    for k in others:
+        same = same & (F.col(k) == F.col(f"_{k}"))
+    return left.join(right, same, "left").select(
+        *keyed.columns, "distance_meters", "duration_seconds", "geometry", F.coalesce("_found", F.lit(False)).alias("route_found")
     )
-    out = joined.unionByName(keyless)
-    return out.withColumn("route_found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
 
 
 def route_points(routes: DataFrame) -> DataFrame:
@@ -309,12 +286,15 @@ def route_points(routes: DataFrame) -> DataFrame:
     )
 
 
-def route_duration_speed(routes: DataFrame, avg_speed_mph: float) -> DataFrame:
-    """Trip minutes from the router's duration, else from distance at `avg_speed_mph`; mean speed in mph."""
+def route_duration_speed(routes: DataFrame, avg_speed_mph: float, keep: list[str] = S.ROUTE_KEY) -> DataFrame:
+    """Trip minutes from the router's duration, else from distance at `avg_speed_mph`; mean speed in mph.
+
+    `keep` columns (by default the route's key) are carried along unchanged.
+    """
     miles = C.route_miles("distance_meters")
     d = F.col("duration_seconds")
     minutes = F.when(d.isNotNull() & (d > 0), d / 60.0).otherwise(miles / F.lit(float(avg_speed_mph)) * 60.0)
-    return routes.select(*S.ROUTE_KEY, miles.alias("miles"), minutes.alias("duration_minutes")).withColumn(
+    return routes.select(*keep, miles.alias("miles"), minutes.alias("duration_minutes")).withColumn(
         "speed_mph",
         F.when(F.col("duration_minutes") > 0, F.col("miles") / (F.col("duration_minutes") / 60.0)),
     )
@@ -356,21 +336,23 @@ def quotable_requests(requests: DataFrame, routes: DataFrame, dedup: bool = True
     )
 
 
-def quote_with_model(requests: DataFrame, routes: DataFrame, model, dedup: bool = True) -> DataFrame:
+def quote_with_model(requests: DataFrame, routes: DataFrame, model, dedup: bool = True, keep: list[str] = ()) -> DataFrame:
     """Quote every distinct request: validate, attach the route, build features, predict, format.
 
     One pass over the requests (it also runs on a stream): rejected requests
     carry neutral model inputs through the model, and their outputs are nulled,
     so a bad request yields a row with its reasons rather than a failure.
-    Fares and miles are rounded to 2 decimals; there is no minimum fare.
+    Fares and miles are rounded to 2 decimals; there is no minimum fare. `keep`
+    columns of the attached route are carried along unchanged.
     """
     q = quotable_requests(requests, routes, dedup)
     ok = F.size("errors") == 0
-    feats = request_features(q, keep=["errors", "geometry"])
+    feats = request_features(q, keep=["errors", "geometry", *keep])
     filled = feats.select(
         "request_id",
         "errors",
         "geometry",
+        *keep,
         *[F.when(ok, F.col(c)).otherwise(F.lit(0.0)).alias(c) for c in S.NUMERIC_FEATURES],
         *[F.col(c) for c in S.CATEGORICAL_FEATURES],
     )
@@ -382,6 +364,7 @@ def quote_with_model(requests: DataFrame, routes: DataFrame, model, dedup: bool
         F.when(ok, F.round("trip_distance_miles", 2)).alias("trip_distance_miles"),
         F.lit(S.QUOTE_CURRENCY).alias("currency"),
         F.when(ok, F.col("geometry")).alias("route_geometry"),
+        *keep,
     )
 
 

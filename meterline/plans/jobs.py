@@ -90,13 +90,13 @@ def require_bronze_keys(key: str = S.SOURCE_FILE):
     )
 
 
-def mirror_to_silver(spark: SparkSession, delivery: DataFrame, silver_root: str) -> None:
-    """Clean a delivery and write it under the year and month folders of its bronze file.
+def mirror_to_silver(spark: SparkSession, deliveries: DataFrame, silver_root: str) -> None:
+    """Clean deliveries in one pass and write each file's latest one under the year and month folders of the file.
 
     Read the result with `mirrored_silver`. Keys outside 'bronze/' fail the job.
     """
     use_wall_clock(spark)
-    checked = delivery.withColumn(S.SOURCE_FILE, require_bronze_keys())
+    checked = deliveries.withColumn(S.SOURCE_FILE, require_bronze_keys())
     write_mirrored(cleaning.clean_per_file(checked), checked.select(S.SOURCE_FILE).distinct(), silver_root)
 
 
@@ -121,17 +121,24 @@ def mirrored_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     return spark.read.parquet(silver_root).where(~F.col(EMPTIED)).select(*S.SILVER_COLUMNS, "year", "month")
 
 
-def append_delivery_facts(spark: SparkSession, delivery: DataFrame, fact_path: str) -> None:
-    """Clean one delivery alone and append its facts by pickup year and month (no dedup)."""
+def append_delivery_facts(spark: SparkSession, deliveries: DataFrame, fact_path: str) -> None:
+    """Clean each delivery on its own, all in one pass, and append the facts by pickup year and month.
+
+    Repeats are removed within a delivery only, so a file delivered twice adds its facts twice.
+    """
     use_wall_clock(spark)
-    silver = cleaning.clean_trips(delivery)
+    silver = cleaning.clean_per_delivery(deliveries)
     sinks.append_facts(star.fact_trips(silver.select(*S.SILVER_COLUMNS)), fact_path)
 
 
-def merge_delivery_dimensions(spark: SparkSession, delivery: DataFrame, gold_root: str) -> dict[str, int]:
-    """Clean one delivery alone and merge its dimensions into the gold store."""
+def merge_delivery_dimensions(spark: SparkSession, deliveries: DataFrame, gold_root: str) -> dict[str, int]:
+    """Merge the dimensions of any number of deliveries into the gold store.
+
+    The keys of complete rows count. Repeats add no key, so they are not removed first.
+    """
     use_wall_clock(spark)
-    silver = cleaning.clean_trips(delivery).select(*S.SILVER_COLUMNS)
+    content = [c for c in deliveries.columns if c not in (S.SOURCE_FILE, S.LANDED_AT)]
+    silver = cleaning.standardize_trips(cleaning.drop_incomplete(deliveries.select(*content), content))
     return star.merge_dimensions(spark, silver, gold_root)
 
 

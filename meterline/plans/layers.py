@@ -13,15 +13,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.session import scratch_path
 
-_STORED: dict[tuple[str, str, str], str] = {}
+_STORED: dict[tuple, str] = {}
 
 
-def stored_layer(spark: SparkSession, base_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The layer `name` derived from the tables in `base_dir`, built and written once per session."""
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
+def table_version(spark: SparkSession, base_dir: str, table: str) -> tuple:
+    """What tells one state of a stored table from another: its files' number, paths, times and lengths. No file is opened."""
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return (spark.sparkContext.applicationId, path, *state)
+
+
+def stored_layer(spark: SparkSession, base_dir: str, table: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The layer `name` derived from one table in `base_dir`, written once per session and again once the table's files change."""
+    key = (*table_version(spark, base_dir, table), name)
     path = _STORED.get(key)
     if path is None:
         path = scratch_path(spark, name)

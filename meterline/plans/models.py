@@ -14,6 +14,7 @@ from meterline.models import fare, serving
 from meterline.operators import cleaning, features, quantiles, quotes, star
 from meterline.operators.reports import folder_year_month
 from meterline.plans import requests, trips
+from meterline.plans.layers import table_version
 from meterline.session import scratch_path, use_wall_clock
 from meterline.sources.readers import read_table
 
@@ -128,12 +129,12 @@ def train_and_save(spark: SparkSession, training: DataFrame, model_root: str) ->
     return board.checkpoint(eager=True)
 
 
-_TRAINED: dict[tuple[str, str], tuple[str, DataFrame]] = {}
+_TRAINED: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 def trained_models(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
-    """Model folder and leaderboard of models trained on this table; trained once per session."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    """Model folder and leaderboard of models trained on the stored trips; trained once per session, and again once the trips change."""
+    key = table_version(spark, base_dir, "trip_raw")
     if key not in _TRAINED:
         root = scratch_path(spark, "fare-models")
         board = train_and_save(spark, training_table(spark, base_dir), root)
@@ -202,13 +203,13 @@ def model_error_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(F.lit(name).alias("model"), "*")
 
 
-def quote_fares(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One quote or one rejection per distinct request, priced by the saved fare model."""
+def quote_fares(spark: SparkSession, base_dir: str, keep: list[str] = ()) -> DataFrame:
+    """One quote or one rejection per distinct request, priced by the saved fare model; `keep` adds columns of its route."""
     root, _ = trained_models(spark, base_dir)
     _, model = fare.load_saved_model(root)
     use_wall_clock(spark)
     reqs = read_table(spark, base_dir, "quote_requests")
-    return quotes.quote_with_model(reqs, requests.extract_routes(spark, base_dir), model)
+    return quotes.quote_with_model(reqs, requests.extract_routes(spark, base_dir), model, keep=keep)
 
 
 def quote_rejections(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def silver_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver trips cleaned in one batch from the landed text trips (stored once per session)."""
     use_wall_clock(spark)
     return stored_layer(
-        spark, base_dir, "silver", lambda: cleaning.clean_trips(read_table(spark, base_dir, "trip_raw"))
+        spark, base_dir, "trip_raw", "silver", lambda: cleaning.clean_trips(read_table(spark, base_dir, "trip_raw"))
     )
 
 
@@ -89,7 +89,7 @@ def filter_speed(spark: SparkSession, base_dir: str) -> DataFrame:
 def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table used for profiling and training, before outlier trimming (stored once per session)."""
     return stored_layer(
-        spark, base_dir, "trip_features", lambda: features.trip_features(analysis_columns(spark, base_dir))
+        spark, base_dir, "trip_raw", "trip_features", lambda: features.trip_features(analysis_columns(spark, base_dir))
     )
 
 

@@ -45,7 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by spark.checkpoint.dir.
 
     When the session names none (a local run), a fresh folder is made and
-    registered as the checkpoint folder, so later calls agree.
+    registered as the checkpoint folder, so later calls agree. On a cluster the
+    setting is required, since executors do not see the driver's own folders.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0]
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(base)
     return base.rstrip("/")

@@ -21,7 +21,7 @@ from meterline.plans.jobs import LOAD_ID, load_id
 from meterline.session import use_wall_clock
 from meterline.sources import sinks
 from meterline.sources.readers import path_exists, plain_path, text_layouts
-from meterline.streaming.arrivals import ARRIVAL_SCHEMA, arrival_stream, note_arrivals
+from meterline.streaming.arrivals import ARRIVAL_SCHEMA, FILES_AT_ONCE, arrival_stream, note_arrivals
 
 # A landing folder keeps each delivery's metadata in its path:
 # <root>/landed_at=<time>/source_file=<object key>/<files>.
@@ -134,6 +134,7 @@ def fold_loads_into_gold(spark: SparkSession, batch: DataFrame, silver_root: str
     one partition-replacing write; a load that lost a month (a corrected
     redelivery) has its whole folder rewritten, so no old fact of it survives.
     """
+    # At most one load id for each of the FILES_AT_ONCE files of a batch.
     touched = [r[LOAD_ID] for r in batch.select(LOAD_ID).distinct().collect()]
     if not touched:
         return
@@ -183,6 +184,7 @@ def stream_to_gold(spark: SparkSession, silver_root: str, gold_root: str, checkp
     stream = (
         spark.readStream.schema(SILVER_LOAD_SCHEMA)
         .option("ignoreMissingFiles", True)
+        .option("maxFilesPerTrigger", FILES_AT_ONCE)
         .parquet(silver_root)
     )
     return (

@@ -295,12 +295,13 @@ def test_requests_and_trips_share_feature_definitions(spark):
     assert math.isclose(r["trip_distance_miles"], 3.0, rel_tol=1e-12) and r["weekday"] == 1
 
 
-def test_hot_route_keys_are_split_without_changing_the_join(spark):
+def test_busy_and_missing_route_keys_keep_every_request(spark):
     t = datetime(2016, 2, 7)
     hot_end = (40.7, -74.0, 40.75, -73.98)
     rows = [(i, t) + hot_end + ("VeriFone Inc", "JFK") for i in range(60)]
     rows += [(100 + i, t, 40.7 + i * 1e-3, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK") for i in range(20)]
-    rows += [(200, t, None, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK")]
+    rows += [(200 + i, t, None, -74.0, 40.75, -73.98, "VeriFone Inc", "JFK") for i in range(30)]
+    rows += [(300, t, 40.7, -74.0, 40.75, None, "VeriFone Inc", "JFK")]
     reqs = requests_df(spark, rows)
     routes = spark.createDataFrame(
         [(40700000, -74000000, 40750000, -73980000, 1000.0, 60.0, [[-74.0, 40.7]]),
@@ -308,10 +309,7 @@ def test_hot_route_keys_are_split_without_changing_the_join(spark):
         "pickup_lat_e6 long, pickup_lon_e6 long, dropoff_lat_e6 long, dropoff_lon_e6 long, "
         "distance_meters double, duration_seconds double, geometry array<array<double>>",
     )
-    split = quotes.attach_routes(reqs, routes, max_hot_keys=4, min_hot_rows=2)
-    plain = quotes.attach_routes(reqs, routes, max_hot_keys=1, min_hot_rows=10**9)
-    cols = ["request_id", "route_found", "distance_meters"]
-    assert sorted(split.select(cols).collect()) == sorted(plain.select(cols).collect())
-    got = {r["request_id"]: r for r in split.collect()}
-    assert len(got) == 81 and got[0]["distance_meters"] == 1000.0 and got[105]["distance_meters"] == 2000.0
-    assert not got[200]["route_found"] and not got[101]["route_found"]
+    joined = quotes.attach_routes(reqs, routes)
+    got = {r["request_id"]: r for r in joined.collect()}
+    assert joined.count() == len(got) == 111 and got[0]["distance_meters"] == 1000.0 and got[105]["distance_meters"] == 2000.0
+    assert not any(got[i]["route_found"] or got[i]["distance_meters"] for i in (101, 200, 229, 300))

@@ -30,26 +30,10 @@ def test_features_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<request_id:bigint>" in text
 
 
-def _subtrees(plan: str, marker: str):
-    lines = plan.splitlines()
-    for i, line in enumerate(lines):
-        if marker in line:
-            depth = len(line) - len(line.lstrip(" :+-"))
-            body = []
-            for nxt in lines[i + 1 :]:
-                if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
-                    break
-                body.append(nxt)
-            yield "\n".join(body)
-
-
-def test_only_the_bounded_hot_key_side_is_broadcast(spark):
-    df = requests.attach_routes(spark, data_dir("sf0.001"))
-    analyzed = df._jdf.queryExecution().analyzed().toString()
-    hinted = list(_subtrees(analyzed, "ResolvedHint"))
-    assert hinted
-    for body in hinted:
-        assert "Filter (count#" in body  # limited to keys holding a share of the requests
+def test_requests_and_replies_are_each_read_once(spark):
+    for query in (requests.attach_routes, requests.request_features):
+        plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 2 and "ResolvedHint" not in plan
 
 
 def test_star_join_broadcasts_every_dimension(spark):
