@@ -32,7 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies; null and empty texts are copies of nothing, so all stay."""
     groups = jaccard_join.near_duplicate_groups(docs)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
@@ -44,13 +44,13 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count the characters anew."""
+    """Replace personal data by its kind, and count the characters anew; null and empty texts stay as they are."""
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return pii.redacted(docs).withColumn("n_chars", length)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
+    """Pack the documents' tokens into training sequences; a null text counts as an empty one."""
     return packing.pack(stored(packing.tokenized_pieces(docs, tokenizer_path())))
 
 
