@@ -313,3 +313,11 @@ def test_busy_and_missing_route_keys_keep_every_request(spark):
     got = {r["request_id"]: r for r in joined.collect()}
     assert joined.count() == len(got) == 111 and got[0]["distance_meters"] == 1000.0 and got[105]["distance_meters"] == 2000.0
     assert not any(got[i]["route_found"] or got[i]["distance_meters"] for i in (101, 200, 229, 300))
+
+
+def test_repeats_are_not_looked_for_before_rows_are_dealt_out(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS a", "CAST(id % 2 AS double) AS b")
+    found = cleaning.dedup_rows(rows)
+    assert found.count() == 14
+    before_exchange = found._jdf.queryExecution().sparkPlan().toString().split("hashpartitioning", 1)[1]
+    assert "Aggregate" not in before_exchange
