@@ -1,9 +1,11 @@
 """Near-duplicate documents: exact Jaccard join over sets of word shingles, and the groups its links form.
 
 Two sets of similarity 0.75 or more share a shingle among the first quarter of
-each under any fixed order of shingles. The order puts shingles that a bounded
-sample of documents shows to be frequent last, so the index lists, one for each
-shingle of those prefixes, are short except among near copies. The smaller set of a pair
+each under any fixed order of shingles. The order puts frequent shingles last: those
+that a bounded sample of documents shows, and before them those that a fixed share of the
+documents shows to crowd the prefixes. The second kind is held by a few dozen documents,
+whatever their number, so the index lists, one for each shingle of those prefixes, do not
+grow with the corpus and are short except among near copies. The smaller set of a pair
 must even have that shingle among its first seventh, so a list in which no entry stands
 that far in front is dropped: pages of one template that are not similar enough share
 only such lists.
@@ -39,6 +41,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SAMPLE_DOCUMENTS = 5_000
 FREQUENT_SHARE = 0.001
+CROWD_SAMPLING = 4
+CROWD_SEEN = 4
+CROWDED_SHINGLES = 1_000_000
 PIVOTS = 4
 PAIRS_PER_ENTRY = 60
 _TOP = U64(1 << 63)
@@ -80,6 +85,17 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     return found["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
 
 
+def _crowded(docs: DataFrame, sets: _Sets) -> np.ndarray:
+    """Shingles that several of every fourth document's prefixes hold, rarest first; of very many, the most frequent.
+
+    As those of `_frequent`, they only set the order of comparison.
+    """
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(CROWD_SAMPLING)) == 0).select("text")
+    rows = sample.mapInArrow(sets.rare_prefixes, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+    found = rows.where(F.col("times") >= CROWD_SEEN).orderBy(F.desc("times"), "shingle").limit(CROWDED_SHINGLES).toPandas()
+    return found["shingle"].to_numpy(dtype=np.int64).view(np.uint64)[::-1]
+
+
 class _Sets:
     """Turns texts into ordered sets; what Spark ships to its tasks."""
 
@@ -87,16 +103,25 @@ class _Sets:
         self.rank = np.argsort(frequent).astype(np.uint64)
         self.frequent, self.size, self.percent = np.sort(frequent), size, percent
 
+    def _places(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where shingles stand among the frequent ones, and whether they are there."""
+        if not len(self.frequent):
+            return np.zeros(len(found), np.int64), np.zeros(len(found), bool)
+        at = np.minimum(np.searchsorted(self.frequent, found), len(self.frequent) - 1)
+        return at, self.frequent[at] == found
+
+    def _prefix(self, n: int) -> int:
+        """How many first shingles of a set of n must hold one that a similar set shares."""
+        return n - (self.percent * n + 99) // 100 + 1
+
     def of(self, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         """Each text's set, as its key (equal for equal sets) and its shingles in the common order."""
         for found in _shingles(texts, self.size):
             ordered = found >> U64(1)
-            if len(self.frequent) and len(found):
-                at = np.minimum(np.searchsorted(self.frequent, found), len(self.frequent) - 1)
-                hit = self.frequent[at] == found
-                if hit.any():
-                    ordered[hit] = _TOP | self.rank[at[hit]]
-                    ordered.sort()
+            at, hit = self._places(found)
+            if hit.any():
+                ordered[hit] = _TOP | self.rank[at[hit]]
+                ordered.sort()
             yield int(mix(mix(ordered).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0]), ordered
 
     def keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +136,7 @@ class _Sets:
             tokens = []
             for i, (_, shingles) in enumerate(self.of(texts)):
                 sizes[i] = n = len(shingles)
-                tokens.append(shingles[: n - (self.percent * n + 99) // 100 + 1])
+                tokens.append(shingles[: self._prefix(n)])
             lengths = [len(t) for t in tokens]
             places = np.arange(sum(lengths)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
@@ -120,6 +145,13 @@ class _Sets:
                 ["doc_id", "n", "place", "token"],
             )
 
+    def rare_prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shingles in the sets' prefixes that are not known to be frequent, with the number of sets."""
+        for _, texts in blocks(batches):
+            rare = [found[~self._places(found)[1]][: self._prefix(len(found))] for found in _shingles(texts, self.size)]
+            found, times = np.unique(np.concatenate(rare), return_counts=True)
+            yield pa.record_batch([found.view(np.int64), times], ["shingle", "times"])
+
     def alike(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the pairs (a, b) whose sketches, x and y, leave their sets of n and m shingles room to be similar."""
         for batch in batches:
@@ -228,7 +260,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     doc_id and text are read. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = _Sets(_frequent(docs, size), size, percent)
+    frequent = _frequent(docs, size)
+    sets = _Sets(frequent, size, percent)
     keys = stored(docs.mapInArrow(sets.keys, "doc_id long, node long, n int, sketch binary"))
 
     # Of equal sets, only the first goes on.
@@ -237,6 +270,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     copies = stored(keys.select("doc_id", "node").join(small_side(equal), "node").where("doc_id != first").select("doc_id", "first"))
     firsts = docs.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
 
+    sets = _Sets(np.concatenate([_crowded(firsts, sets), frequent]), size, percent)
+
     # A count and a flag are the least to shuffle for the many shingles that only one document has.
     entries = firsts.mapInArrow(sets.prefixes, "doc_id long, n int, place int, token long")
     shared = entries.groupBy("token").agg(F.count("*").alias("entries"), F.max(_leads(percent)).alias("leads")).where("entries > 1 and leads")

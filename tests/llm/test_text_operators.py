@@ -62,6 +62,26 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_common_phrases_do_not_multiply_compared_pairs(spark, monkeypatch):
+    # Made-up words; each phrase is in 40 documents that share nothing else, too few for the small sample to show.
+    monkeypatch.setattr(jaccard_join, "SAMPLE_DOCUMENTS", 500)
+    rng, compared, whole = random.Random(3), [], jaccard_join._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return whole(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_similar", counted)
+    texts = []
+    for i in range(8000):
+        own = [f"w{rng.randrange(10**9)}" for _ in range(30)]
+        texts.append(" ".join([*own[:15], f"phrase{i % 200} and so it goes", *own[15:]]))
+    texts[7999] = texts[0] + " end"
+    groups = jaccard_join.near_duplicate_groups(documents(spark, texts))
+    assert {r["doc_id"] for r in groups.where("component_id = 0").collect()} == {0, 7999}
+    assert sum(compared) < len(texts)
+
+
 def test_sketches_never_differ_more_than_their_sets():
     draw = np.random.default_rng(8)
     for n, m, common in ((1, 1, 0), (70, 90, 60), (900, 1200, 850), (5000, 300, 299)):
