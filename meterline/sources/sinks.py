@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from meterline import schemas as S
 
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
+# A compressed text file is read by one task, so it holds fewer rows.
+TEXT_MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def write_silver(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
@@ -68,9 +70,11 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered comma-separated text; values are written verbatim (no trimming)."""
+    """Headered comma-separated text, compressed with gzip; values are written verbatim (no trimming)."""
     (
         df.write.mode("overwrite")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", TEXT_MAX_RECORDS_PER_FILE)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

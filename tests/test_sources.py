@@ -75,3 +75,11 @@ def test_scan_optional_empty_folder_with_schema(spark):
     spark.createDataFrame([], schema).write.parquet(path)
     got = readers.scan_optional(spark, path, schema)
     assert got is not None and got.count() == 0
+
+
+def test_text_export_is_compressed_and_reads_back_equal(spark, tmp_path):
+    rows = spark.createDataFrame([(i % 7, i / 7, " a, b") for i in range(200)], "k int, x double, label string")
+    back = jobs.feature_csv_roundtrip(spark, rows, str(tmp_path / "export"))
+    assert back.schema.simpleString() == rows.schema.simpleString()
+    assert sorted(back.collect()) == sorted(rows.collect())
+    assert {p.suffix for p in (tmp_path / "export").glob("part-*")} == {".gz"}
