@@ -20,7 +20,7 @@ def test_lenient_int(spark, text, expected):
     assert one(spark, C.to_int_lenient("s"), text) == expected
 
 
-@pytest.mark.parametrize("text, expected", [("$12.50", None), ("N/A", None), (" 12.5 ", 12.5), ("0", 0.0)])
+@pytest.mark.parametrize("text, expected", [("$12.50", None), ("N/A", None), (" 12.5 ", 12.5), ("0", 0.0), ("\t12.5\x0b\n", 12.5), ("12d \t", None), (" 1.F\n", None)])
 def test_lenient_double(spark, text, expected):
     assert one(spark, C.to_double_lenient("s"), text) == expected
 
