@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from meterline.models import fare
@@ -173,3 +174,42 @@ def test_order_statistics_with_a_value_holding_a_third_of_rows(spark, seed):
     got = quantiles.order_statistics(df, "v", ranks, accuracy=40, collect_limit=30)
     ordered = sorted(values)
     assert got == {r: ordered[r - 1] for r in ranks}
+
+
+def small_forest(**settings):
+    from meterline import schemas as S
+    from meterline.models import trees
+
+    indexed = [f"{c}__idx" for c in S.CATEGORICAL_FEATURES]
+    return trees.ForestRegressor(S.NUMERIC_FEATURES, indexed, S.LABEL, **{"trees": 3, "depth": 7, "bins": 64, "least_rows": 2, "seed": 42, **settings})
+
+
+def test_split_sums_do_not_grow_with_input_partitions(spark):
+    """Every task sends the sums of all nodes, so many small input files must not make many tasks."""
+    seen = []
+
+    class Watched(type(small_forest())):
+        def _grow(self, blocks, mean):
+            seen.append(blocks.getNumPartitions())
+            return super()._grow(blocks, mean)
+
+    watched = small_forest()
+    watched.__class__ = Watched
+    rows = model_rows(spark, n=400).repartition(60)
+    Pipeline(stages=[*fare.feature_stages(), watched]).fit(rows)
+    assert seen == [1]
+
+
+def test_deep_trees_find_the_same_leaves_when_growing_and_scoring(spark):
+    rows = model_rows(spark, n=3000)
+    model = Pipeline(stages=[*fare.feature_stages(), small_forest()]).fit(rows)
+    forest = model.stages[-1]
+    assert forest.getNumTrees == 3 and all(4 < tree.depth <= 7 for tree in forest.trees)
+    errors = fare.regression_metrics(fare.stacked_predictions({"forest": model}, rows)).first()
+    assert errors["r2"] > 0.95
+
+
+def test_a_row_without_an_input_fails_the_fit(spark):
+    rows = model_rows(spark, n=50).withColumn("fare_amount", F.when(F.col("weekday") > 1, F.col("fare_amount")))
+    with pytest.raises(Exception, match="lacks an input or its label"):
+        fare.forest_pipeline().fit(rows)
