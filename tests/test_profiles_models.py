@@ -200,6 +200,18 @@ def test_split_sums_do_not_grow_with_input_partitions(spark):
     assert seen == [1]
 
 
+def test_trees_predict_the_mean_of_the_rows_in_each_leaf(spark):
+    rows = model_rows(spark, n=500)
+    model = fare.boosting_pipeline().fit(rows)
+    start, first = model.stages[-1].trees[:2]
+    mean = rows.agg(F.avg("fare_amount")).first()[0]
+    assert start.numNodes == 1 and abs(start.transform(model.stages[2].transform(model.stages[1].transform(model.stages[0].transform(rows)))).first()["prediction"] - mean) < 1e-9
+    encoded = Pipeline(stages=fare.feature_stages()).fit(rows).transform(rows)
+    leaves = first.transform(encoded).groupBy("prediction").agg(F.avg(F.col("fare_amount") - mean).alias("own")).collect()
+    assert len(leaves) == 8 and all(abs(r["prediction"] - r["own"]) < 1e-9 for r in leaves)
+    assert len(model.stages[-1].treeWeights) == 101 and abs(model.stages[-1].treeWeights[1] - 0.1) < 1e-12
+
+
 def test_deep_trees_find_the_same_leaves_when_growing_and_scoring(spark):
     rows = model_rows(spark, n=3000)
     model = Pipeline(stages=[*fare.feature_stages(), small_forest()]).fit(rows)
