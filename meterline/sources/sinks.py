@@ -35,13 +35,15 @@ def write_partitions_replacing(
     path: str,
     partition_cols: list[str],
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+    together: bool = False,
 ) -> None:
     """Write `df` partitioned by `partition_cols`, replacing only the partitions it holds.
 
-    Other partitions stored under `path` stay untouched (dynamic overwrite).
+    Other partitions stored under `path` stay untouched (dynamic overwrite). Rows that
+    already lie `together`, few partitions to a task, are written where they are.
     """
     (
-        df.hint("rebalance", *partition_cols).write.mode("overwrite")
+        (df if together else df.hint("rebalance", *partition_cols)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_cols)

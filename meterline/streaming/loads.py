@@ -151,7 +151,8 @@ def fold_loads_into_gold(spark: SparkSession, batch: DataFrame, silver_root: str
         part = facts.where(F.col(LOAD_ID) == load).drop(LOAD_ID)
         part.write.mode("overwrite").partitionBy("year", "month").parquet(f"{fact_root}/{LOAD_ID}={load}")
     rest = facts.where(~F.col(LOAD_ID).isin(shrinking)) if shrinking else facts
-    sinks.write_partitions_replacing(rest, fact_root, [LOAD_ID, "year", "month"])
+    # A silver file holds one load, and a load few months, so the facts need no shuffle.
+    sinks.write_partitions_replacing(rest, fact_root, [LOAD_ID, "year", "month"], together=True)
 
 
 def _loads_losing_months(spark: SparkSession, fact_root: str, facts: DataFrame, touched: list[str]) -> list[str]:
