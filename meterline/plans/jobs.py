@@ -49,7 +49,7 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_root: str) -> Non
     use_wall_clock(spark)
     silver = read_silver(spark, silver_path).select(*S.SILVER_COLUMNS)
     star.merge_dimensions(spark, silver, gold_root)
-    sinks.append_facts(star.fact_trips(silver), f"{gold_root}/fact_trips")
+    sinks.append_facts(star.facts_by_month(silver), f"{gold_root}/fact_trips", together=True)
 
 
 GOLD_TABLES = ["fact_trips", "dim_date", "dim_vendor", "dim_payment", "dim_rate_code"]
@@ -128,7 +128,7 @@ def append_delivery_facts(spark: SparkSession, deliveries: DataFrame, fact_path:
     """
     use_wall_clock(spark)
     silver = cleaning.clean_per_delivery(deliveries)
-    sinks.append_facts(star.fact_trips(silver.select(*S.SILVER_COLUMNS)), fact_path)
+    sinks.append_facts(star.facts_by_month(silver.select(*S.SILVER_COLUMNS)), fact_path, together=True)
 
 
 def merge_delivery_dimensions(spark: SparkSession, deliveries: DataFrame, gold_root: str) -> dict[str, int]:

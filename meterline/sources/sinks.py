@@ -51,10 +51,15 @@ def write_partitions_replacing(
     )
 
 
-def append_facts(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
-    """Append trip facts partitioned by pickup year and month; nothing is deduplicated."""
+def append_facts(
+    df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE, together: bool = False
+) -> None:
+    """Append trip facts partitioned by pickup year and month; nothing is deduplicated.
+
+    Rows whose months already lie `together` are written where they are.
+    """
     (
-        df.hint("rebalance", *S.FACT_PARTITIONS).write.mode("append")
+        (df if together else df.hint("rebalance", *S.FACT_PARTITIONS)).write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*S.FACT_PARTITIONS)
         .parquet(path)

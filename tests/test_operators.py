@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from meterline import schemas as S
 from meterline.operators import cleaning, features, quotes, star
 from meterline.session import scratch_path
+from meterline.sources import sinks
 
 RAW_SCHEMA = ", ".join(f"{c} string" for c in S.BRONZE_TRIP_COLUMNS)
 
@@ -321,3 +323,26 @@ def test_repeats_are_not_looked_for_before_rows_are_dealt_out(spark):
     assert found.count() == 14
     before_exchange = found._jdf.queryExecution().sparkPlan().toString().split("hashpartitioning", 1)[1]
     assert "Aggregate" not in before_exchange
+
+
+def test_facts_are_dealt_out_by_month_before_their_columns_are_derived(spark):
+    rows = [
+        raw_row(),
+        raw_row(fare_amount="12.00"),
+        raw_row(tpep_pickup_datetime="n/a"),
+        raw_row(tpep_pickup_datetime="2016-03-01 00:10:00"),
+        raw_row(tpep_pickup_datetime="2015-12-31 23:50:00"),
+    ]
+    silver = cleaning.clean_trips(spark.createDataFrame(rows, RAW_SCHEMA))
+    silver = silver.unionByName(silver)  # repeated trips stay repeated
+    facts = star.facts_by_month(silver)
+    assert facts.columns == S.FACT_COLUMNS
+    assert Counter(map(tuple, facts.collect())) == Counter(map(tuple, star.fact_trips(silver).collect()))
+    assert len(set(facts.where("year is null").collect())) == 1
+    derived, moved = facts._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions", 1)
+    assert "sha2" in derived and "sha2" not in moved
+
+    path = scratch_path(spark, "facts-by-month")
+    sinks.append_facts(facts, path, together=True)
+    stored = spark.read.parquet(path).select(*S.FACT_COLUMNS)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, facts.collect()))
