live_gold_report: clean landed files once and read silver once less

Symptom: Each batch of live_gold_report parsed, shuffled and cleaned its trip files twice, and scanned the new silver four times.
Evidence: The write of silver had two equal scans and two equal shuffles of the text; the second only looked for files without a complete row. The months of a file and its share of the report were two scans of the same silver rows.
Fix: Every file gets a marker row in silver instead of only those without trips, so nothing has to be looked for. Readers passed marker rows over already. The months of a file now come from its shares, which are computed once. sink_mirror_partitions writes silver the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1555 -> 1188 s, shuffle 8.92 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 5.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6008 -> 4379 s, shuffle 53.59 -> 42.31 GB, spill 0.00 -> 0.00 GB, read 43.40 -> 33.14 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 3762 -> 3762 MB; with hot keys, at 1 GB of input CPU 1429 -> 1267 s, shuffle 8.90 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 5.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -106,11 +106,12 @@ def write_mirrored(silver: DataFrame, files: DataFrame, silver_root: str) -> Non
     The folder decides the partition, whatever the trips' own dates, so late
     trips sit in the month after their pickup. Each file is its own load
     sub-partition, so writing a file replaces only that file's earlier output;
-    other files of the same month stay. One of the `files` without a complete row is
-    emptied: a row marked `emptied` takes the old rows' place.
+    other files of the same month stay. Each of the `files` also gets a row marked
+    `emptied`, which is no trip: it takes the old rows' place where no complete row is
+    left. Looking for such files first would clean every file twice.
     """
-    empty = files.join(silver.select(S.SOURCE_FILE).distinct(), S.SOURCE_FILE, "left_anti").withColumn(EMPTIED, F.lit(True))
-    rows = silver.select(*S.SILVER_COLUMNS, S.SOURCE_FILE, F.lit(False).alias(EMPTIED)).unionByName(empty, allowMissingColumns=True)
+    marks = files.select(S.SOURCE_FILE, F.lit(True).alias(EMPTIED))
+    rows = silver.select(*S.SILVER_COLUMNS, S.SOURCE_FILE, F.lit(False).alias(EMPTIED)).unionByName(marks, allowMissingColumns=True)
     fy, fm = folder_year_month()
     out = rows.select(*S.SILVER_COLUMNS, EMPTIED, fy.alias("year"), fm.alias("month"), load_id().alias(LOAD_ID))
     sinks.write_partitions_replacing(out, silver_root, ["year", "month", LOAD_ID])

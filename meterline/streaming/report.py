@@ -67,22 +67,23 @@ def fold_files(spark: SparkSession, keys: list[str], silver_root: str, gold_root
     star.merge_dimensions(spark, silver.select(*S.SILVER_COLUMNS), gold_root)
 
     facts = star.fact_trips(silver, keep=[LOAD_ID]).withColumn(EMPTIED, F.lit(False))
+    shares = facts.groupBy(LOAD_ID, *SHARE_KEYS).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("tip_percentage").alias("tips"),
+        F.count("tip_percentage").alias("tipped"),
+    ).checkpoint()
+    # The shares, a few rows a file, also tell which months each file has now.
     months, fact_root = [LOAD_ID, "year", "month"], f"{gold_root}/fact_trips"
     out, stored = facts, readers.scan_optional(spark, fact_root)
     if stored is not None:
-        now = facts.select(*(F.col(c).alias(f"new_{c}") for c in months)).distinct()
+        now = shares.select(*(F.col(c).alias(f"new_{c}") for c in months)).distinct()
         same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in months]
         lost = stored.where(own).select(*months).distinct().join(now, same, "left_anti").withColumn(EMPTIED, F.lit(True))
         # What is read here is replaced next.
         out = facts.unionByName(lost.checkpoint(), allowMissingColumns=True)
     sinks.write_partitions_replacing(out, fact_root, months)
 
-    shares = facts.groupBy(LOAD_ID, *SHARE_KEYS).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("tip_percentage").alias("tips"),
-        F.count("tip_percentage").alias("tipped"),
-    )
     # A share without trips for every file, so that a file left without facts is replaced too.
     none = spark.createDataFrame([(key, 0) for key in keys], "key string, trips long").select(load_id("key").alias(LOAD_ID), "trips")
     sinks.write_partitions_replacing(shares.unionByName(none, allowMissingColumns=True), f"{gold_root}/report_shares", [LOAD_ID])

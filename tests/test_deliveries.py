@@ -3,7 +3,10 @@
 from collections import Counter
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from meterline import schemas as S
+from meterline.operators import cleaning
 from meterline.plans import jobs, trips
 from meterline.session import scratch_path
 from test_operators import RAW_SCHEMA, raw_row
@@ -32,6 +35,26 @@ def test_deliveries_cleaned_together_equal_one_by_one(spark):
     assert [sum(rows.values()) for rows in stores["together"]] == [4, 4, 2]
 
 
+def test_cleaned_rows_are_computed_once_to_be_written(spark):
+    full, empty = "bronze/year=2016/month=1/a.csv", "bronze/year=2016/month=2/b.csv"
+    path, seen = scratch_path(spark, "mirror-once"), spark.sparkContext.accumulator(0)
+
+    def key(value):
+        seen.add(1)
+        return value
+
+    landed = f"{RAW_SCHEMA}, {S.SOURCE_FILE} string"
+    files = spark.createDataFrame([(full,), (empty,)], f"{S.SOURCE_FILE} string")
+    for left in ([full, full, empty], [full]):  # then the second file is left without a row
+        rows = spark.createDataFrame([(*raw_row(fare_amount=str(i)), file) for i, file in enumerate(left)], landed)
+        silver = cleaning.clean_per_file(rows, replace_redeliveries=False)
+        before = seen.value
+        jobs.write_mirrored(silver.withColumn(S.SOURCE_FILE, F.udf(key).asNondeterministic()(S.SOURCE_FILE)), files, path)
+        assert seen.value - before == len(left)
+        months = Counter(row["month"] for row in jobs.mirrored_silver(spark, path).collect())
+        assert months == Counter(1 if file == full else 2 for file in left)
+
+
 def test_a_stored_layer_follows_its_table(spark, tmp_path):
     table = str(tmp_path / "trip_raw.parquet")
     landed = spark.createDataFrame([raw_row()], RAW_SCHEMA)
