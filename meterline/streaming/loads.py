@@ -76,13 +76,15 @@ def _read_landed(spark: SparkSession, landing_root: str, files: list[str], fmt:
 def write_silver_loads(touched: DataFrame, landed: DataFrame, silver_root: str) -> None:
     """Clean the files named in `touched` from all that has `landed` of them, and replace their silver loads.
 
-    A file left without a complete row gets a marker, a row without a source file,
-    which empties its load and tells later jobs so.
+    Every load also gets a marker, a row without a source file. Where no complete row is
+    left, it empties the load and tells later jobs so.
     """
-    silver = cleaning.clean_per_file(landed)
-    silver = silver.withColumn(LOAD_ID, load_id())
-    empty = touched.join(silver.select(S.SOURCE_FILE).distinct(), S.SOURCE_FILE, "left_anti").select(load_id().alias(LOAD_ID))
-    out = silver.unionByName(empty, allowMissingColumns=True)
+    # A few rows a file, kept so that the landed text is not read again for each use.
+    deliveries = landed.select(S.SOURCE_FILE, S.LANDED_AT).distinct().checkpoint()
+    # One row for each of at most FILES_AT_ONCE touched files.
+    latest = landed.join(F.broadcast(cleaning.latest_deliveries(deliveries)), [S.SOURCE_FILE, S.LANDED_AT], "left_semi")
+    silver = cleaning.clean_per_file(latest, replace_redeliveries=False).withColumn(LOAD_ID, load_id())
+    out = silver.unionByName(touched.select(load_id().alias(LOAD_ID)), allowMissingColumns=True)
     sinks.write_partitions_replacing(out, silver_root, [LOAD_ID])
 
 
@@ -158,8 +160,8 @@ def fold_loads_into_gold(spark: SparkSession, batch: DataFrame, silver_root: str
 def _loads_losing_months(spark: SparkSession, fact_root: str, facts: DataFrame, touched: list[str]) -> list[str]:
     """Touched loads with a stored (year, month) that their new facts no longer have.
 
-    Only partition columns are read, so the stored side comes from the folder
-    listing; the result is bounded by the loads of one batch.
+    Only partition columns are read of the stored facts, and new facts only of loads
+    that were stored before; the result is bounded by the loads of one batch.
     """
     from meterline.sources.readers import scan_optional
 
@@ -167,7 +169,10 @@ def _loads_losing_months(spark: SparkSession, fact_root: str, facts: DataFrame,
     if stored is None:
         return []
     old = stored.select(LOAD_ID, "year", "month").where(F.col(LOAD_ID).isin(touched)).distinct()
-    new = facts.select(
+    again = [r[LOAD_ID] for r in old.select(LOAD_ID).distinct().collect()]
+    if not again:
+        return []
+    new = facts.where(F.col(LOAD_ID).isin(again)).select(
         F.col(LOAD_ID).alias("n_load"), F.col("year").alias("n_year"), F.col("month").alias("n_month")
     ).distinct()
     cond = (
@@ -187,6 +192,8 @@ def stream_to_gold(spark: SparkSession, silver_root: str, gold_root: str, checkp
         .option("ignoreMissingFiles", True)
         .option("maxFilesPerTrigger", FILES_AT_ONCE)
         .parquet(silver_root)
+        # A batch only names its loads; their rows are read from silver.
+        .select(LOAD_ID)
     )
     return (
         stream.writeStream.foreachBatch(lambda df, _: fold_loads_into_gold(spark, df, silver_root, gold_root))

@@ -98,6 +98,23 @@ def test_a_delivery_in_several_parts_keeps_every_row(spark):
     assert catch_up() == (1, 1)
 
 
+def test_landed_rows_are_read_once_to_choose_and_once_to_clean(spark):
+    silver, seen = scratch_path(spark, "once-silver"), spark.sparkContext.accumulator(0)
+
+    def key(value):
+        seen.add(1)
+        return value
+
+    times = [datetime(2016, 3, day) for day in (1, 3, 2)]
+    rows = [raw_row(fare_amount=f"{at.day}.0") + (at, A) for at in times]
+    rows += [raw_row() + (times[0], B), raw_row(passenger_count=None) + (times[1], B)]  # the later delivery has no complete row
+    landed = spark.createDataFrame(rows, LANDED_SCHEMA).withColumn(S.SOURCE_FILE, F.udf(key).asNondeterministic()(S.SOURCE_FILE))
+    loads.write_silver_loads(spark.createDataFrame([(A,), (B,)], f"{S.SOURCE_FILE} string"), landed, silver)
+    assert seen.value == 2 * len(rows)
+    found = loads.read_silver_loads(spark, silver).collect()
+    assert [(r[S.SOURCE_FILE], r["fare_amount"]) for r in found] == [(A, 3.0)]
+
+
 def test_plain_bronze_folders_stream_with_the_key_of_each_file(spark):
     root = f"{scratch_path(spark, 'plain')}/bronze"
     rows = spark.createDataFrame([raw_row(), raw_row(fare_amount="9.0")], RAW_SCHEMA)
